@@ -1,0 +1,70 @@
+"""Lenient typing of JSON members.
+
+``from_json`` cannot tell the number 5 from the string "5", so objects are parsed as variants, which keep each
+member's JSON type. A value that does not fit gives null and never fails the job.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flatgauge.functions.stats import finite
+from flatgauge.functions.text import matches, strip_white_space
+
+# Strings that count as a boolean, in lower case.
+TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
+FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
+
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_LARGEST_EXACT_DOUBLE = 2.0**53
+
+
+def json_object(text: Column) -> Column:
+    """The members of the text as ``map<string, variant>``; null unless it is exactly one JSON object.
+
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the first element of an
+    array that ends in the text's own hash: only if that arrives as the second element was nothing skipped.
+    """
+    end_mark = F.xxhash64(text).cast("string")
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"'), end_mark, F.lit('":0}]')))
+    objects = elements.try_cast("array<map<string,variant>>")
+    return F.when(F.map_contains_key(F.get(objects, 1), end_mark), F.get(objects, 0))
+
+
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
+def _number_text(value: Column) -> Column:
+    text = strip_white_space(value.try_cast("string"))
+    as_digit = F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("int").cast("string"))
+    return F.when(matches(text, _JSON_NUMBER), text).otherwise(as_digit)
+
+
+def as_string(value: Column) -> Column:
+    return F.when(_is_string(value), value.try_cast("string"))
+
+
+def as_double(value: Column) -> Column:
+    """A finite number, a string that holds one, or a boolean as 1 or 0."""
+    return finite(_number_text(value).try_cast("double"))
+
+
+def as_bigint(value: Column) -> Column:
+    """As ``as_double``, if the number is whole and fits 64 bits."""
+    text = _number_text(value)
+    number = text.try_cast("double")
+    digits = text.try_cast("decimal(38,18)")
+    small = F.when(number == F.rint(number), number.try_cast("bigint"))
+    large = F.when(digits % 1 == 0, digits.try_cast("bigint"))
+    return F.when(F.abs(number) < _LARGEST_EXACT_DOUBLE, small).otherwise(large)
+
+
+def as_boolean(value: Column) -> Column:
+    """A boolean, the number 1 or 0, or one of the usual words in any case."""
+    word, number = F.lower(value.try_cast("string")), value.try_cast("double")
+    from_word = F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    from_number = F.when(number == 1, True).when(number == 0, False)
+    return F.when(_is_string(value), from_word).otherwise(from_number)
+
+
+COERCIONS = {"string": as_string, "double": as_double, "bigint": as_bigint, "boolean": as_boolean}

@@ -1,0 +1,92 @@
+"""Reshaping DataFrames, and moving small results in and out of Spark."""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import NumericType, StringType, StructType
+
+from flatgauge.functions.stats import named
+from flatgauge.functions.text import column_named
+
+
+def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    absent = [name for name in names if name not in rows.columns]
+    if absent:
+        raise ValueError(f"The input lacks these columns: {', '.join(absent)}")
+
+
+def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Like ``DataFrame.drop``, but an absent column is an error: it means that the input has changed."""
+    require_columns(rows, names)
+    return rows.drop(*names)
+
+
+def numeric_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
+def text_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that must be small. A larger one is an error, never a shortened list."""
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise ValueError(f"Found more than {limit} {what}")
+    return collected
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A DataFrame of a few Python tuples. Arrow makes it a local relation that needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
+    """A generator that turns each input row into one output row per record."""
+    return F.inline(F.array(*(F.struct(*named(record)) for record in records)))
+
+
+def aggregate_each(
+    rows: DataFrame,
+    columns: Sequence[str],
+    statistics: Callable[[Column], Mapping[str, Column]],
+    label: str = "column_name",
+) -> DataFrame:
+    """The same aggregates for many columns in one pass: one row per column, even for an empty input."""
+    if not columns:
+        return aggregate_each(rows.select(F.lit(None).alias("none")), ["none"], statistics, label).where(F.lit(False))
+    records = [F.struct(F.lit(name).alias(label), *named(statistics(column_named(name)))) for name in columns]
+    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
+
+
+def melt(rows: DataFrame, values: Mapping[str, Column], value_type: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row (column_name, value, weight) per cell, with weight 1.
+
+    Each column also gets a null row of weight 0, so that it shows up in aggregates of an empty input.
+    """
+    schema = f"column_name string, value {value_type}, weight int"
+    placeholders = small_frame(rows.sparkSession, [(name, None, 0) for name in values], schema)
+    cells = [F.struct(F.lit(name), value.cast(value_type), F.lit(1)) for name, value in values.items()]
+    typed = F.array(*(cell.cast(f"struct<{schema}>") for cell in cells)).cast(f"array<struct<{schema}>>")
+    return rows.select(*keep, F.inline(typed)).unionByName(placeholders, allowMissingColumns=True)
+
+
+def evaluate_once(rows: DataFrame) -> DataFrame:
+    """Keep later filters from being pushed into the expressions that made these rows.
+
+    A pushed filter repeats each expression for every use, which is costly for parsed text. A one-row
+    generator stops that without a shuffle.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
