@@ -10,8 +10,10 @@ from flatgauge.functions.text import matches, strip_white_space
 
 YES, NO = "Evet", "Hayır"
 
-# The lowest floor number of each band: 1-5, 6-10, 11-15, 16-20, 21-25, 26-29, 30 upward.
-FLOOR_BAND_STARTS = (1, 6, 11, 16, 21, 26, 30)
+# Floor numbers fall in seven bands. Cutting the floors below 30 into six equal parts gives the first six:
+# 1-5, 6-10, 11-15, 16-20, 21-25 and 26-29.
+FLOOR_BANDS = 7
+TOP_BAND_START = 30
 
 _BEDROOMS_PLUS_LIVING_ROOMS = r"([0-9]{1,2}(?:\.5)?)\+([0-9]{1,2})"
 
@@ -30,12 +32,9 @@ def floor_code(label: Column, named_floors: Mapping[str, int], first_band_code:
     """The code of a named floor, or else of the band that a whole floor number falls in."""
     label = strip_white_space(label)
     # A double takes any number of digits without overflowing.
-    number = F.when(matches(label, r"\+?0*[1-9][0-9]*"), label.try_cast("double"))
-    band = F.when(number.isNull(), None)
-    for code, next_start in enumerate(FLOOR_BAND_STARTS[1:], first_band_code):
-        band = band.when(number < next_start, code)
-    top_band_code = first_band_code + len(FLOOR_BAND_STARTS) - 1
-    return F.coalesce(look_up(label, named_floors, "int"), band.otherwise(top_band_code))
+    number = F.regexp_extract(label, r"\A\+?0*+([1-9][0-9]*+)\z", 1).try_cast("double")
+    band_no = F.width_bucket(number, F.lit(1), F.lit(TOP_BAND_START), FLOOR_BANDS - 1).cast("int")
+    return F.coalesce(look_up(label, named_floors, "int"), band_no + (first_band_code - 1))
 
 
 def room_counts(label: Column) -> dict[str, Column]:

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatgauge.columns import PLAIN_FEATURES
+from flatgauge.columns import ONE_HOT_FAMILIES, PLAIN_FEATURES
 from flatgauge.functions.features import whole_price
 from flatgauge.functions.stats import named
 from flatgauge.operators.one_hot import OneHotLayout, is_set
@@ -37,7 +37,9 @@ def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         for index, (name, value) in enumerate(feature_values(features).items())
     }
     assembler = VectorAssembler(inputCols=list(slots), outputCol="features")
-    return assembler.transform(rows.select("*", *named(slots))).drop(*slots)
+    assembled = assembler.transform(rows.select("*", *named(slots))).drop(*slots)
+    # The assembler describes every slot, and that description would travel with every task.
+    return assembled.withMetadata("features", {"ml_attr": {"num_attrs": len(features)}})
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,12 @@ class RentModel:
         """The number of trees or boosting rounds."""
         return self.trees.getNumTrees
 
+    @property
+    def categories(self) -> dict[str, list[str]]:
+        """The heating groups and neighbourhoods that the model was trained on."""
+        parts = [name.partition("_") for name in self.features if name not in PLAIN_FEATURES]
+        return {family: [label for prefix, _, label in parts if prefix == family] for family in ONE_HOT_FAMILIES}
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``y_pred``, the estimated log rent, to rows with the plain features and dummies."""
         predicted = self.trees.transform(with_feature_vector(rows, self.features))

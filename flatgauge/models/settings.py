@@ -101,4 +101,4 @@ class Budget:
 
 
 FULL = Budget()
-QUICK = Budget(trees=10, forest_depth=8, rounds=15, trials=4, trial_rounds=(5, 12))
+QUICK = Budget(trees=10, forest_depth=8, rounds=10, trials=3, trial_rounds=(4, 8))

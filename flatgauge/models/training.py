@@ -1,8 +1,7 @@
 """Fitting and cross-validating. Every fit is a distributed MLlib job, and independent fits run side by side."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -20,6 +19,7 @@ from flatgauge.operators.evaluation import metrics_by
 from flatgauge.operators.frames import small_frame, union_all
 from flatgauge.operators.splitting import FOLDS, with_folds
 from flatgauge.session import run_concurrently
+from flatgauge.sources.scratch import checkpoint
 
 # Partitions are small until there are enough of them to keep a few cores busy, and then grow to full size.
 SMALL_PARTITION_ROWS = 20_000
@@ -36,7 +36,7 @@ def _partitions_for(n_rows: int) -> int:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows (seq, label, features and, for cross-validation, fold) that any number of fits share."""
+    """Checkpointed rows (seq, label, features and, for cross-validation, fold) that any number of fits share."""
 
     rows: DataFrame
     features: Sequence[str]
@@ -63,13 +63,12 @@ class TrainingSet:
         return [partial(run, fold) for fold in range(1, FOLDS + 1)]
 
 
-@contextmanager
-def training_set(engineered: DataFrame, features: Sequence[str], folds: bool = True) -> Iterator[TrainingSet]:
-    """Prepare stored rows for training, and release their cache afterwards.
+def training_set(engineered: DataFrame, features: Sequence[str], folds: bool = True) -> TrainingSet:
+    """Prepare stored rows for training.
 
     MLlib seeds its sampling per partition, so the rows are laid out by their ids and number alone. Equal rows
-    then give equal models, whatever their files or the size of the cluster, and a lost partition is rebuilt
-    exactly as it was.
+    then give equal models, whatever their files or the size of the cluster. A checkpoint keeps that layout safe
+    from lost executors, and keeps the wide feature plan out of the thousands of tasks that a fit launches.
     """
     n_rows = engineered.count()
     if n_rows < (FOLDS if folds else 1):
@@ -77,12 +76,8 @@ def training_set(engineered: DataFrame, features: Sequence[str], folds: bool = T
     kept = [ROW_ID, "fold"] if folds else [ROW_ID]
     dealt = with_folds(engineered) if folds else engineered
     laid_out = dealt.repartition(_partitions_for(n_rows), ROW_ID).sortWithinPartitions(ROW_ID)
-    rows = with_feature_vector(laid_out, features).select(*kept, F.col(TARGET).alias("label"), "features").persist()
-    try:
-        rows.count()
-        yield TrainingSet(rows, features, n_rows)
-    finally:
-        rows.unpersist()
+    rows = with_feature_vector(laid_out, features).select(*kept, F.col(TARGET).alias("label"), "features")
+    return TrainingSet(checkpoint(rows), features, n_rows)
 
 
 def _predictions(model: Model, _: DataFrame, held_out: DataFrame) -> DataFrame:
@@ -106,10 +101,7 @@ def cross_validate(candidates: Mapping[str, tuple[TrainingSet, Settings]]) -> Da
 
 
 def out_of_fold(data: TrainingSet, settings: Settings) -> DataFrame:
-    """Rows (seq, fold, y_true, y_pred), each predicted by the model that did not see its fold.
-
-    The result reads the training set's cache, so store it before that is released.
-    """
+    """Rows (seq, fold, y_true, y_pred), each predicted by the model that did not see its fold."""
     return union_all(run_concurrently(data.rows.sparkSession, data.fold_tasks(settings, _predictions)))
 
 

@@ -82,12 +82,11 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         sums += shifted.T @ mask
         squares += (shifted * shifted).T @ mask
         cross += shifted.T @ shifted
-        complete = present.all(axis=0)
-        subsets = [(np.flatnonzero(complete), values)]
-        subsets += [([column], values[present[:, column]]) for column in np.flatnonzero(~complete)]
-        for columns, subset in subsets:
-            low[:, columns] = np.fmin(low[:, columns], np.fmin.reduce(subset, initial=np.nan)[:, None])
-            high[:, columns] = np.fmax(high[:, columns], np.fmax.reduce(subset, initial=np.nan)[:, None])
+        # The extremes only serve to show that a column varies, so pairs that have shown it are left alone.
+        for column, undecided in enumerate((~(low < high)).T):
+            subset = values[:, undecided][present[:, column]]
+            low[undecided, column] = np.fmin(low[undecided, column], np.fmin.reduce(subset, initial=np.nan))
+            high[undecided, column] = np.fmax(high[undecided, column], np.fmax.reduce(subset, initial=np.nan))
     if origin is None:
         return
 

@@ -24,6 +24,10 @@ def n_rows() -> Column:
     return F.sum("weight")
 
 
+def n_rows_where(condition: Column) -> Column:
+    return stats.total(F.when(condition, F.col("weight")))
+
+
 def n_values() -> Column:
     return F.max("count_total")
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from flatgauge.columns import AMENITIES, ENCODED_COLUMNS, ORDINAL_COLUMNS, PRICE, ROOM_COLUMNS, ROW_ID, TARGET
 from flatgauge.functions import features, stats
-from flatgauge.functions.encoding import FLOOR_BAND_STARTS, floor_code, look_up, yes_no
+from flatgauge.functions.encoding import FLOOR_BANDS, floor_code, look_up, yes_no
+from flatgauge.functions.text import strip_white_space
 from flatgauge.operators.frames import melt
 from flatgauge.operators.groups import with_running_totals
 from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.schemas import LOOKUP_TABLES
+from flatgauge.sources.scratch import stage
 
 # The code of floors 1-5. For the flat's own floor, the basement and ground groups come before it.
 FIRST_BAND_CODES = {"kat_sayisi": 0, "bulundugu_kat": 2}
@@ -70,13 +72,26 @@ def unmapped_labels(listings: DataFrame, lookups: Lookups) -> DataFrame:
     return totals.dropna(subset=["raw_value"]).select(*labels.columns, F.col("nulls_total").alias("column_nulls"))
 
 
+def spelling_variants(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Labels that differ from a more common ``usual_value`` only in case, outer white space or Unicode form."""
+    cells = melt(listings, {name: F.col(name) for name in columns}, "string").dropna(subset=["value"])
+    labels = cells.groupBy("column_name", F.col("value").alias("raw_value")).agg(F.count("*").alias("n"))
+    # Turkish rules pair I with ı and İ with i, and a collation also equates composed and decomposed letters.
+    folded = stage(labels).withColumn("folded", F.collate(strip_white_space(F.col("raw_value")), "tr_CI"))
+    usual = folded.groupBy("column_name", "folded").agg(
+        F.min_by("raw_value", F.struct(-F.col("n"), "raw_value")).alias("usual_value"), F.max("n").alias("n_usual")
+    )
+    variants = folded.join(usual, ["column_name", "folded"]).where(F.col("raw_value") != F.col("usual_value"))
+    return variants.drop("folded")
+
+
 def corrected_floor_features(listings: DataFrame, lookups: Lookups) -> DataFrame:
     """Floor features without the two quirks of the standard encoding, and whether that ``changed`` the row.
 
     "30 and above" gets the top band instead of null, and ground means ground instead of basement.
     """
     first_code = FIRST_BAND_CODES["bulundugu_kat"]
-    named = {**lookups.ordinal_codes("bulundugu_kat"), HIGH_FLOOR_LABEL: first_code + len(FLOOR_BAND_STARTS) - 1}
+    named = {**lookups.ordinal_codes("bulundugu_kat"), HIGH_FLOOR_LABEL: first_code + FLOOR_BANDS - 1}
     standard, corrected = features.floor_features(), features.floor_features(features.GROUND_CODE)
     compared = ["bulundugu_kat", "kat_sayisi", *corrected]
     labelled = listings.withColumn("_label", F.col("bulundugu_kat"))

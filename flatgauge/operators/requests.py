@@ -1,15 +1,16 @@
 """Parsing and validating requests for a rent estimate. All of it works on batches and streams alike."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.columns import DERIVED_FEATURES, ONE_HOT_FAMILIES, ROW_ID
 from flatgauge.functions.features import derived_features
-from flatgauge.functions.json_values import COERCIONS, json_object
 from flatgauge.operators.encoding import add_features
 from flatgauge.operators.frames import evaluate_once
+from flatgauge.operators.json_objects import with_json_members
 from flatgauge.operators.one_hot import category_of
-from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.schemas import REQUEST_FIELDS, columns_of_type
 
 NUMBER_FIELDS = columns_of_type(REQUEST_FIELDS, "double", "bigint")
@@ -23,19 +24,11 @@ PARITY_TOLERANCE = 1e-9
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add ``well_formed`` and the typed request fields from ``body_json``. A field that does not fit is null."""
-    members = F.col("_members")
-    fields = {name: COERCIONS[type_name](F.col(name)) for name, type_name in REQUEST_FIELDS.items()}
-    parsed = (
-        requests.withColumn("_members", json_object(F.col("body_json")))
-        .withColumns({"well_formed": members.isNotNull(), **{name: members[name] for name in fields}})
-        .drop("_members")
-        .withColumns(fields)
-    )
-    return evaluate_once(parsed)
+    return with_json_members(requests, "body_json", REQUEST_FIELDS)
 
 
-def validate(parsed: DataFrame, lookups: Lookups, limit_codes: bool = False) -> DataFrame:
-    """Add ``violations`` and ``accepted``.
+def validate(parsed: DataFrame, offered: Mapping[str, Sequence[str]], limit_codes: bool = False) -> DataFrame:
+    """Add ``violations`` and ``accepted``. ``offered`` holds the allowed heating groups and neighbourhoods.
 
     A malformed body has that one violation. Otherwise all failing fields are named, and only if there are
     none do the rules across fields apply. ``limit_codes`` also rejects codes above those of the form.
@@ -43,7 +36,7 @@ def validate(parsed: DataFrame, lookups: Lookups, limit_codes: bool = False) ->
     rules = {name: F.col(name).isNotNull() for name in REQUEST_FIELDS}
     rules |= {name: F.col(name) >= 0 for name in NUMBER_FIELDS}
     rules |= {"net_m2": F.col("net_m2") > 0}
-    rules |= {name: F.col(name).isin(lookups.option_labels(name)) for name in ONE_HOT_FAMILIES}
+    rules |= {name: F.col(name).isin(*offered[name]) for name in ONE_HOT_FAMILIES}
     if limit_codes:
         rules |= {name: F.col(name).between(0, highest) for name, highest in HIGHEST_CODES.items()}
 
@@ -66,7 +59,7 @@ def serving_features(parsed: DataFrame) -> DataFrame:
     return with_rooms.withColumns({**derived_features(zero_if_undefined=True), **dummies})
 
 
-def replay_as_requests(encoded: DataFrame, lookups: Lookups) -> DataFrame:
+def replay_as_requests(encoded: DataFrame, offered: Mapping[str, Sequence[str]]) -> DataFrame:
     """Send encoded listings through validation and serving, and list the features that come out ``differing``."""
     compared = ("toplam_oda", *DERIVED_FEATURES)
     requests = add_features(encoded).withColumns(
@@ -79,7 +72,7 @@ def replay_as_requests(encoded: DataFrame, lookups: Lookups) -> DataFrame:
     agreement = {name: _nearly_equal(F.col(name), F.col("_trained")[name]) for name in compared}
     has_numbers = F.forall(F.array(*NUMBER_FIELDS), lambda number: number.isNotNull())
     differing = F.when(has_numbers, _names_of_failed(agreement))
-    served = serving_features(validate(requests, lookups))
+    served = serving_features(validate(requests, offered))
     return served.select(ROW_ID, "accepted", "violations", differing.alias("differing"))
 
 

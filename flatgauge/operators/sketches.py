@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from flatgauge.functions import stats
 from flatgauge.functions.text import column_named
 from flatgauge.operators.frames import aggregate_each, as_rows, small_frame
+from flatgauge.session import scoped_settings
+from flatgauge.sources.scratch import stage
 
 # A quantile's rank is off by at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 GROUP_QUANTILE_ACCURACY = 1_000
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
+# By default a task holds only 128 sketches, and sorts all of its rows when it meets more groups than that.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512"}
 
 
 def estimate_percentiles(
@@ -45,11 +49,10 @@ def estimate_category_medians(rows: DataFrame, columns: Sequence[str], measure:
     """Rows (column_name, category, n, mean, median_estimate) of the measure's non-null values."""
     cells = rows.dropna(subset=[measure]).unpivot(measure, list(columns), "column_name", "category")
     median = F.percentile_approx(F.col(measure).cast("double"), 0.5, GROUP_QUANTILE_ACCURACY)
-    return (
-        cells.dropna(subset=["category"])
-        .groupBy("column_name", "category")
-        .agg(F.count("*").alias("n"), F.avg(measure).alias("mean"), median.alias("median_estimate"))
-    )
+    categories = cells.dropna(subset=["category"]).groupBy("column_name", "category")
+    medians = categories.agg(F.count("*").alias("n"), F.avg(measure).alias("mean"), median.alias("median_estimate"))
+    with scoped_settings(rows.sparkSession, SKETCHES_IN_MEMORY):
+        return stage(medians)
 
 
 def estimate_outliers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -115,3 +115,16 @@ def upsert_latest_captures(spark: SparkSession, data_dir: str, out_dir: str | No
         table.upsert(scrape_captures(read_table(spark, data_dir, "listings")))
     table.upsert(feed_captures(stage(distinct_rows(spark, data_dir, "listing_feed"))))
     return table.read()
+
+
+JOBS = (
+    clean_listings,
+    cleaning_report,
+    clean_listings_strict,
+    duplicate_listing_groups,
+    linked_listing_groups,
+    droppable_columns,
+    normalize_missing_tokens,
+    merge_feed_keep_first,
+    upsert_latest_captures,
+)

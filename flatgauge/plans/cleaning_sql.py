@@ -17,12 +17,12 @@ from flatgauge.plans.inputs_sql import (
 CLEANED_LISTINGS = f"SELECT seq, {KEPT_COLUMNS} FROM ({CLEANED})"
 
 CLEANING_REPORT = f"""
-SELECT (SELECT count(*) FROM listings) AS rows_in,
-       rows_in - (SELECT count(*) FROM (SELECT DISTINCT ilan_no FROM listings)) AS removed_by_ilan_no,
-       rows_in - removed_by_ilan_no - n AS removed_by_url, n AS rows_out,
+SELECT rows_in, rows_in - numbers AS removed_by_ilan_no, numbers - rows_out AS removed_by_url, rows_out,
        ['baslik', 'brut_m2', 'emlak_tipi', 'evin_durumu', 'il', 'ilan_no', 'ilan_sahibi', 'ilce', 'tarih',
         'telefon_cep', 'telefon_is', 'url'] AS dropped_columns
-FROM (SELECT count(*) AS n FROM ({CLEANED}))
+FROM (SELECT (SELECT count(*) FROM listings) AS rows_in,
+             (SELECT count(*) FROM (SELECT DISTINCT ilan_no FROM listings)) AS numbers,
+             (SELECT count(*) FROM ({CLEANED})) AS rows_out)
 """
 
 STRICT_OUTCOMES = f"""

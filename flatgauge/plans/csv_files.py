@@ -64,3 +64,6 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     with Workspace(spark, out_dir).versions("exports/cleaned_csv").new() as folder:
         write_csv(cleaned, folder)
     return read_csv(spark, folder, cleaned.schema)
+
+
+JOBS = (ingest_scrape_csv, infer_csv_column_types, csv_to_training_table, export_cleaned_csv)

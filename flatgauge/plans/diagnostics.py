@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatgauge.functions import metrics
+from flatgauge.functions import metrics, stats
+from flatgauge.operators import distribution as dist
 from flatgauge.operators import evaluation
 from flatgauge.operators.blending import blend_weights
 from flatgauge.operators.groups import top_rows
@@ -68,6 +69,26 @@ def worst_oof_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return worst.select(*RUN_MODEL, "rank_no", "row_no", "mahalle", "y_true", "y_pred", "residual")
 
 
+def rent_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each saved model's out-of-fold errors into a 90% range around its estimates, and test that range.
+
+    The true rent should lie between ``low_pct`` and ``high_pct`` percent of an estimate away from it.
+    ``coverage_pct`` is the share of hold-out rows for which it does.
+    """
+    predicted = _predictions(spark, data_dir).where(F.col("eval_set").isin("oof", "test")).dropna(subset=["y_pred"])
+    misses = dist.Distribution.of(predicted, [*RUN_MODEL, "eval_set"], -F.col("residual"))
+    limits = misses.summarise(n_oof=dist.n_rows(), low=dist.percentile(5), high=dist.percentile(95))
+    limits = stage(limits.where(F.col("eval_set") == "oof").drop("eval_set"))
+    tested = misses.table.where(F.col("eval_set") == "test").join(limits, list(RUN_MODEL))
+    n_covered = dist.n_rows_where(F.col("value").between(F.col("low"), F.col("high")))
+    coverage = tested.groupBy(*RUN_MODEL).agg(
+        dist.n_rows().alias("n_test"), stats.percent(n_covered, dist.n_rows()).alias("coverage_pct")
+    )
+    in_percent = [(F.expm1(side) * 100).alias(f"{side}_pct") for side in ("low", "high")]
+    ranges = limits.select(*RUN_MODEL, "n_oof", *in_percent)
+    return ranges.join(coverage, list(RUN_MODEL), "left").fillna({"n_test": 0})
+
+
 def stack_oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit for each saved run the linear blend of its models that best predicts the out-of-fold rows."""
     return blend_weights(read_table(spark, data_dir, "saved_predictions").where(F.col("eval_set") == "oof"))
@@ -84,3 +105,17 @@ def best_trial_parameters(spark: SparkSession, data_dir: str, out_dir: str | Non
     winners = evaluation.winning_trials(evaluation.score_trials(distinct_rows(spark, data_dir, "trial_log")))
     columns = ["study_id", "n_trials", "n_complete", "trial", "mean_rmse", "std_rmse", *TRIAL_SETTINGS]
     return Workspace(spark, out_dir).table("best_trial_parameters").replace(winners.select(columns))
+
+
+JOBS = (
+    fold_metrics,
+    cv_model_ranking,
+    pooled_prediction_metrics,
+    generalisation_check,
+    oof_residuals_by_neighbourhood,
+    worst_oof_residuals,
+    rent_interval_coverage,
+    stack_oof_predictions,
+    trial_running_best,
+    best_trial_parameters,
+)

@@ -55,6 +55,17 @@ SELECT run_id, model_name,
 FROM {_OUT_OF_FOLD} QUALIFY rank_no <= 15
 """
 
+INTERVAL_COVERAGE = f"""
+WITH limits AS (
+    SELECT run_id, model_name, count(*) AS n_oof, quantile_cont(-residual, 0.05) AS low,
+           quantile_cont(-residual, 0.95) AS high
+    FROM {_OUT_OF_FOLD} GROUP BY run_id, model_name)
+SELECT run_id, model_name, n_oof, 100 * (exp(low) - 1) AS low_pct, 100 * (exp(high) - 1) AS high_pct,
+       count(residual) AS n_test, 100 * avg((-residual BETWEEN low AND high)::INT) AS coverage_pct
+FROM limits LEFT JOIN (FROM {_PREDICTIONS} WHERE eval_set = 'test') USING (run_id, model_name)
+GROUP BY run_id, model_name, n_oof, low, high
+"""
+
 RUNNING_BEST = f"""
 SELECT study_id, trial, mean_rmse, min(mean_rmse) OVER (PARTITION BY study_id ORDER BY trial) AS best_so_far,
        (mean_rmse < coalesce(min(mean_rmse) OVER earlier, 'infinity') - 1e-9) IS TRUE AS is_new_best

@@ -103,3 +103,22 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the titles, advertisers and addresses that make up at least 1% of the raw scrape."""
     frequent = sketches.frequent_values(read_table(spark, data_dir, "listings"), FREE_TEXT_COLUMNS)
     return frequent.withColumnRenamed("n", "estimate")
+
+
+JOBS = (
+    null_analysis_report,
+    eda_report,
+    column_overview,
+    dataset_summary,
+    describe_numeric,
+    numeric_percentiles,
+    iqr_outlier_summary,
+    category_value_counts,
+    category_price_impact,
+    correlation_matrix,
+    approx_percentiles,
+    approx_distinct_counts,
+    approx_category_medians,
+    approx_iqr_outliers,
+    approx_frequent_values,
+)

@@ -12,7 +12,7 @@ from flatgauge.models.rent_model import feature_values, model_features
 from flatgauge.operators import encoding
 from flatgauge.operators.cleaning import remove_repeats
 from flatgauge.operators.correlation import correlate_all, prune_correlated
-from flatgauge.operators.frames import aggregate_each, small_frame
+from flatgauge.operators.frames import aggregate_each, small_frame, text_columns
 from flatgauge.operators.one_hot import OneHotLayout, category_table, exact_column_names
 from flatgauge.operators.profile import basic_statistics
 from flatgauge.plans.inputs import WITHOUT_DUMMIES, cleaned_listings, encoded_listings, engineered_listings, priced
@@ -89,6 +89,12 @@ def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.unmapped_labels(cleaned_listings(spark, data_dir), Lookups(spark, data_dir))
 
 
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find misspelt labels, which would go unmapped or get a one-hot column of their own, and what they mean."""
+    cleaned = cleaned_listings(spark, data_dir).select(*KEPT_COLUMNS)
+    return encoding.spelling_variants(cleaned, text_columns(cleaned))
+
+
 def parse_room_notation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read any X+Y room label, and say whether the lookup table knows it."""
     label = F.col("oda_sayisi")
@@ -147,3 +153,18 @@ def union_encoded_scrapes(spark: SparkSession, data_dir: str, out_dir: str | Non
     name = F.col("column_name")
     found_in = F.when(~name.isin(in_feed.names), "scrape").when(~name.isin(in_scrape.names), "feed").otherwise("both")
     return counts.select(name, found_in.alias("found_in"), "n_true", "n_false", "n_null")
+
+
+JOBS = (
+    transform_listings,
+    engineer_features,
+    fit_one_hot_categories,
+    unmapped_values,
+    label_spelling_variants,
+    parse_room_notation,
+    documented_floor_features,
+    new_feature_stats,
+    feature_correlation_matrix,
+    prune_correlated_features,
+    union_encoded_scrapes,
+)

@@ -2,6 +2,7 @@
 
 from flatgauge.plans.inputs_sql import (
     AMENITIES,
+    CATEGORY_COLUMNS,
     CLEANED,
     DERIVED_FEATURES,
     ENGINEERED,
@@ -39,6 +40,15 @@ JOIN ({cells(f"SELECT *, isinma_dummy AS isinma FROM ({TRANSFORMED})", _MAPPED,
 WHERE encoded.v IS NULL GROUP BY column_name, raw.v QUALIFY raw.v IS NOT NULL
 """
 
+SPELLING_VARIANTS = f"""
+SELECT column_name, v AS raw_value, count(*) AS n, first(v) OVER alike AS usual_value,
+       first(count(*)) OVER alike AS n_usual
+FROM ({cells(CLEANED, CATEGORY_COLUMNS, "VARCHAR")}) WHERE v IS NOT NULL GROUP BY column_name, v
+WINDOW alike AS (PARTITION BY column_name, lower(translate(nfc_normalize({stripped("v")}), 'Iİ', 'ıi'))
+                 ORDER BY count(*) DESC, v)
+QUALIFY v <> usual_value
+"""
+
 ROOM_NOTATION = rf"""
 WITH notation AS (
     SELECT seq, oda_sayisi AS raw_label, regexp_replace(oda_sayisi, '^Stüdyo \((.*)\)$', '\1') AS bare,

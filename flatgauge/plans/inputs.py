@@ -43,4 +43,5 @@ def distinct_rows(spark: SparkSession, data_dir: str, name: str, columns: Sequen
 
 
 def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate(parse_bodies(distinct_rows(spark, data_dir, "price_requests")), Lookups(spark, data_dir))
+    parsed = parse_bodies(distinct_rows(spark, data_dir, "price_requests"))
+    return validate(parsed, Lookups(spark, data_dir).offered_labels)

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.columns import DUMMY_COLUMNS, ENCODED_NUMBERS, PRICE
+from flatgauge.functions import stats
+from flatgauge.operators import distribution as dist
 from flatgauge.operators.price_analysis import SIZE_FEATURES, PriceAnalysis, price_profile_by
 from flatgauge.operators.trimming import trim_until_stable
 from flatgauge.plans.inputs import cleaned_listings, encoded_listings
 from flatgauge.sources.scratch import stage
+from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import Workspace
 
 
@@ -56,8 +59,42 @@ def neighbourhood_price_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return price_profile_by(stage(rents), "mahalle")
 
 
+def rent_changes_since_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighbourhood, compare the rents that models learned with the same listings' newest rents in the feed.
+
+    A large median change says that the training labels have gone stale.
+    """
+    price = F.col(PRICE)
+    recency = F.struct("tarih", "feed_seq")
+    feed = read_table(spark, data_dir, "listing_feed").where(price > 0)
+    newest = feed.groupBy("ilan_no").agg(F.max_by(price, recency).alias("new_price"))
+    learned = cleaned_listings(spark, data_dir).where((price > 0) & F.col("mahalle").isNotNull())
+    changes = dist.Distribution.of(
+        learned.join(newest, "ilan_no"), ["mahalle"], stats.percent(F.col("new_price") - price, price)
+    )
+    return changes.summarise(
+        n_seen_again=dist.n_rows(),
+        n_raised=dist.n_rows_where(F.col("value") > 0),
+        n_lowered=dist.n_rows_where(F.col("value") < 0),
+        median_change_pct=dist.percentile(50),
+    )
+
+
 def repeated_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each neighbourhood's usual range of rents by removing outliers until none is left."""
     trimmed = trim_until_stable(cleaned_listings(spark, data_dir), "mahalle", F.col(PRICE))
     names = {"n_passes": "n_rounds", "mean": "mean_price", "min_value": "min_price", "max_value": "max_price"}
     return trimmed.withColumnsRenamed(names)
+
+
+JOBS = (
+    model_eda_report,
+    price_log_evaluation,
+    price_correlation_signal,
+    dummy_price_impact,
+    dummy_price_spread,
+    price_outlier_impact,
+    neighbourhood_price_profile,
+    rent_changes_since_scrape,
+    repeated_outlier_trim,
+)

@@ -97,6 +97,16 @@ SELECT mahalle, max(count(*)) OVER (PARTITION BY mahalle) AS n_in, count(*) AS n
 FROM passes GROUP BY mahalle, n_rounds QUALIFY n_rounds = max(n_rounds) OVER (PARTITION BY mahalle)
 """
 
+RENT_CHANGES = f"""
+WITH newest AS (
+    SELECT ilan_no, fiyat AS new_price FROM listing_feed WHERE fiyat > 0
+    QUALIFY row_number() OVER (PARTITION BY ilan_no ORDER BY tarih DESC NULLS LAST, feed_seq DESC) = 1)
+SELECT mahalle, count(*) AS n_seen_again, count(*) FILTER (new_price > fiyat) AS n_raised,
+       count(*) FILTER (new_price < fiyat) AS n_lowered,
+       median((new_price - fiyat)::DOUBLE * 100 / fiyat) AS median_change_pct
+FROM ({CLEANED}) JOIN newest USING (ilan_no) WHERE fiyat > 0 AND mahalle IS NOT NULL GROUP BY mahalle
+"""
+
 PRICE_REPORT = " UNION ALL ".join(
     [
         report_section(

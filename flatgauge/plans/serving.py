@@ -20,9 +20,9 @@ from flatgauge.operators.encoding import encode
 from flatgauge.operators.frames import as_rows
 from flatgauge.operators.one_hot import OneHotLayout, category_of, exact_column_names
 from flatgauge.operators.profile import basic_statistics
-from flatgauge.operators.requests import parse_bodies, replay_as_requests, serving_features
+from flatgauge.operators.requests import parse_bodies, replay_as_requests, serving_features, validate
 from flatgauge.plans import inputs
-from flatgauge.plans.training import production_model
+from flatgauge.plans.training import PRODUCTION_MODEL, load_model, production_model
 from flatgauge.session import run_concurrently
 from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.schemas import REQUEST_FIELDS
@@ -102,6 +102,18 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return answers(scored, rejected).select("request_id", "accepted", "violations", "predicted_price")
 
 
+def estimate_rents(spark: SparkSession, requests_path: str, out_dir: str) -> DataFrame:
+    """Answer the requests in JSON Lines files with the production model saved in ``out_dir``.
+
+    This needs no input tables: a request may name any heating group and neighbourhood that the model knows.
+    """
+    model = load_model(Workspace(spark, out_dir), PRODUCTION_MODEL)
+    bodies = spark.read.text(requests_path).toDF("body_json")
+    scored = model.price(serving_features(validate(parse_bodies(bodies), model.categories)))
+    price = F.when(F.col("accepted"), F.col("predicted_price")).alias("predicted_price")
+    return scored.select("body_json", "accepted", "violations", price)
+
+
 def score_feed_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
@@ -119,7 +131,7 @@ def score_feed_listings(
 
 def train_serve_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find training listings that serving would reject, or would give other features than training did."""
-    return replay_as_requests(inputs.encoded_listings(spark, data_dir), Lookups(spark, data_dir))
+    return replay_as_requests(inputs.encoded_listings(spark, data_dir), Lookups(spark, data_dir).offered_labels)
 
 
 def form_option_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +166,16 @@ def request_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     train = side(inputs.priced(inputs.engineered_listings(spark, data_dir, inputs.WITHOUT_DUMMIES)), "train")
     shift = F.try_divide(F.col("request_mean") - F.col("train_mean"), "train_std")
     return train.join(side(_accepted_requests(spark, data_dir), "request"), "feature").withColumn("mean_shift", shift)
+
+
+JOBS = (
+    parse_requests,
+    validate_requests,
+    request_features,
+    score_requests,
+    estimate_rents,
+    score_feed_listings,
+    train_serve_parity,
+    form_option_coverage,
+    request_feature_shift,
+)

@@ -33,7 +33,8 @@ _STRING = "CASE WHEN json_type(body, '@') = 'VARCHAR' THEN body ->> '@' END AS @
 
 PARSED_REQUESTS = f"""
 WITH bodies AS (
-    SELECT request_id, CASE WHEN json_valid(body_json) AND ltrim(body_json, E' \\t\\r\\n')[1] = '{{' THEN body_json END AS body
+    SELECT request_id,
+           CASE WHEN json_valid(body_json) AND ltrim(body_json, E' \\t\\r\\n')[1] = '{{' THEN body_json END AS body
     FROM (SELECT DISTINCT * FROM price_requests))
 SELECT request_id, body IS NOT NULL AS well_formed, {each("net_m2, oda_sayisi", _DOUBLE)},
        {each("salon_sayisi", _BIGINT)}, {each("banyo_sayisi", _DOUBLE)}, {each(_CODES, _BIGINT)},

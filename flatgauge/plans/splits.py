@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatgauge.columns import PRICE, ROW_ID
+from flatgauge.columns import KEPT_COLUMNS, PRICE, ROW_ID
+from flatgauge.functions import stats
 from flatgauge.operators.frames import require_columns, union_all
 from flatgauge.operators.one_hot import OneHotLayout, category_of
 from flatgauge.operators.splitting import count_split, stable_fold, stratified_split, with_folds
@@ -58,6 +59,21 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_split(stratified_split(_priced_ids(spark, data_dir, "mahalle"), F.col("mahalle")))
 
 
+def split_twin_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the test rows that have an exact twin in the train set, and so flatter the hold-out error.
+
+    Twins are flats posted again under a new number and address, which cleaning cannot recognise.
+    """
+    split = stratified_split(_priced_ids(spark, data_dir, *KEPT_COLUMNS), F.col("mahalle"))
+    is_test = F.col("split") == "test"
+    flats = split.groupBy("stratum", *KEPT_COLUMNS).agg(
+        F.count_if(is_test).alias("tested"), F.bool_or(~is_test).alias("trained")
+    )
+    n_test, n_leaked = F.sum("tested"), stats.total(F.when(F.col("trained"), F.col("tested")))
+    figures = {"n_test": n_test, "n_leaked": n_leaked, "leaked_pct": stats.percent(n_leaked, n_test)}
+    return flats.groupBy("stratum").agg(*stats.named(figures))
+
+
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the priced listings into five random folds of exact size."""
     return with_folds(_priced_ids(spark, data_dir))
@@ -67,3 +83,6 @@ def assign_stable_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each listing number a fold that stays the same however much data arrives."""
     numbers = union_all(read_table(spark, data_dir, name).select("ilan_no") for name in ("listings", "listing_feed"))
     return numbers.where(F.col("ilan_no").isNotNull()).distinct().withColumn("fold", stable_fold("ilan_no"))
+
+
+JOBS = (split_train_test, split_balance, split_twin_leakage, assign_folds, assign_stable_folds)

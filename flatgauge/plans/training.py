@@ -4,8 +4,6 @@ Called on their own they prepare their rows from the raw tables and default to t
 ``budget=FULL`` for full-size models. Every result says which size was used.
 """
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +48,8 @@ def production_model(workspace: Workspace, data_dir: str, budget: Budget) -> Ren
 
 
 def fit_on_priced(engineered: DataFrame, settings: BoostedTrees) -> RentModel:
-    with training_set(priced(engineered), model_features(OneHotLayout.fit(engineered)), folds=False) as data:
-        return data.fit(settings)
+    data = training_set(priced(engineered), model_features(OneHotLayout.fit(engineered)), folds=False)
+    return data.fit(settings)
 
 
 def predict_target(model: RentModel, rows: DataFrame) -> DataFrame:
@@ -139,8 +137,8 @@ def store_production(
 ) -> DataFrame:
     """Fit and save the production model, and report how well it fits once loaded back."""
     everything = train.unionByName(test, allowMissingColumns=True)
-    with training_set(everything, model_features(layout), folds=False) as data:
-        save_model(workspace, PRODUCTION_MODEL, data.fit(settings))
+    data = training_set(everything, model_features(layout), folds=False)
+    save_model(workspace, PRODUCTION_MODEL, data.fit(settings))
     model, n_test = load_model(workspace, PRODUCTION_MODEL), test.count()
     fit = metrics_by(predict_target(model, everything), []).first()
     line = (fit.n - n_test, n_test, fit.n, len(model.features), model.size, fit.rmse)
@@ -148,7 +146,7 @@ def store_production(
     return workspace.report("production_refit", small_frame(workspace.spark, [line], schema))
 
 
-def train_rows(spark: SparkSession, data_dir: str) -> AbstractContextManager[TrainingSet]:
+def train_rows(spark: SparkSession, data_dir: str) -> TrainingSet:
     """The listings' train rows, dealt into folds."""
     split, layout = split_listings(spark, data_dir)
     return training_set(rows_of(split, "train"), model_features(layout))
@@ -158,24 +156,24 @@ def forest_baseline_cv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """Step 8: cross-validate a random forest as the baseline that other models must beat."""
-    with train_rows(spark, data_dir) as data:
-        return report_forest(Workspace(spark, out_dir), data, budget.forest())
+    data = train_rows(spark, data_dir)
+    return report_forest(Workspace(spark, out_dir), data, budget.forest())
 
 
 def compare_model_families(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """Step 9: rank three kinds of boosted trees and extra trees on the same folds."""
-    with train_rows(spark, data_dir) as data:
-        return report_families(Workspace(spark, out_dir), data, budget)
+    data = train_rows(spark, data_dir)
+    return report_families(Workspace(spark, out_dir), data, budget)
 
 
 def tune_boosted_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """Step 10: search for the boosted-tree settings with the lowest cross-validated error."""
-    with train_rows(spark, data_dir) as data:
-        return store_search(Workspace(spark, out_dir), data, budget)
+    data = train_rows(spark, data_dir)
+    return store_search(Workspace(spark, out_dir), data, budget)
 
 
 def oof_and_final_model(
@@ -187,8 +185,8 @@ def oof_and_final_model(
     """
     settings = budget.limit(TUNED)
     split, layout = split_listings(spark, data_dir)
-    with training_set(rows_of(split, "train"), model_features(layout)) as data:
-        train = store_oof_and_final(Workspace(spark, out_dir), data, settings).withColumn("split", F.lit("train"))
+    data = training_set(rows_of(split, "train"), model_features(layout))
+    train = store_oof_and_final(Workspace(spark, out_dir), data, settings).withColumn("split", F.lit("train"))
     test = rows_of(split, "test").select(ROW_ID, F.lit("test").alias("split"), F.col(TARGET).alias("y_true"))
     return train.unionByName(test, allowMissingColumns=True).select(
         ROW_ID, "split", "fold", "y_true", F.col("y_pred").alias("y_pred_oof"), F.lit(settings.rounds).alias("rounds")
@@ -204,8 +202,8 @@ def evaluate_holdout(
     """
     workspace = Workspace(spark, out_dir)
     split, layout = split_listings(spark, data_dir)
-    with training_set(rows_of(split, "train"), model_features(layout)) as data:
-        store_oof_and_final(workspace, data, budget.limit(TUNED))
+    data = training_set(rows_of(split, "train"), model_features(layout))
+    store_oof_and_final(workspace, data, budget.limit(TUNED))
     return report_holdout(workspace, rows_of(split, "test"))
 
 
@@ -216,3 +214,13 @@ def refit_production_model(
     split, layout = split_listings(spark, data_dir)
     train, test = rows_of(split, "train"), rows_of(split, "test")
     return store_production(Workspace(spark, out_dir), train, test, layout, budget.limit(TUNED))
+
+
+JOBS = (
+    forest_baseline_cv,
+    compare_model_families,
+    tune_boosted_model,
+    oof_and_final_model,
+    evaluate_holdout,
+    refit_production_model,
+)

@@ -2,7 +2,8 @@
 
 import logging
 import time
-from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,43 +57,52 @@ class Outcome(NamedTuple):
     rmse: float | None = None
 
 
+@dataclass
 class Steps:
-    """One method per step. Steps pass nothing in memory: each reads what earlier ones stored."""
-
-    def __init__(
-        self, workspace: Workspace, listings: DataFrame, lookups: Lookups, budget: Budget, use_search_winner: bool
-    ) -> None:
-        self.workspace = workspace
-        self.listings = listings
-        self.lookups = lookups
-        self.budget = budget
-        self.use_search_winner = use_search_winner
-
+    """One method per step. Each reads what earlier steps stored, so a run can continue in a new session."""
+
+    workspace: Workspace
+    data_dir: str
+    csv_dir: str | None
+    budget: Budget
+    use_search_winner: bool
+
+    @cached_property
+    def _listings(self) -> DataFrame:
+        spark = self.workspace.spark
+        if not self.csv_dir:
+            return read_table(spark, self.data_dir, "listings")
+        records = csv_files.scrape_records(spark, self.data_dir, self.csv_dir)
+        ingested = csv_files.store_ingested(self.workspace, records)
+        return ingested.withColumn(ROW_ID, F.col("file_no") * 2**31 + F.col("record_no")).drop(*RECORD_POSITION)
+
+    @cached_property
     def _layout(self) -> OneHotLayout:
         return OneHotLayout.of_categories(self.workspace.table("one_hot_categories").read())
 
+    @cached_property
+    def _train_rows(self) -> TrainingSet:
+        return training_set(self._narrow("train"), model_features(self._layout))
+
     def _narrow(self, name: str) -> DataFrame:
         """A stored wide table without its boolean one-hot columns."""
-        table, one_hot = self.workspace.table(name), set(self._layout().names)
+        table, one_hot = self.workspace.table(name), set(self._layout.names)
         with exact_column_names(self.workspace.spark):
             stored = table.read().schema
         return table.read(StructType([field for field in stored if field.name not in one_hot]))
 
-    def _train_rows(self) -> AbstractContextManager[TrainingSet]:
-        return training_set(self._narrow("train"), model_features(self._layout()))
-
     def _tuned(self) -> BoostedTrees:
         if self.use_search_winner:
             return settings_of(self.workspace.table("tuned_settings").read().first())
         return self.budget.limit(TUNED)
 
     def null_analysis_report(self) -> Outcome:
-        exploration.report_nulls(self.workspace, self.listings)
-        return Outcome(self.listings.count())
+        exploration.report_nulls(self.workspace, self._listings)
+        return Outcome(self._listings.count())
 
     def clean_listings(self) -> Outcome:
-        cleaning.store_cleaned(self.workspace, self.listings)
-        return Outcome(self.listings.count())
+        cleaning.store_cleaned(self.workspace, self._listings)
+        return Outcome(self._listings.count())
 
     def eda_report(self) -> Outcome:
         cleaned = self.workspace.table("cleaned").read()
@@ -101,7 +111,7 @@ class Steps:
 
     def transform_listings(self) -> Outcome:
         cleaned = self.workspace.table("cleaned").read()
-        features.store_transformed(self.workspace, cleaned, self.lookups)
+        features.store_transformed(self.workspace, cleaned, Lookups(self.workspace.spark, self.data_dir))
         return Outcome(cleaned.count())
 
     def model_eda_report(self) -> Outcome:
@@ -110,32 +120,28 @@ class Steps:
         return Outcome(transformed.count())
 
     def engineer_features(self) -> Outcome:
-        return Outcome(features.store_engineered(self.workspace, self._narrow("transformed"), self._layout()).count())
+        return Outcome(features.store_engineered(self.workspace, self._narrow("transformed"), self._layout).count())
 
     def split_train_test(self) -> Outcome:
         split = splits.split_by_neighbourhood(self._narrow("engineered"))
-        splits.store_split(self.workspace, split, self._layout())
+        splits.store_split(self.workspace, split, self._layout)
         return Outcome(split.count())
 
     def forest_baseline_cv(self) -> Outcome:
-        with self._train_rows() as data:
-            report = training.report_forest(self.workspace, data, self.budget.forest())
-        return Outcome(data.n_rows, report.first().mean_rmse)
+        report = training.report_forest(self.workspace, self._train_rows, self.budget.forest())
+        return Outcome(self._train_rows.n_rows, report.first().mean_rmse)
 
     def compare_model_families(self) -> Outcome:
-        with self._train_rows() as data:
-            report = training.report_families(self.workspace, data, self.budget)
-        return Outcome(data.n_rows, report.where("is_best").first().mean_rmse)
+        report = training.report_families(self.workspace, self._train_rows, self.budget)
+        return Outcome(self._train_rows.n_rows, report.where("is_best").first().mean_rmse)
 
     def tune_boosted_model(self) -> Outcome:
-        with self._train_rows() as data:
-            trials = training.store_search(self.workspace, data, self.budget)
-        return Outcome(data.n_rows, trials.where("is_winner").first().mean_rmse)
+        trials = training.store_search(self.workspace, self._train_rows, self.budget)
+        return Outcome(self._train_rows.n_rows, trials.where("is_winner").first().mean_rmse)
 
     def oof_and_final_model(self) -> Outcome:
-        with self._train_rows() as data:
-            predictions = training.store_oof_and_final(self.workspace, data, self._tuned())
-        return Outcome(data.n_rows, metrics_by(predictions, []).first().rmse)
+        predictions = training.store_oof_and_final(self.workspace, self._train_rows, self._tuned())
+        return Outcome(self._train_rows.n_rows, metrics_by(predictions, []).first().rmse)
 
     def evaluate_holdout(self) -> Outcome:
         report = training.report_holdout(self.workspace, self._narrow("test")).first()
@@ -143,7 +149,7 @@ class Steps:
 
     def refit_production_model(self) -> Outcome:
         train, test = self._narrow("train"), self._narrow("test")
-        report = training.store_production(self.workspace, train, test, self._layout(), self._tuned())
+        report = training.store_production(self.workspace, train, test, self._layout, self._tuned())
         return Outcome(report.first().n_total)
 
 
@@ -185,10 +191,7 @@ def run_all_steps(
     scrape is ingested from that folder instead of being read from the table ``listings``. Steps 11 to 13 use
     the settings that won step 10 or, without ``use_search_winner``, the standing ``TUNED`` settings.
     """
-    workspace = Workspace(spark, out_dir, run_id)
-    if csv_dir:
-        ingested = csv_files.store_ingested(workspace, csv_files.scrape_records(spark, data_dir, csv_dir))
-        listings = ingested.withColumn(ROW_ID, F.col("file_no") * 2**32 + F.col("record_no")).drop(*RECORD_POSITION)
-    else:
-        listings = read_table(spark, data_dir, "listings")
-    return run_steps(Steps(workspace, listings, Lookups(spark, data_dir), budget, use_search_winner))
+    return run_steps(Steps(Workspace(spark, out_dir, run_id), data_dir, csv_dir, budget, use_search_winner))
+
+
+JOBS = (run_all_steps,)

@@ -1,27 +1,39 @@
 """The small vocabulary tables that encoders and request rules depend on."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import Row, SparkSession
 
+from flatgauge.columns import ONE_HOT_FAMILIES
 from flatgauge.operators.frames import collect_bounded
+from flatgauge.sources import files
 from flatgauge.sources.schemas import LOOKUP_TABLES, ddl
+from flatgauge.sources.standard_labels import STANDARD_TABLES
 from flatgauge.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 # Vocabularies are written by hand and do not grow with the data. They become literals in the plan.
 MAX_LOOKUP_ROWS = 10_000
 
 
 class Lookups:
-    """The vocabularies of a data folder. Each is read when it is first needed."""
+    """The vocabularies of a data folder. Each is read when it is first needed.
+
+    Where the folder has no table for rooms, heating or ordinal codes, the standard labels apply.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
         self._data_dir = data_dir
 
     def _load(self, name: str) -> list[Row]:
-        table = self._spark.read.schema(ddl(LOOKUP_TABLES[name])).parquet(table_path(self._data_dir, name))
-        return collect_bounded(table, MAX_LOOKUP_ROWS, f"rows in {name}")
+        path, schema = table_path(self._data_dir, name), LOOKUP_TABLES[name]
+        if name in STANDARD_TABLES and not files.exists(self._spark, path):
+            log.warning("Using the standard %s, because %s does not exist", name, path)
+            return [Row(*schema)(*values) for values in STANDARD_TABLES[name]]
+        return collect_bounded(self._spark.read.schema(ddl(schema)).parquet(path), MAX_LOOKUP_ROWS, f"rows in {name}")
 
     @cached_property
     def _room_layouts(self) -> list[Row]:
@@ -31,21 +43,19 @@ class Lookups:
     def _ordinal_codes(self) -> list[Row]:
         return self._load("ordinal_codes")
 
-    @cached_property
-    def _form_options(self) -> list[Row]:
-        return self._load("form_options")
-
     @cached_property
     def heating_groups(self) -> dict[str, str]:
         return {row.raw_label: row.heating_group for row in self._load("heating_groups")}
 
+    @cached_property
+    def offered_labels(self) -> dict[str, list[str]]:
+        """The heating groups and neighbourhoods that the request form offers."""
+        options = self._load("form_options")
+        return {name: [row.option_label for row in options if row.field_name == name] for name in ONE_HOT_FAMILIES}
+
     def room_counts(self, column: str) -> dict[str, float]:
         """One of the three room counts for each known room label."""
         return {row.raw_label: row[column] for row in self._room_layouts}
 
     def ordinal_codes(self, field: str) -> dict[str, int]:
         return {row.raw_label: row.ordinal_code for row in self._ordinal_codes if row.field_name == field}
-
-    def option_labels(self, field: str) -> list[str]:
-        """What the request form offers for a field."""
-        return [row.option_label for row in self._form_options if row.field_name == field]

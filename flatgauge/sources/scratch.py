@@ -43,6 +43,14 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, for rows whose partitions and order must stay exactly as they are."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(rows.sparkSession))
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove everything staged inside the block when it ends. Store or show results before leaving it."""

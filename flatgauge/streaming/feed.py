@@ -143,3 +143,13 @@ def _rent_fences(cleaned: DataFrame) -> DataFrame:
     everywhere = local.table.withColumn("mahalle", F.lit(None).cast("string"))
     overall = Distribution.of(everywhere, ["mahalle"], F.col("value"), F.col("weight"))
     return local.fences().dropna().unionByName(overall.fences())
+
+
+JOBS = (
+    stream_clean_listings,
+    stream_dedup_within_horizon,
+    stream_feed_features,
+    stream_daily_prices,
+    stream_null_monitor,
+    stream_price_outliers,
+)

@@ -121,3 +121,6 @@ def stream_refit_while_scoring(
         wait_for(refitting)
         wait_for(answering.start(data_dir, models.estimate))
     return answering.answers("model_version int")
+
+
+JOBS = (stream_refit_while_scoring,)

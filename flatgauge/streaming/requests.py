@@ -20,7 +20,7 @@ ANSWER_COLUMNS = ("request_id", "received_at", "accepted", "violations", "predic
 
 def _validated(stream: Stream, data_dir: str) -> DataFrame:
     requests = first_deliveries(stream.read_requests(data_dir), "request_id")
-    return validate(parse_bodies(requests), Lookups(stream.spark, data_dir))
+    return validate(parse_bodies(requests), Lookups(stream.spark, data_dir).offered_labels)
 
 
 class AnsweringStream:
@@ -70,3 +70,6 @@ def stream_request_outcomes(
     hour = utc_hour(F.col("received_at"))
     outcomes = _validated(stream, data_dir).select(hour.alias("hour_start"), outcome.alias("outcome"))
     return stream.keep_current(outcomes.groupBy("hour_start", "outcome").agg(F.count("*").alias("n_requests")))
+
+
+JOBS = (stream_score_requests, stream_request_outcomes)
