@@ -6,24 +6,24 @@ batch. Here every capture renews the horizon, and the earliest row is the one th
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatgauge.functions.time import micros, period_no
 from flatgauge.operators.frames import small_frame
+from flatgauge.operators.groups import join_nulls_equal
 from flatgauge.sources.scratch import stage
 from flatgauge.sources.workspace import AppendTable, SnapshotTable
 
-# A delivery's time in microseconds and its place in the feed. The memory holds each listing's last one.
-DELIVERY_TYPE = "struct<at: bigint, feed_seq: bigint>"
-MEMORY_SCHEMA = f"ilan_no bigint, last {DELIVERY_TYPE}"
+# When each listing within the horizon was last received, in Unix microseconds.
+MEMORY_SCHEMA = "ilan_no bigint, last_seen bigint"
 
 
 class HorizonFilter:
     """Appends to ``passed`` the captures of listings that were absent for longer than the horizon.
 
-    First deliveries must arrive in order of ``received_at`` and ``feed_seq``, so anything not beyond the
-    newest remembered delivery is a redelivery.
+    First deliveries are expected in order of ``received_at``. A row received more than the horizon before the
+    newest remembered one is therefore taken for a redelivery.
     """
 
     def __init__(self, passed: AppendTable, memory: SnapshotTable, horizon: timedelta) -> None:
@@ -31,39 +31,34 @@ class HorizonFilter:
         self.memory = memory
         self.horizon = horizon
 
-    def _remembered(self) -> DataFrame:
-        if self.memory.complete():
-            return self.memory.read(MEMORY_SCHEMA)
-        return small_frame(self.memory.spark, [], MEMORY_SCHEMA)
-
     def apply(self, batch: DataFrame, label: str) -> None:
         """Handle one batch. The output is written before the memory, so a repeat after any stop is safe."""
-        span, remembered = micros(self.horizon), self._remembered()
-        delivery = F.struct(F.unix_micros("received_at").alias("at"), "feed_seq")
-        newest = _newest(remembered)
-        if newest:
-            batch = batch.where(delivery > F.struct(*map(F.lit, newest)).cast(DELIVERY_TYPE))
-
+        received, remembered = F.unix_micros("received_at"), self._remembered()
         # Within a period as long as the horizon, only a listing's first row can pass and only its last matters
         # afterwards. So the window below sees one row per period, even for a heavily promoted listing.
+        first = F.min_by(F.struct(*batch.columns), F.struct("received_at", "feed_seq"))
         periods = stage(
-            batch.groupBy("ilan_no", period_no(F.col("received_at"), self.horizon).alias("period"))
-            .agg(F.min_by(F.struct(*batch.columns), delivery).alias("first"), F.max(delivery).alias("last"))
-            .drop("period")
+            batch.where(self._is_recent(received, remembered))
+            .groupBy("ilan_no", period_no(F.col("received_at"), self.horizon).alias("period"))
+            .agg(first.alias("first"), F.max(received).alias("last_seen"))
         )
-        sightings = periods.unionByName(remembered, allowMissingColumns=True)
         if not self.passed.has(label):
-            previous = F.lag("last.at").over(Window.partitionBy("ilan_no").orderBy("last"))
-            returns = F.coalesce(F.unix_micros("first.received_at") - previous > span, F.lit(True))
-            passing = sightings.withColumn("passes", F.col("first").isNotNull() & returns).where("passes")
-            self.passed.append(passing.select("first.*"), label)
+            known = join_nulls_equal(periods, remembered.toDF("ilan_no", "remembered"), ["ilan_no"], "left")
+            previous = F.greatest("remembered", F.lag("last_seen").over(Window.partitionBy("ilan_no").orderBy("period")))
+            passes = previous.isNull() | (F.unix_micros("first.received_at") - previous > micros(self.horizon))
+            self.passed.append(known.withColumn("passes", passes).where("passes").select("first.*"), label)
 
-        newest = _newest(periods)
-        if newest:
-            recent = sightings.where(F.col("last.at") >= newest.at - span)
-            self.memory.replace(recent.groupBy("ilan_no").agg(F.max("last").alias("last")))
-            self.memory.retire_own_versions()
+        sightings = remembered.unionByName(periods.select(remembered.columns))
+        recent = sightings.where(self._is_recent(F.col("last_seen"), sightings))
+        self.memory.replace(recent.groupBy("ilan_no").agg(F.max("last_seen").alias("last_seen")))
+        self.memory.retire_own_versions()
 
+    def _remembered(self) -> DataFrame:
+        if self.memory.complete():
+            return self.memory.read(MEMORY_SCHEMA)
+        return small_frame(self.memory.spark, [], MEMORY_SCHEMA)
 
-def _newest(sightings: DataFrame) -> Row | None:
-    return sightings.agg(F.max("last")).first()[0]
+    def _is_recent(self, moment: Column, sightings: DataFrame) -> Column:
+        """Whether the moment lies within the horizon of the newest sighting, if there is one."""
+        (newest,) = sightings.agg(F.max("last_seen")).first()
+        return F.lit(True) if newest is None else moment >= newest - micros(self.horizon)

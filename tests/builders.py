@@ -110,7 +110,8 @@ ODD_CHANGES = [
 
 
 def _odd_rows() -> dict[str, list[dict]]:
-    base, rng = 10**9, random.Random(1)
+    # Ids and times lie above those of the sample, so the feed's order by id is still its order by time.
+    base, rng = 10**15, random.Random(1)
     promoted = [{"ilan_no": 7, "fiyat": 10_000 + index} for index in range(500)]
     changes = [*ODD_CHANGES, *promoted]
     bodies = [None, "", "[]", "null", "{}", '{"net_m2": 8', request_body() + " x", request_body(oda_sayisi=0, salon_sayisi=0)]
