@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flatgauge.functions import stats
 from flatgauge.operators.frames import melt
 from flatgauge.operators.groups import top_rows, with_running_totals
+from flatgauge.sources.scratch import stage
 
 # Outlying values are listed for groups with at most this many outliers.
 MAX_LISTED_OUTLIERS = 10
@@ -120,8 +121,9 @@ class Distribution:
         The keys must not be null.
         """
         groups = self.summarise(n_rows=n_rows(), **quartiles())
-        groups = groups.withColumns(stats.fences(F.col("q1"), F.col("q3")))
-        outlying = self.table.join(self.fences(), self.keys).where(stats.is_outlier(F.col("value")))
+        # Once the groups are staged the planner knows how few they are, and need not shuffle values by group.
+        groups = stage(groups.withColumns(stats.fences(F.col("q1"), F.col("q3"))))
+        outlying = self.table.join(groups, self.keys).where(stats.is_outlier(F.col("value")))
         counts = outlying.groupBy(*self.keys).agg(n_rows().alias("n_outliers"))
         lowest = top_rows(outlying, self.keys, ["value"], MAX_LISTED_OUTLIERS)
         lists = lowest.groupBy(*self.keys).agg(F.sort_array(F.collect_list("value")).alias("outlier_values"))

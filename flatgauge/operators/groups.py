@@ -13,8 +13,8 @@ from flatgauge.sources.scratch import stage
 MAX_SALTED_KEYS = 10_000
 # A hot key's pieces share their tasks with other keys, so a task's worth of rows is cut into this many.
 PIECES_PER_TASK = 100
-# A running minimum is cut into blocks of this many positions. An int has as many blocks at most.
-BLOCK_BITS = 16
+# A running minimum is cut into blocks of 2 ** 12 positions, of which an int has 2 ** 20 at most.
+BLOCK_BITS = 12
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -67,13 +67,14 @@ def with_running_totals(
     """Add each measure's sum over the group's earlier rows (``<name>_before``) and all (``<name>_total``).
 
     ``order`` must not tie within a group. A table that fits a task takes a plain window. A larger one is cut
-    into sorted slices of that size: each is summed on its own and shifted by the slices before it.
+    into sorted slices that do: each is summed on its own and shifted by the slices before it.
     """
     rows = stage(rows)
     slices = math.ceil(rows.count() / rows_per_task(rows.sparkSession))
     if slices <= 1:
         return rows.withColumns({**_sums_before(keys, order, measures), **_group_sums(keys, measures)})
 
+    slices = max(slices, rows.sparkSession.sparkContext.defaultParallelism)
     sliced = stage(rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
     piece_sums = {name: F.col(f"_{name}") for name in measures}

@@ -1,4 +1,4 @@
-"""Stored tables that absorb new captures without being rewritten.
+"""Stored tables that absorb new captures without being rewritten each time.
 
 Captures carry ``origin`` ("scrape" or "feed") and ``origin_seq``, their order there. Each update adds one
 version that holds only what changed, and applying the same captures again changes nothing.
@@ -17,10 +17,14 @@ from flatgauge.operators.groups import join_nulls_equal
 from flatgauge.session import run_concurrently
 from flatgauge.sources.schemas import LISTING_FEED, SCRAPED, ddl
 from flatgauge.sources.scratch import scratch_scope, stage
-from flatgauge.sources.workspace import Versions
+from flatgauge.sources.workspace import Version, Versions
 
 CAPTURE_ID = ("origin", "origin_seq")
 
+# So many versions are rewritten as one, which is labelled COMPACTED and makes all before it obsolete.
+MAX_LIVE_VERSIONS = 500
+COMPACTED = "compacted"
+
 _TYPES = {"origin": "string", "origin_seq": "bigint", "n_captures": "bigint", **LISTING_FEED}
 
 
@@ -47,11 +51,19 @@ class _GrowingTable:
         self._spark = versions.spark
 
     def is_empty(self) -> bool:
-        return not self._versions.complete()
+        return not self._versions.exists()
+
+    def _live_versions(self) -> list[Version]:
+        live = []
+        for version in self._versions.newest_first():
+            live.append(version)
+            if version.label == COMPACTED:
+                break
+        return live
 
     def _read(self, part: str) -> DataFrame:
         schema = ddl({name: _TYPES[name] for name in self.PARTS[part]})
-        paths = [f"{version.path}/{part}" for version in self._versions.complete()]
+        paths = [f"{version.path}/{part}" for version in self._live_versions()]
         return self._spark.read.schema(schema).parquet(*paths) if paths else small_frame(self._spark, [], schema)
 
     def _stored_for(self, part: str, captures: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,7 +80,15 @@ class _GrowingTable:
         return known if self.is_empty() else stage(known)
 
     def _add(self, **parts: DataFrame) -> None:
-        with self._versions.new() as folder:
+        self._write(parts, "changes")
+        if len(self._live_versions()) >= MAX_LIVE_VERSIONS:
+            self._write(self._whole_parts(), COMPACTED)
+
+    def _whole_parts(self) -> dict[str, DataFrame]:
+        return {part: self._read(part) for part in self.PARTS}
+
+    def _write(self, parts: dict[str, DataFrame], label: str) -> None:
+        with self._versions.new(label) as folder:
             writers = {name: rows.select(*self.PARTS[name]).write for name, rows in parts.items()}
             run_concurrently(self._spark, [partial(writers[name].parquet, f"{folder}/{name}") for name in parts])
 
@@ -137,6 +157,9 @@ class LatestCaptures(_GrowingTable):
     def quarantine(self) -> DataFrame:
         return self._read("quarantine")
 
+    def _whole_parts(self) -> dict[str, DataFrame]:
+        return {**super()._whole_parts(), "states": self.read()}
+
     @staticmethod
     def _current(states: DataFrame) -> DataFrame:
         """Every update raises a listing's count, so the state with the highest count is the current one."""

@@ -6,7 +6,8 @@ comparing its own draw with those borders, so the rows are never shuffled.
 """
 
 import math
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -18,7 +19,6 @@ from flatgauge.columns import ROW_ID
 from flatgauge.functions import stats
 from flatgauge.functions.encoding import look_up
 from flatgauge.operators.frames import collect_bounded, small_frame
-from flatgauge.session import rows_per_task
 
 SEED = 42
 FOLDS = 5
@@ -26,6 +26,8 @@ TEST_SHARE = Fraction(1, 5)
 
 # Strata are places, like the one-hot columns. Their sizes and borders become literals in the plan.
 MAX_STRATA = 10_000
+# A border is looked for this many square roots of the group size, or eight deviations, around its expected place.
+BORDER_MARGIN = 4
 
 
 def _draw(row_id: str, purpose: str, seed: int) -> Column:
@@ -64,7 +66,7 @@ def stratified_split(
 
     group, draw = F.coalesce(label, F.lit(stand_in)), _draw(row_id, "split", seed)
     ranks = {name: [quota] for name, quota in train_quotas(sizes, test_share).items()}
-    borders = _draws_at_ranks(rows, group, draw, ranks, max(sizes.values(), default=0))
+    borders = _draws_at_ranks(rows, group, draw, sizes, ranks)
     last_train_draw = look_up(group, {name: found for (name, _), found in borders.items()}, "bigint")
     split = F.when(draw <= last_train_draw, "train").otherwise("test")
     return rows.withColumns({"stratum": F.coalesce(label, F.lit(first)), "split": split})
@@ -95,7 +97,7 @@ def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED, row_id: st
     """
     n, draw = rows.count(), _draw(row_id, "fold", seed)
     last_ranks = list(accumulate(fold_sizes(n, folds)))[:-1]
-    borders = _draws_at_ranks(rows, F.lit("all"), draw, {"all": last_ranks}, n)
+    borders = _draws_at_ranks(rows, F.lit("all"), draw, {"all": n}, {"all": last_ranks}) if n else {}
     return rows.withColumn("fold", sum(((draw > border).cast("int") for border in borders.values()), F.lit(1)))
 
 
@@ -104,25 +106,35 @@ def stable_fold(key: str, folds: int = FOLDS, seed: int = SEED) -> Column:
     return (F.pmod(_draw(key, "stable fold", seed), F.lit(folds)) + 1).cast("int")
 
 
+def _likely_range(rank: int, size: int) -> list[int]:
+    """Two draws between which the draw of this rank, among ``size`` uniform ones, almost certainly lies."""
+    margin = BORDER_MARGIN * math.isqrt(size)
+    places = (max(rank - margin, 0), min(rank + margin, size))
+    return [place * (2**64 - 1) // size - 2**63 for place in places]
+
+
 def _draws_at_ranks(
-    rows: DataFrame, group: Column, draw: Column, ranks: Mapping[str, Sequence[int]], largest_group: int
+    rows: DataFrame, group: Column, draw: Column, sizes: Mapping[str, int], ranks: Mapping[str, Sequence[int]]
 ) -> dict[tuple[str, int], int]:
-    """The k-th smallest draw of a group, for each wanted (group, k) that exists.
+    """The k-th smallest draw of a group, for each wanted (group, k) with k of 1 or more.
 
-    Draws are uniform, so their leading bits cut even the largest group into buckets that fit a task. Counts
-    per bucket show which buckets hold the wanted ranks, and only those are sorted.
+    A narrow range of draws is marked out around each wanted rank, as in Meng, "Scalable simple random sampling
+    and stratified sampling" (2013). One scan counts the rows in and between the ranges, which shows exactly
+    where each rank lies. A second sorts only those stretches, which grow as the square root of the group.
     """
-    bucket_bits = max(1, (largest_group // rows_per_task(rows.sparkSession)).bit_length())
-    draws = rows.select(group.alias("group"), draw.alias("draw"), F.shiftright(draw, 64 - bucket_bits).alias("bucket"))
-
-    end = F.sum("count").over(Window.partitionBy("group").orderBy("bucket"))
-    buckets = draws.groupBy("group", "bucket").count().withColumn("start", end - F.col("count"))
-    wanted = (
-        buckets.withColumn("rank", F.explode(F.array_distinct(look_up(F.col("group"), ranks, "array<bigint>"))))
-        .withColumn("place", F.col("rank") - F.col("start"))
-        .where(F.col("place").between(1, F.col("count")))
-    )
-    # The broadcast side and the result have one row per wanted rank.
-    place = F.row_number().over(Window.partitionBy("bucket", "group", "rank").orderBy("draw"))
-    candidates = draws.join(F.broadcast(wanted), ["group", "bucket"]).withColumn("found", place == F.col("place"))
-    return {(row.group, row.rank): row.draw for row in candidates.where("found").collect()}
+    edges = {name: [edge for rank in ranks[name] for edge in _likely_range(rank, sizes[name])] for name in ranks}
+    edges_below = F.size(F.filter(look_up(group, edges, "array<bigint>"), lambda edge: edge < F.col("_draw")))
+    draws = rows.withColumn("_draw", draw).select(F.concat_ws(":", edges_below, group).alias("stretch"), "_draw")
+    counts = dict(draws.groupBy("stretch").count().collect())
+
+    wanted = defaultdict(dict)
+    for name in ranks:
+        starts = [0, *accumulate(counts.get(f"{index}:{name}", 0) for index in range(len(edges[name])))]
+        for rank in filter(None, ranks[name]):
+            index = bisect_left(starts, rank) - 1
+            wanted[f"{index}:{name}"][rank - starts[index]] = (name, rank)
+
+    places = look_up(F.col("stretch"), {stretch: list(found) for stretch, found in wanted.items()}, "array<bigint>")
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy("_draw"))
+    borders = draws.where(places.isNotNull()).withColumn("place", place).where(F.array_contains(places, F.col("place")))
+    return {wanted[stretch][place]: found for stretch, found, place in borders.collect()}

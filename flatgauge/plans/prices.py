@@ -29,7 +29,7 @@ def model_eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def price_log_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge whether the logarithm of the rent is less skewed than the rent itself."""
+    """Say whether the logarithm of the rent is less skewed than the rent itself."""
     return PriceAnalysis(_rent_with(spark, data_dir)).log_evaluation()
 
 

@@ -41,7 +41,7 @@ def load_model(workspace: Workspace, name: str) -> RentModel:
 
 def production_model(workspace: Workspace, data_dir: str, budget: Budget) -> RentModel:
     """Load the saved production model. A workspace without one first gets one from the listings."""
-    if not workspace.versions(PRODUCTION_MODEL).complete():
+    if not workspace.versions(PRODUCTION_MODEL).exists():
         engineered = stage(engineered_listings(workspace.spark, data_dir))
         save_model(workspace, PRODUCTION_MODEL, fit_on_priced(engineered, budget.limit(TUNED)))
     return load_model(workspace, PRODUCTION_MODEL)

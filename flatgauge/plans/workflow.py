@@ -167,6 +167,7 @@ def run_steps(steps: Steps) -> DataFrame:
             with scratch_scope(spark):
                 outcome = getattr(steps, name)()
         except Exception as error:
+            log.exception("Run %s, step %d failed", workspace.run_id, step_no)
             message = f"{type(error).__name__}: {error}"
             lines.append((step_no, name, "failed", None, None, time.monotonic() - started, message))
             workspace.report("step_status", small_frame(spark, lines, STATUS_SCHEMA))

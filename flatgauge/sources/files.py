@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that they work on every file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -14,9 +16,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The matching paths, last name first. Each takes a call to the JVM, so they are fetched only as needed."""
     file_system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or ()))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

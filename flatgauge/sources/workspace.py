@@ -21,7 +21,7 @@ from flatgauge.sources.scratch import new_shared_path
 
 MARKER = "_COMPLETE"
 _NUMBER_DIGITS = 8
-_FOLDER_PATTERN = "[0-9]" * _NUMBER_DIGITS + "_*"
+_ANY_NUMBER = "[0-9]" * _NUMBER_DIGITS
 
 
 class Version(NamedTuple):
@@ -44,23 +44,30 @@ class Versions:
         self.run_id = run_id
         self._made: list[files.OwnFolder] = []
 
+    def newest_first(self, label: str = "*") -> Iterator[Version]:
+        """The complete versions, or those with the given label."""
+        markers = files.glob_backwards(self.spark, f"{self.path}/{_ANY_NUMBER}_{label}/{MARKER}")
+        return (Version.at(marker.rpartition("/")[0]) for marker in markers)
+
     def complete(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        markers = files.glob(self.spark, f"{self.path}/{_FOLDER_PATTERN}/{MARKER}")
-        return [Version.at(marker.rpartition("/")[0]) for marker in markers]
+        """All complete versions, oldest first."""
+        return sorted(self.newest_first())
+
+    def exists(self, label: str = "*") -> bool:
+        return any(self.newest_first(label))
 
     def current(self) -> str:
         """The folder of this run's newest version or, if this run wrote none, of the newest of all."""
-        versions = self.complete()
-        if not versions:
+        version = next(self.newest_first(self.run_id), None) or next(self.newest_first(), None)
+        if version is None:
             raise FileNotFoundError(f"Nothing has been saved at {self.path}")
-        return max(versions, key=lambda version: (version.label == self.run_id, version.number)).path
+        return version.path
 
     @contextmanager
     def new(self, label: str | None = None) -> Iterator[str]:
         """Give a new folder to write into, and complete it if the block ends without an error."""
-        attempts = files.glob(self.spark, f"{self.path}/{_FOLDER_PATTERN}")
-        number = Version.at(attempts[-1]).number + 1 if attempts else 1
+        last_attempt = next(files.glob_backwards(self.spark, f"{self.path}/{_ANY_NUMBER}_*"), None)
+        number = Version.at(last_attempt).number + 1 if last_attempt else 1
         name = f"{number:0{_NUMBER_DIGITS}d}_{label or self.run_id}"
         folder = files.OwnFolder(self.spark, f"{self.path}/{name}")
         yield folder.path
@@ -98,9 +105,6 @@ class AppendTable(Versions):
             rows.write.parquet(folder, mode="append")
         return self._read([folder], rows.schema)
 
-    def has(self, label: str) -> bool:
-        return any(version.label == label for version in self.complete())
-
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All parts. A table that has none can be read only with a schema."""
         paths = list({version.label: version.path for version in self.complete()}.values())

@@ -56,7 +56,7 @@ def stream_feed_features(
     """Append each new capture's features to ``feed_features``, with the one-hot columns fixed by training."""
     workspace = Workspace(spark, out_dir)
     categories = workspace.table("one_hot_categories")
-    if not categories.complete():
+    if not categories.exists():
         store_categories(workspace, encoded_listings(spark, data_dir, DUMMY_COLUMNS))
     layout, stream = OneHotLayout.of_categories(categories.read()), Stream(workspace, "feed_features", pace)
     captures = _new_captures(stream, data_dir, "ilan_no", *KEPT_COLUMNS)
@@ -119,7 +119,7 @@ def stream_price_outliers(
     """
     workspace = Workspace(spark, out_dir)
     table = workspace.table("price_fences")
-    fences = table.read() if table.complete() else table.replace(_rent_fences(cleaned_listings(spark, data_dir)))
+    fences = table.read() if table.exists() else table.replace(_rent_fences(cleaned_listings(spark, data_dir)))
     overall = fences.where(F.col("mahalle").isNull()).first()
 
     stream, rent = Stream(workspace, "price_alerts", pace), F.col(PRICE)

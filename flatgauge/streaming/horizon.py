@@ -42,9 +42,10 @@ class HorizonFilter:
             .groupBy("ilan_no", period_no(F.col("received_at"), self.horizon).alias("period"))
             .agg(first.alias("first"), F.max(received).alias("last_seen"))
         )
-        if not self.passed.has(label):
+        if not self.passed.exists(label):
             known = join_nulls_equal(periods, remembered.toDF("ilan_no", "remembered"), ["ilan_no"], "left")
-            previous = F.greatest("remembered", F.lag("last_seen").over(Window.partitionBy("ilan_no").orderBy("period")))
+            by_period = Window.partitionBy("ilan_no").orderBy("period")
+            previous = F.greatest("remembered", F.lag("last_seen").over(by_period))
             passes = previous.isNull() | (F.unix_micros("first.received_at") - previous > micros(self.horizon))
             self.passed.append(known.withColumn("passes", passes).where("passes").select("first.*"), label)
 
@@ -54,7 +55,7 @@ class HorizonFilter:
         self.memory.retire_own_versions()
 
     def _remembered(self) -> DataFrame:
-        if self.memory.complete():
+        if self.memory.exists():
             return self.memory.read(MEMORY_SCHEMA)
         return small_frame(self.memory.spark, [], MEMORY_SCHEMA)
 

@@ -50,7 +50,7 @@ class RollingModels:
         """Store the cleaned scrape and the first model, unless an earlier run did."""
         if self.listings.is_empty():
             self.listings.merge(scrape_captures(scrape))
-        if not self.models.complete():
+        if not self.models.exists():
             self._save(FIRST_MODEL, self._fit(None))
 
     def absorb(self, batch: DataFrame, _: str) -> None:

@@ -36,9 +36,9 @@ class AnsweringStream:
 
         def answer(batch: DataFrame, label: str) -> None:
             verdicts = serving.stage_verdicts(batch)
-            if not self.scored.has(label):
+            if not self.scored.exists(label):
                 self.scored.append(estimate(verdicts), label)
-            if not self.rejected.has(label):
+            if not self.rejected.exists(label):
                 self.rejected.append(serving.rejections(verdicts), label)
 
         return self.stream.start(self.stream.batch_writer(_validated(self.stream, data_dir), answer))

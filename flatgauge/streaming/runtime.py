@@ -113,7 +113,7 @@ class Stream:
             table.retire_own_versions()
 
         wait_for(self.start(self.batch_writer(totals, publish).outputMode("complete")))
-        return table.read(totals.schema) if table.complete() else small_frame(self.spark, [], totals.schema.toDDL())
+        return table.read(totals.schema) if table.exists() else small_frame(self.spark, [], totals.schema.toDDL())
 
 
 def wait_for(*queries: StreamingQuery) -> None:

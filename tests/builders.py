@@ -114,8 +114,9 @@ def _odd_rows() -> dict[str, list[dict]]:
     base, rng = 10**15, random.Random(1)
     promoted = [{"ilan_no": 7, "fiyat": 10_000 + index} for index in range(500)]
     changes = [*ODD_CHANGES, *promoted]
-    bodies = [None, "", "[]", "null", "{}", '{"net_m2": 8', request_body() + " x", request_body(oda_sayisi=0, salon_sayisi=0)]
-    bodies += [request_body(net_m2=" 72.5 ", balkon="OFF", bulundugu_kat=0.0, kat_sayisi=False), request_body(mahalle=5)]
+    bodies = [None, "", "[]", "null", "{}", '{"net_m2": 8', request_body() + " x", request_body(mahalle=5)]
+    bodies += [request_body(oda_sayisi=0, salon_sayisi=0)]
+    bodies += [request_body(net_m2=" 72.5 ", balkon="OFF", bulundugu_kat=0.0, kat_sayisi=False)]
     request = {"request_id": base - 1, "received_at": START, "body_json": request_body()}
     prediction = {"model_name": "m", "eval_set": "oof", "fold": 1, "mahalle": None, "y_true": 0.1}
     settings = {"rounds": 200, "learning_rate": 0.1, "tree_depth": 4, "row_share": 1.0, "feature_share": 1.0}

@@ -23,8 +23,9 @@ def test_numbers_are_judged_before_addresses(spark):
 
 
 def test_an_absent_column_to_drop_is_named(spark, sample_dir, tmp_path):
+    listings = read_table(spark, sample_dir, "listings").drop("telefon_cep")
     with pytest.raises(ValueError, match="telefon_cep"):
-        cleaning.store_cleaned(Workspace(spark, tmp_path), read_table(spark, sample_dir, "listings").drop("telefon_cep"))
+        cleaning.store_cleaned(Workspace(spark, tmp_path), listings)
     assert not list(tmp_path.iterdir())
 
 
@@ -48,9 +49,9 @@ def test_strict_cleaning_stores_every_row_in_one_of_two_tables(spark, sample_dir
     )
 
 
-@pytest.mark.parametrize("contract_first", [False, True])
-def test_long_chains_and_stars_become_one_group_each(spark, request, contract_first):
-    if contract_first:
+@pytest.mark.parametrize("beyond_one_task", [False, True])
+def test_long_chains_and_stars_become_one_group_each(spark, request, beyond_one_task):
+    if beyond_one_task:
         request.getfixturevalue("small_tasks")
     chain = [(step // 2, f"chain {(step + 1) // 2}") for step in range(240)]
     star = [(1_000 + step, "star") for step in range(100)] + [(None, "star"), (1_000, None)]

@@ -71,7 +71,7 @@ def files(sample_dir):
     csv.field_size_limit(10**7)
     misfits = [{"fiyat": text} for text in ("27.500 TL", "+5", " 5", "5\n", str(2**63), str(-(2**63)), "007")]
     misfits += [{"brut_m2": text} for text in ("110,5", "1e3", ".5", "5.", "-5.25", "Infinity")]
-    misfits += [{"tarih": f"2024-02-{end}" } for end in ("29 23:59:59", "30 00:00:00", "01 24:00:00", "1 00:00:00")]
+    misfits += [{"tarih": f"2024-02-{end}"} for end in ("29 23:59:59", "30 00:00:00", "01 24:00:00", "1 00:00:00")]
     titles = [record(baslik=text, url=text, ilan_no=str(index)) for index, text in enumerate(awkward_texts(300))]
     return {
         **{row["file_no"]: row["csv_text"] for row in read_rows(sample_dir, "scrape_files")},
@@ -98,7 +98,7 @@ def archive_dir(files, sample_dir, tmp_path_factory):
     return write_tables(sample_dir, tmp_path_factory.mktemp("archive"), scrape_files=rows)
 
 
-def test_folder_and_archive_give_the_same_table_and_a_rerun_doubles_nothing(spark, files, csv_dir, archive_dir, tmp_path):
+def test_folder_and_archive_agree_and_a_rerun_doubles_nothing(spark, files, csv_dir, archive_dir, tmp_path):
     for source in (None, csv_dir):
         assert_same_rows(csv_files.ingest_scrape_csv(spark, archive_dir, tmp_path, source), typed_records(files))
     workspace = Workspace(spark, tmp_path)
@@ -148,7 +148,8 @@ def test_training_table_equals_engineering_the_parsed_records(spark, files, csv_
 
 
 def test_any_text_and_number_survives_the_export(spark, tmp_path):
-    lines = [(seq, text, seq / 7 * 10.0 ** (seq % 40 - 20), text) for seq, text in enumerate([*awkward_texts(3_000), None])]
+    texts = [*awkward_texts(3_000), None]
+    lines = [(seq, text, seq / 7 * 10.0 ** (seq % 40 - 20), text) for seq, text in enumerate(texts)]
     rows = small_frame(spark, lines, "seq bigint, a string, number double, b string")
     write_csv(rows, str(tmp_path))
     expected = [(seq, a or None, number, b or None) for seq, a, number, b in lines]
@@ -162,5 +163,5 @@ def test_a_new_export_takes_the_place_of_the_old(spark, sample_dir, tmp_path):
         data_dir = write_tables(sample_dir, tmp_path / str(seq), listings=[listing(seq)])
         csv_files.export_cleaned_csv(spark, data_dir, tmp_path)
     current = Path(Workspace(spark, tmp_path).versions("exports/cleaned_csv").current().removeprefix("file:"))
-    exported = [row for path in current.glob("*.csv") for row in csv.DictReader(path.read_text("utf-8-sig").splitlines())]
-    assert [row["seq"] for row in exported] == ["2"]
+    exported = [csv.DictReader(path.read_text("utf-8-sig").splitlines()) for path in current.glob("*.csv")]
+    assert [row["seq"] for file in exported for row in file] == ["2"]

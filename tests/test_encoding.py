@@ -28,7 +28,8 @@ def test_floor_labels_get_their_codes(spark, sample_dir):
     unknown = [None, "", "0", "-3", "5.0", "1e1", "5_0", "4d", "zemin kat", "\N{ARABIC-INDIC DIGIT FIVE}"]
     expected |= dict.fromkeys(unknown, (None, None))
     codes = [encoder(name, Lookups(spark, sample_dir), F.col("label")) for name in ("kat_sayisi", "bulundugu_kat")]
-    assert_same_rows(labels(spark, expected).select("label", *codes), [(text, *pair) for text, pair in expected.items()])
+    found = labels(spark, expected).select("label", *codes)
+    assert_same_rows(found, [(text, *pair) for text, pair in expected.items()])
 
 
 def test_room_notation_must_fill_the_whole_label(spark):
@@ -49,7 +50,11 @@ def test_derived_features_of_missing_and_zero_operands(spark):
     rows = small_frame(spark, [(80, 4.0, 1.0, 4, 3, 2), (0, 0.0, 1.0, 0, 0, 0), (None,) * 6], schema)
     assert_same_rows(
         rows.select(*named(features.derived_features())),
-        [(20.0, 0.05, 0.25, 1.5, 0, 0, 0, 1), (None, None, None, None, 1, 1, 1, 0), (None, None, None, None, 0, 0, 0, 0)],
+        [
+            (20.0, 0.05, 0.25, 1.5, 0, 0, 0, 1),
+            (None, None, None, None, 1, 1, 1, 0),
+            (None, None, None, None, 0, 0, 0, 0),
+        ],
     )
 
 
@@ -71,7 +76,8 @@ def test_stored_one_hot_columns_keep_their_exact_names_in_code_point_order(spark
     names = ["isinma_Elektrik / Klima", "mahalle_ADA", "mahalle_a`b/c", "mahalle_ada", "mahalle_Örnek Mh."]
     assert list(stored) == result.columns + names
     assert stored["mahalle_ADA"] == [False, False, True, False, False]
-    assert [row.column_name for row in sorted(workspace.reports("transformed_columns").read().collect())] == list(stored)
+    reported = sorted(workspace.reports("transformed_columns").read().collect())
+    assert [row.column_name for row in reported] == list(stored)
     assert_same_rows(workspace.reports("unmapped_values").read().drop("run_id"), [("oda_sayisi", "9+9", 5, 5)])
 
 

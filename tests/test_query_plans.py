@@ -1,6 +1,8 @@
 """Properties of the physical plans that the jobs' behaviour on large, skewed data rests on."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from flatgauge.session import ROWS_PER_TASK, scoped_settings
 from flatgauge.sources.tables import read_table
 
 
-def plan_of(rows):
-    with scoped_settings(rows.sparkSession, {"spark.sql.debug.maxToStringFields": "1000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+def plan_of(rows, mode="simple"):
+    in_full = scoped_settings(rows.sparkSession, {"spark.sql.debug.maxToStringFields": "1000"})
+    with in_full, redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
 
 
 def test_hot_keys_are_cut_down_before_each_shuffle(spark, sample_dir):
@@ -35,7 +39,8 @@ def test_encoding_needs_no_join_and_no_python(spark, sample_dir):
 
 
 def test_a_body_is_parsed_once_even_under_a_filter(spark, sample_dir):
-    assert plan_of(inputs.validated_requests(spark, sample_dir).where("accepted")).count("JsonToStructs") == 1
+    accepted = inputs.validated_requests(spark, sample_dir).where("accepted")
+    assert plan_of(accepted, "formatted").count("from_json(") == 1
 
 
 def test_rows_get_their_split_and_fold_without_a_shuffle(spark, sample_dir):

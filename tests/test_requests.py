@@ -51,7 +51,8 @@ def test_each_json_value_is_coerced_to_each_type(spark):
 
 
 def test_only_one_complete_object_is_well_formed(spark):
-    good = {"{}": None, ' {"n": 1}\n': 1, '{"N": 1, "x": {"n": 2}, "_end": 3}': None, f'{{"x": "{"y" * 10**6}", "n": 1}}': 1}
+    good = {"{}": None, ' {"n": 1}\n': 1, '{"N": 1, "x": {"n": 2}, "_end": 3}': None}
+    good |= {f'{{"x": "{"y" * 10**6}", "n": 1}}': 1}
     bad = [None, "", " ", "null", "5", '"{}"', '[{"n": 1}]', '{"n": 1', '{"n": 1,}', "{'n': 1}", '{"n": NaN}', "{n: 1}"]
     bad += ['{"n": 1} x', '{"n": 1}]', '{"n": 1}{"n": 2}', '{"n": 1},{"n": 2}', '{"n": 1},{"_end": "1"}]', '{"n": 01}']
     found = with_json_members(bodies(spark, [*good, *bad]), "body_json", {"n": "bigint"})

@@ -11,7 +11,6 @@ from flatgauge.plans import splits
 from flatgauge.plans.cleaning_sql import CLEANED_LISTINGS
 from flatgauge.plans.inputs_sql import PRICED
 from flatgauge.plans.splits_sql import SPLIT_BALANCE
-from flatgauge.session import ROWS_PER_TASK, scoped_settings
 from flatgauge.sources.workspace import Workspace
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows, sql_table, tuples
 
@@ -37,13 +36,13 @@ def test_quotas_are_exact_and_proportional(sizes):
     assert all(abs(quotas[name] * n - size * n_train) < n for name, size in sizes.items())
 
 
-def test_split_and_folds_depend_on_neither_layout_nor_task_size(spark, rows):
+def test_split_and_folds_depend_on_neither_layout_nor_where_borders_are_expected(rows, monkeypatch):
     def assign(frame):
         return tuples(splitting.with_folds(splitting.stratified_split(frame, F.col("place"))))
 
     expected = assign(rows)
-    with scoped_settings(spark, {ROWS_PER_TASK: "10"}):
-        assert_same_rows(assign(rows.repartition(5).sortWithinPartitions(F.desc("seq"))), expected)
+    monkeypatch.setattr(splitting, "BORDER_MARGIN", 0)
+    assert_same_rows(assign(rows.repartition(5).sortWithinPartitions(F.desc("seq"))), expected)
 
 
 def test_split_and_folds_are_unrelated_to_order_and_to_each_other(rows):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatgauge.columns import KEPT_COLUMNS
+from flatgauge.operators import incremental
 from flatgauge.operators.incremental import CAPTURE_ID, FirstCaptures, LatestCaptures, feed_captures, scrape_captures
 from flatgauge.plans import cleaning_sql
 from flatgauge.sources.scratch import scratch_scope, shared_dir, stage
@@ -56,6 +57,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_dir(cluster)
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_LIVE_VERSIONS", 3)
+
+
 @pytest.fixture
 def feed_pieces(spark, odd_dir):
     """Two overlapping pieces of the feed, in order."""
@@ -76,6 +82,7 @@ def test_upserts_give_the_same_table_in_any_order(spark, odd_dir, feed_pieces, t
     for captures in [feed_pieces[1], scrape_captures(listings), *feed_pieces]:
         table.upsert(captures)
     assert_matches_sql(table.read(), odd_dir, cleaning_sql.LATEST_CAPTURES)
+    assert {file.split("/")[-3] for file in table.read().inputFiles()} == {"00000004_compacted", "00000005_changes"}
     without_number = """
         SELECT 'scrape' AS origin, seq AS origin_seq FROM listings WHERE ilan_no IS NULL
         UNION SELECT 'feed', feed_seq FROM listing_feed WHERE ilan_no IS NULL"""

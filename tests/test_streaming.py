@@ -122,12 +122,12 @@ def test_scoring_switches_to_a_refitted_model_without_a_restart(spark, data_dir,
             refitting.stream_refit_while_scoring, spark, data_dir, tmp_path, Pace("0 seconds"), TINY, timedelta(days=1)
         )
         try:
-            wait_until(lambda: scored.has("batch-0"), running)
+            wait_until(lambda: scored.exists("batch-0"), running)
             dear_flats = [feed_row(seq, mahalle="Özbürbağı", fiyat=900_000) for seq in range(500)]
             deliver("listing_feed", [*dear_flats, feed_row(500, hours=25)])
             wait_until(lambda: len(models.complete()) == 2, running)
             deliver("price_requests", [{"request_id": 2, "received_at": START + timedelta(days=2), "body_json": body}])
-            wait_until(lambda: workspace.append_table("rolling_requests_rejected").has("batch-1"), running)
+            wait_until(lambda: workspace.append_table("rolling_requests_rejected").exists("batch-1"), running)
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()

@@ -29,7 +29,8 @@ def test_a_failed_run_stops_is_logged_and_can_be_continued(spark, sample_dir, tm
     assert not workspace.versions(training.PRODUCTION_MODEL).complete()
 
     steps = sorted(tuples(workflow.run_all_steps(spark, sample_dir, tmp_path, TINY, "nightly")))
-    raw, cleaned, priced = (len(sql_rows(sample_dir, sql)) for sql in ("FROM listings", inputs_sql.CLEANED, inputs_sql.PRICED))
+    stages = ("FROM listings", inputs_sql.CLEANED, inputs_sql.PRICED)
+    raw, cleaned, priced = (len(sql_rows(sample_dir, sql)) for sql in stages)
     train = priced * 4 // 5
     assert [step[1:3] for step in steps] == [(name, "ok") for name in workflow.STEPS]
     assert [step[3] for step in steps] == [raw] * 2 + [cleaned] * 4 + [priced] + [train] * 4 + [priced - train, priced]
