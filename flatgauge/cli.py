@@ -69,6 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "pace" in parameters:
             command.add_argument("--interval", help="keep running, and look for new files this often: '1 minute'")
             command.add_argument("--files-per-batch", type=int, help="take at most this many files in one batch")
+            command.add_argument("--max-delay", help="forget delivery ids after this long: '3 days'")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     return parser
@@ -83,7 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "quick" in options:
         parameters["budget"] = QUICK if options.quick else FULL
     if "interval" in options:
-        parameters["pace"] = Pace(options.interval, options.files_per_batch)
+        parameters["pace"] = Pace(options.interval, options.files_per_batch, options.max_delay)
 
     spark = build_session(options.master)
     with scratch_scope(spark):

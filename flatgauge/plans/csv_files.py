@@ -21,8 +21,9 @@ from flatgauge.sources.workspace import Workspace
 
 
 def scrape_records(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
-    files = scrape_csv.read_csv_folder(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "scrape_files")
-    return scrape_csv.split_into_records(files)
+    if csv_dir:
+        return scrape_csv.with_fields(scrape_csv.records_of_folder(spark, csv_dir))
+    return scrape_csv.with_fields(scrape_csv.records_of_texts(read_table(spark, data_dir, "scrape_files")))
 
 
 def store_ingested(workspace: Workspace, records: DataFrame) -> DataFrame:

@@ -1,54 +1,119 @@
-"""The scraper's CSV files, from a folder or from an archive table with one row per file."""
+"""The scraper's CSV files, from a folder or from an archive table with one row per file.
 
-from pyspark.sql import DataFrame, SparkSession
+Both sources give rows (file_no, file_name, header_ok, record_no, record), which are then split and typed.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatgauge.functions import csv_text
 from flatgauge.functions.text import is_missing_token, matches
 from flatgauge.operators.frames import evaluate_once
 from flatgauge.sources.schemas import SCRAPED
+from flatgauge.sources.scratch import stage
 
 RECORD_POSITION = ("file_no", "record_no")
 
 # Records of one file that stay together when files are spread over tasks.
 RECORDS_PER_CHUNK = 1_000
+# A larger file is never loaded whole, but read block by block in many tasks.
+MAX_WHOLE_FILE_BYTES = 32 * 2**20
+
+
+def records_of_texts(files: DataFrame) -> DataFrame:
+    """The records of rows (file_no, file_name, csv_text).
+
+    A file's own task only finds the record borders. The records are then spread out for the costly part.
+    """
+    return (
+        files.select("file_no", "file_name", csv_text.split_records(F.col("csv_text")).alias("lines"))
+        .withColumn("header_ok", _is_header(F.get("lines", 0)))
+        .select("file_no", "file_name", "header_ok", F.posexplode_outer("lines").alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
+        .repartition("file_no", F.floor(F.col("record_no") / RECORDS_PER_CHUNK))
+    )
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows (file_no, file_name, csv_text) for the UTF-8 ``*.csv`` files of a folder, each up to 2 GB.
+def records_of_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of a folder's UTF-8 ``*.csv`` files, which may be of any size.
 
     Files are ordered by the number that ends their name, as in ``scrape_0000101.csv``. A name without one
     counts as 0. Two files with the same number are an error, since "first" would be undefined.
     """
     name = F.col("_metadata.file_name")
     number = F.regexp_extract(name, r"((?:(?<![^_])-)?[0-9]+)\.csv\z", 1).try_cast("bigint")
+    file_id = [F.coalesce(number, F.lit(0)).alias("file_no"), name.alias("file_name")]
+    is_large = F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
+
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    files = files.select(
-        F.coalesce(number, F.lit(0)).alias("file_no"),
-        name.alias("file_name"),
-        F.col("content").cast("string").alias("csv_text"),
+    numbers = files.groupBy(file_id[0]).agg(
+        F.array_distinct(F.array(F.min(name), F.max(name))).alias("names"), F.bool_or(is_large).alias("large")
     )
-    numbers = files.groupBy("file_no").agg(F.min("file_name").alias("one"), F.max("file_name").alias("other"))
-    clash = numbers.where(F.col("one") != F.col("other")).first()
+    clash, has_large = numbers.agg(F.min(F.when(F.size("names") > 1, F.col("names"))), F.bool_or("large")).first()
     if clash:
-        raise ValueError(f"{clash.one} and {clash.other} both have the file number {clash.file_no}")
-    return files
+        raise ValueError(f"{' and '.join(clash)} have the same file number")
+
+    text = F.col("content").cast("string").alias("csv_text")
+    records = records_of_texts(files.where(~is_large).select(*file_id, text))
+    if not has_large:
+        return records
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(is_large)
+    block, line_id = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id()
+    return records.unionByName(_records_of_lines(lines.select(*file_id, block, line_id.alias("line_id"), "value")))
 
 
-def split_into_records(files: DataFrame) -> DataFrame:
-    """One row per record: its position, its text, its ``fields`` with missing ones as null, and ``reason``.
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """The records of files read in blocks of lines, where ``line_id`` rises within a block.
 
-    ``reason`` says why the record cannot be read, or is null. A file's own task only finds the record
-    borders. The records are then spread out, so that one very large file does not hold up the rest.
+    A line starts a record if an even number of quotes comes before it, so the quoting must be sound. A block
+    does not know whether it starts inside quotes. It numbers its records for both cases, and the quote counts
+    of the blocks before it then decide.
     """
-    header_ok = csv_text.split_fields(F.get("lines", 0)) == F.lit(list(SCRAPED))
-    records = (
-        files.select("file_no", "file_name", csv_text.split_records(F.col("csv_text")).alias("lines"))
-        .withColumn("header_ok", header_ok)
-        .select("file_no", "file_name", "header_ok", F.posexplode_outer("lines").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .repartition("file_no", F.floor(F.col("record_no") / RECORDS_PER_CHUNK))
+    quotes, is_blank = F.col("quotes"), F.col("value").isin("", "\r")
+    in_block = Window.partitionBy("file_no", "block").orderBy("line_id")
+    starts = {
+        name: F.count_if((F.col("parity") == parity) & ~is_blank).over(in_block)
+        for parity, name in enumerate(["starts_if_even", "starts_if_odd"])
+    }
+    lines = stage(
+        lines.withColumn("quotes", F.regexp_count("value", F.lit('"')))
+        .withColumn("parity", (F.sum(quotes).over(in_block) - quotes) % 2)
+        .withColumns(starts)
+    )
+
+    in_file = Window.partitionBy("file_no").orderBy("block")
+    started = F.when(F.col("block_parity") == 0, F.col("starts_if_even")).otherwise(F.col("starts_if_odd"))
+    first_line = F.min_by("value", F.when(~is_blank, F.col("line_id"))).alias("first_line")
+    blocks = (
+        lines.groupBy("file_no", "block")
+        .agg(F.sum(quotes).alias("quotes"), first_line, *(F.max(name).alias(name) for name in starts))
+        .withColumn("block_parity", (F.sum(quotes).over(in_file) - quotes) % 2)
+        .withColumn("records_before", F.sum(started).over(in_file) - started)
+        .withColumn("header_ok", _is_header(_without_line_end(F.first("first_line", ignorenulls=True).over(in_file))))
+        .select("file_no", "block", "block_parity", "records_before", "header_ok")
+    )
+
+    is_quoted = F.col("parity") != F.col("block_parity")
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line_id", "value")))["value"]
+    return (
+        lines.join(blocks, ["file_no", "block"])
+        .withColumn("record_no", F.col("records_before") + started - 1)
+        .where((F.col("record_no") > 0) & (is_quoted | ~is_blank))
+        .groupBy("file_no", "file_name", "header_ok", "record_no")
+        .agg(_without_line_end(F.array_join(pieces, "\n")).alias("record"))
     )
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
+
+
+def _is_header(record: Column) -> Column:
+    return csv_text.split_fields(record) == F.lit(list(SCRAPED))
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add ``fields``, with missing ones as null, and ``reason``, which says why the record cannot be read."""
     fields = F.transform(csv_text.split_fields(F.col("record")), lambda text: F.when(~is_missing_token(text), text))
     reason = F.when(~F.col("header_ok"), "unexpected header").when(
         F.size("fields") != len(SCRAPED), F.format_string(f"%d fields instead of {len(SCRAPED)}", F.size("fields"))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.columns import DUMMY_COLUMNS, KEPT_COLUMNS, PRICE
@@ -19,14 +19,14 @@ from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.schemas import SCRAPED
 from flatgauge.sources.workspace import Workspace
 from flatgauge.streaming.horizon import HorizonFilter
-from flatgauge.streaming.runtime import BACKLOG, Pace, Stream, first_deliveries
+from flatgauge.streaming.runtime import BACKLOG, Pace, Stream
 
 HORIZON = timedelta(days=7)
 LATE_AFTER = timedelta(hours=48)
 
 
-def _new_captures(stream: Stream, data_dir: str, *columns: str) -> DataFrame:
-    return first_deliveries(stream.read_feed(data_dir).select("feed_seq", *columns), "feed_seq")
+def _new_captures(stream: Stream, data_dir: str, *columns: Column | str) -> DataFrame:
+    return stream.first_deliveries(stream.read_feed(data_dir).select("feed_seq", "received_at", *columns), "feed_seq")
 
 
 def stream_clean_listings(
@@ -72,7 +72,7 @@ def stream_daily_prices(
     Lateness is read from each row's own two times rather than from a watermark, so batching cannot change it.
     """
     stream = Stream(Workspace(spark, out_dir), "daily_prices", pace)
-    captures = _new_captures(stream, data_dir, "received_at", "tarih", "mahalle", PRICE).dropna()
+    captures = _new_captures(stream, data_dir, "tarih", "mahalle", PRICE).dropna()
     is_late = F.unix_micros("received_at") - F.unix_micros("tarih") > micros(LATE_AFTER)
     rent = F.when(~is_late, F.col(PRICE))
     figures = {
@@ -98,12 +98,12 @@ def stream_null_monitor(
         for name, type_name in SCRAPED.items()
     }
     day = utc_day(F.col("received_at")).alias("arrival_day")
-    marked = first_deliveries(stream.read_feed(data_dir).select("feed_seq", day, *stats.named(marks)), "feed_seq")
+    marked = _new_captures(stream, data_dir, *stats.named(marks))
     counts = [
         F.expr(f"struct('{name}' column_name, count_if({name} is null) n_null, count_if({name}) n_token)")
         for name in SCRAPED
     ]
-    days = marked.groupBy("arrival_day").agg(F.count("*").alias("n_rows"), F.array(*counts).alias("columns"))
+    days = marked.groupBy(day).agg(F.count("*").alias("n_rows"), F.array(*counts).alias("columns"))
     share = stats.percent(F.col("n_null") + F.col("n_token"), F.col("n_rows")).alias("missing_pct")
     columns = days.select("arrival_day", "n_rows", F.inline("columns"))
     return stream.keep_current(columns.select("arrival_day", "column_name", "n_rows", "n_null", "n_token", share))
@@ -126,6 +126,7 @@ def stream_price_outliers(
     captures = stream.read_feed(data_dir).join(fences, "mahalle", "left")
     judged = captures.select(
         "feed_seq",
+        "received_at",
         "ilan_no",
         "mahalle",
         rent,
@@ -135,7 +136,7 @@ def stream_price_outliers(
     side = F.when(rent < F.col("lower_fence"), "low").otherwise("high")
     # Copies are dropped last, so the state holds only the ids of alerts.
     alerts = judged.where(stats.is_outlier(rent)).withColumn("side", side)
-    return stream.append(first_deliveries(alerts, "feed_seq"))
+    return stream.append(stream.first_deliveries(alerts, "feed_seq").drop("received_at"))
 
 
 def _rent_fences(cleaned: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from flatgauge.plans import serving
 from flatgauge.plans.training import production_model
 from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.workspace import Workspace
-from flatgauge.streaming.runtime import BACKLOG, Pace, Stream, first_deliveries, wait_for
+from flatgauge.streaming.runtime import BACKLOG, Pace, Stream, wait_for
 
 ANSWER_COLUMNS = ("request_id", "received_at", "accepted", "violations", "predicted_price")
 
 
 def _validated(stream: Stream, data_dir: str) -> DataFrame:
-    requests = first_deliveries(stream.read_requests(data_dir), "request_id")
+    requests = stream.first_deliveries(stream.read_requests(data_dir), "request_id")
     return validate(parse_bodies(requests), Lookups(stream.spark, data_dir).offered_labels)
 
 

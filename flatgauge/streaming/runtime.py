@@ -34,24 +34,19 @@ class Pace:
 
     With an ``interval``, such as "1 minute", it looks for new files that often until it is stopped. Without
     one it ends when the files present at its start are done.
+
+    By default every delivery id is remembered, so rows may come in any order. If the source promises a
+    ``max_delay``, such as "3 days", ids are forgotten after it, and anything later is taken for a copy.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    max_delay: str | None = None
 
 
 BACKLOG = Pace()
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Drop the copies of rows that were delivered before, however long ago.
-
-    Streaming deduplication has no step before its shuffle, so each task first drops the copies that it can
-    see itself. A message that is redelivered without end then cannot flood one state partition.
-    """
-    return stream.mapInArrow(partial(_distinct_in_batches, key), stream.schema).dropDuplicates([key])
-
-
 def _distinct_in_batches(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
@@ -79,6 +74,17 @@ class Stream:
         # The braces make the path a pattern, which unlike a plain path may also name a single file.
         return reader.parquet(table_path(data_dir, "{" + table + "}"))
 
+    def first_deliveries(self, rows: DataFrame, key: str) -> DataFrame:
+        """Drop the copies of rows that were delivered before. The rows need ``key`` and ``received_at``.
+
+        Streaming deduplication has no step before its shuffle, so each task first drops the copies that it can
+        see itself. A message that is redelivered without end then cannot flood one state partition.
+        """
+        thinned = rows.mapInArrow(partial(_distinct_in_batches, key), rows.schema)
+        if self.pace.max_delay:
+            thinned = thinned.withWatermark("received_at", self.pace.max_delay)
+        return thinned.dropDuplicates([key, "received_at"])
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.workspace.root}/streams/{self.name}").trigger(**trigger)

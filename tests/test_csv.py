@@ -15,9 +15,10 @@ from flatgauge.functions.text import MISSING_TOKENS
 from flatgauge.operators.frames import small_frame
 from flatgauge.plans import csv_files
 from flatgauge.plans.inputs_sql import PRICED
+from flatgauge.session import scoped_settings
+from flatgauge.sources import scrape_csv
 from flatgauge.sources.csv_export import read_csv, write_csv
 from flatgauge.sources.schemas import SCRAPED
-from flatgauge.sources.scrape_csv import read_csv_folder
 from flatgauge.sources.workspace import Workspace
 from tests.builders import listing, read_rows, write_tables
 from tests.compare import assert_same_rows, sql_rows
@@ -111,11 +112,17 @@ def test_folder_and_archive_agree_and_a_rerun_doubles_nothing(spark, files, csv_
     assert quarantine["scrape_4.csv", 1].reason == "unexpected header"
 
 
+def test_large_files_read_in_blocks_give_the_same_records(spark, files, csv_dir, monkeypatch):
+    monkeypatch.setattr(scrape_csv, "MAX_WHOLE_FILE_BYTES", 100)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert_same_rows(csv_files.ingest_scrape_csv(spark, "unused", csv_dir=csv_dir), typed_records(files))
+
+
 def test_files_with_the_same_number_are_refused(spark, tmp_path):
     for name in ("a_1.csv", "b_01.csv"):
         (tmp_path / name).write_text(HEADER)
     with pytest.raises(ValueError, match="a_1.csv and b_01.csv"):
-        read_csv_folder(spark, str(tmp_path))
+        scrape_csv.records_of_folder(spark, str(tmp_path))
 
 
 def test_inferred_types_follow_the_kinds_of_fields(spark, files, archive_dir):

@@ -68,6 +68,16 @@ def test_feed_jobs_resume_without_losing_or_doubling_rows(run_in_pieces, data_di
     assert_matches_sql(run_in_pieces(job, "listing_feed", "feed_seq"), data_dir, FEED_SQL[job])
 
 
+def test_a_promised_delay_bounds_the_state_and_keeps_the_result(spark, data_dir, deliver, tmp_path):
+    rows = [feed_row(day, hours=24 * day) for day in range(10)]
+    deliver("listing_feed", rows[:8])
+    deliver("listing_feed", rows)
+    days = feed.stream_daily_prices(spark, data_dir, tmp_path, Pace(files_per_batch=1, max_delay="36 hours"))
+    assert_matches_sql(days, data_dir, feed_sql.DAILY_PRICES)
+    state = spark.read.load(str(tmp_path / "streams/daily_prices"), "statestore", operatorId=1)
+    assert_same_rows(state.select("key.feed_seq"), [(8,), (9,)])
+
+
 def test_request_outcomes_resume_with_their_state_on_disk(spark, run_in_pieces, data_dir, tmp_path):
     counts = run_in_pieces(requests.stream_request_outcomes, "price_requests", "request_id")
     assert_matches_sql(counts, data_dir, requests_sql.HOURLY_REQUEST_OUTCOMES)
