@@ -78,9 +78,8 @@ def melt(rows: DataFrame, values: Mapping[str, Column], value_type: str, keep: S
     """
     schema = f"column_name string, value {value_type}, weight int"
     placeholders = small_frame(rows.sparkSession, [(name, None, 0) for name in values], schema)
-    cells = [F.struct(F.lit(name), value.cast(value_type), F.lit(1)) for name, value in values.items()]
-    typed = F.array(*(cell.cast(f"struct<{schema}>") for cell in cells)).cast(f"array<struct<{schema}>>")
-    return rows.select(*keep, F.inline(typed)).unionByName(placeholders, allowMissingColumns=True)
+    cells = as_rows({"column_name": F.lit(name), "value": value.cast(value_type)} for name, value in values.items())
+    return rows.select(*keep, cells, F.lit(1).alias("weight")).unionByName(placeholders, allowMissingColumns=True)
 
 
 def evaluate_once(rows: DataFrame) -> DataFrame:

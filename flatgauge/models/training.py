@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.columns import ROW_ID, TARGET
+from flatgauge.frames import small_frame, union_all
 from flatgauge.models.rent_model import RentModel, with_feature_vector
 from flatgauge.models.settings import BoostedTrees, Settings
 from flatgauge.operators.evaluation import metrics_by
-from flatgauge.operators.frames import small_frame, union_all
 from flatgauge.operators.splitting import FOLDS, with_folds
 from flatgauge.session import run_concurrently
 from flatgauge.sources.scratch import checkpoint

@@ -42,6 +42,9 @@ def blend_weights(predictions: DataFrame) -> DataFrame:
         predictions.dropna(subset=["y_pred"])
         .groupBy("run_id", "row_no")
         .agg(votes.alias("votes"), F.min("y_true").alias("y_true"))
+        # Ranges keep a small run in one task, where it reduces well, and still cut a large one into many.
+        .repartitionByRange("run_id", "row_no")
+        .sortWithinPartitions("run_id", "row_no")
         .select(
             "run_id",
             F.col("votes.model_name").alias("models"),

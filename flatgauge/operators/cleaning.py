@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.columns import PRICE, REPEAT_KEYS, ROW_ID
+from flatgauge.frames import require_columns, text_columns
 from flatgauge.functions import stats
 from flatgauge.functions.text import MISSING_TOKENS, column_named, is_missing_token
 from flatgauge.operators.distribution import Distribution, fence_literals
-from flatgauge.operators.frames import require_columns, text_columns
 from flatgauge.operators.groups import top_rows, with_group_minimum
 from flatgauge.sources.scratch import stage
 

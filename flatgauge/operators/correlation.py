@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatgauge.frames import small_frame
 from flatgauge.functions import stats
 from flatgauge.functions.text import column_named
-from flatgauge.operators.frames import small_frame
 from flatgauge.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)

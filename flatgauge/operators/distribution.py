@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatgauge.frames import melt
 from flatgauge.functions import stats
-from flatgauge.operators.frames import melt
 from flatgauge.operators.groups import top_rows, with_running_totals
 from flatgauge.sources.scratch import stage
 

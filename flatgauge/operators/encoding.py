@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.columns import AMENITIES, ENCODED_COLUMNS, ORDINAL_COLUMNS, PRICE, ROOM_COLUMNS, ROW_ID, TARGET
+from flatgauge.frames import melt
 from flatgauge.functions import features, stats
 from flatgauge.functions.encoding import FLOOR_BANDS, floor_code, look_up, yes_no
 from flatgauge.functions.text import strip_white_space
-from flatgauge.operators.frames import melt
 from flatgauge.operators.groups import with_running_totals
 from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.schemas import LOOKUP_TABLES

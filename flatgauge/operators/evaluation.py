@@ -27,12 +27,12 @@ def log_and_price_metrics_by(predictions: DataFrame, keys: Sequence[str]) -> Dat
     return predictions.groupBy(*keys).agg(F.count("*").alias("n"), *stats.named(scores))
 
 
-def rank_models(fold_metrics: DataFrame, key: str) -> DataFrame:
-    """Summarise the folds of each ``model_name``, and rank the models that share a key by their mean RMSE."""
-    models = fold_metrics.groupBy(key, "model_name").agg(
+def rank_models(fold_metrics: DataFrame) -> DataFrame:
+    """Summarise the folds of each ``model_name``, and rank the models of each ``run_id`` by their mean RMSE."""
+    models = fold_metrics.groupBy("run_id", "model_name").agg(
         F.count("*").cast("int").alias("n_folds"), *stats.named(metrics.fold_summary())
     )
-    ranked = with_rank(models, [key], [F.round("mean_rmse", stats.RANKING_DECIMALS), "model_name"])
+    ranked = with_rank(models, ["run_id"], [F.round("mean_rmse", stats.RANKING_DECIMALS), "model_name"])
     return ranked.withColumn("is_best", F.col("rank_no") == 1)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.columns import KEPT_COLUMNS, REPEAT_KEYS
+from flatgauge.frames import small_frame
 from flatgauge.operators.cleaning import keep_first
-from flatgauge.operators.frames import small_frame
 from flatgauge.operators.groups import join_nulls_equal
 from flatgauge.session import run_concurrently
 from flatgauge.sources.schemas import LISTING_FEED, SCRAPED, ddl

@@ -9,8 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatgauge.frames import evaluate_once
 from flatgauge.functions.stats import finite, named
-from flatgauge.operators.frames import evaluate_once
 from flatgauge.sources.schemas import columns_of_type, ddl
 
 # Strings that count as a boolean, in lower case.

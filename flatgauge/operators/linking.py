@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.columns import ROW_ID
-from flatgauge.operators.frames import as_rows
+from flatgauge.frames import as_rows
 from flatgauge.operators.groups import attach_facts, with_group_minimum
 from flatgauge.operators.tasks import ship_with_tasks
 from flatgauge.session import rows_per_task

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.columns import ONE_HOT_FAMILIES
+from flatgauge.frames import as_rows, collect_bounded
 from flatgauge.functions import stats
 from flatgauge.functions.encoding import look_up
 from flatgauge.functions.text import column_named
-from flatgauge.operators.frames import as_rows, collect_bounded
 from flatgauge.operators.groups import with_rank
 from flatgauge.session import scoped_settings
 

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.columns import ENCODED_NUMBERS, PRICE
+from flatgauge.frames import aggregate_each, small_frame
 from flatgauge.functions import stats
 from flatgauge.functions.features import log_price
 from flatgauge.operators import distribution as dist
 from flatgauge.operators.correlation import correlate_pairs
-from flatgauge.operators.frames import aggregate_each, small_frame
 from flatgauge.operators.groups import with_rank
 from flatgauge.operators.one_hot import memberships
 from flatgauge.operators.reports import Section, long_report

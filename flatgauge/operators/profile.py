@@ -7,12 +7,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatgauge.frames import aggregate_each, melt, numeric_columns, small_frame, text_columns
 from flatgauge.functions import stats
 from flatgauge.functions.encoding import look_up
 from flatgauge.functions.text import column_named
 from flatgauge.operators import distribution as dist
 from flatgauge.operators.correlation import correlate_pairs
-from flatgauge.operators.frames import aggregate_each, melt, numeric_columns, small_frame, text_columns
 from flatgauge.operators.groups import with_rank, with_running_totals
 from flatgauge.operators.reports import Section, long_report
 from flatgauge.session import run_concurrently

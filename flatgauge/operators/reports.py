@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from flatgauge.operators.frames import as_rows, union_all
+from flatgauge.frames import as_rows, union_all
 from flatgauge.session import run_concurrently
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.columns import DERIVED_FEATURES, ONE_HOT_FAMILIES, ROW_ID
+from flatgauge.frames import evaluate_once
 from flatgauge.functions.features import derived_features
 from flatgauge.operators.encoding import add_features
-from flatgauge.operators.frames import evaluate_once
 from flatgauge.operators.json_objects import with_json_members
 from flatgauge.operators.one_hot import category_of
 from flatgauge.sources.schemas import REQUEST_FIELDS, columns_of_type

@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatgauge.frames import aggregate_each, as_rows, small_frame
 from flatgauge.functions import stats
 from flatgauge.functions.text import column_named
-from flatgauge.operators.frames import aggregate_each, as_rows, small_frame
 from flatgauge.session import scoped_settings
 from flatgauge.sources.scratch import stage
 
 # A quantile's rank is off by at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 5_000
 GROUP_QUANTILE_ACCURACY = 1_000
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
+# Each input partition gives one summary and one task merges them, so larger inputs get longer partitions.
+MAX_SUMMARIES = 10_000
 # By default a task holds only 128 sketches, and sorts all of its rows when it meets more groups than that.
 SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512"}
 
@@ -30,7 +32,7 @@ def estimate_percentiles(
         return {"n": F.count(value), "estimates": estimates}
 
     points = as_rows({"pct": F.lit(pct), "estimate": F.col("estimates")[index]} for index, pct in enumerate(pcts))
-    sketches = aggregate_each(rows, columns, sketch)
+    sketches = aggregate_each(rows.coalesce(MAX_SUMMARIES), columns, sketch)
     return sketches.select("column_name", "n", points).select("column_name", "pct", "n", "estimate")
 
 
@@ -42,12 +44,13 @@ def estimate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFra
         registers = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_REGISTER_BITS)
         return {"n_filled": F.count(value), "estimate": F.hll_sketch_estimate(registers)}
 
-    return aggregate_each(rows, columns, sketch)
+    return aggregate_each(rows.coalesce(MAX_SUMMARIES), columns, sketch)
 
 
 def estimate_category_medians(rows: DataFrame, columns: Sequence[str], measure: str) -> DataFrame:
     """Rows (column_name, category, n, mean, median_estimate) of the measure's non-null values."""
-    cells = rows.dropna(subset=[measure]).unpivot(measure, list(columns), "column_name", "category")
+    measured = rows.coalesce(MAX_SUMMARIES).dropna(subset=[measure])
+    cells = measured.unpivot(measure, list(columns), "column_name", "category")
     median = F.percentile_approx(F.col(measure).cast("double"), 0.5, GROUP_QUANTILE_ACCURACY)
     categories = cells.dropna(subset=["category"]).groupBy("column_name", "category")
     medians = categories.agg(F.count("*").alias("n"), F.avg(measure).alias("mean"), median.alias("median_estimate"))
@@ -78,7 +81,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_pct: float = 1.
     """
     n_rows = rows.count()
     found = rows.select(*map(column_named, columns)).toDF(*map("c{}".format, range(len(columns))))
-    summaries = found.freqItems(found.columns, min_pct / 200).first()
+    summaries = found.coalesce(MAX_SUMMARIES).freqItems(found.columns, min_pct / 200).first()
     pairs = [(name, text) for name, texts in zip(columns, summaries, strict=True) for text in texts]
     candidates = small_frame(rows.sparkSession, pairs, "column_name string, frequent_value string")
     cells = rows.select(as_rows({"column_name": F.lit(name), "frequent_value": column_named(name)} for name in columns))

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatgauge.columns import ROW_ID
+from flatgauge.frames import collect_bounded, small_frame
 from flatgauge.functions import stats
 from flatgauge.functions.encoding import look_up
-from flatgauge.operators.frames import collect_bounded, small_frame
 
 SEED = 42
 FOLDS = 5

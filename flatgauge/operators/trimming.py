@@ -5,10 +5,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatgauge.frames import union_all
 from flatgauge.functions import stats
 from flatgauge.functions.stats import FENCE_WIDTH
 from flatgauge.operators import distribution as dist
-from flatgauge.operators.frames import union_all
 from flatgauge.operators.tasks import ship_with_tasks
 from flatgauge.session import rows_per_task
 from flatgauge.sources.scratch import stage

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.columns import DROPPED_COLUMNS, KEPT_COLUMNS, METADATA_COLUMNS, PRICE, ROW_ID
+from flatgauge.frames import drop_columns
 from flatgauge.functions import stats
 from flatgauge.operators import cleaning
 from flatgauge.operators.correlation import correlate_pairs
-from flatgauge.operators.frames import drop_columns
 from flatgauge.operators.incremental import CAPTURE_ID, FirstCaptures, LatestCaptures, feed_captures, scrape_captures
 from flatgauge.operators.linking import linked_groups
 from flatgauge.operators.profile import Profile

@@ -36,7 +36,7 @@ def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each saved run's models by their mean error over the folds."""
-    return evaluation.rank_models(fold_metrics(spark, data_dir), "run_id")
+    return evaluation.rank_models(fold_metrics(spark, data_dir))
 
 
 def pooled_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatgauge.columns import DROPPED_COLUMNS, MEASURE_COLUMNS, PRICE, ROW_ID
+from flatgauge.frames import text_columns
 from flatgauge.operators import sketches
-from flatgauge.operators.frames import text_columns
 from flatgauge.operators.profile import Profile, null_report
 from flatgauge.plans.inputs import cleaned_listings
 from flatgauge.sources.schemas import SCRAPED

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.columns import DERIVED_FEATURES, DUMMY_COLUMNS, KEPT_COLUMNS, PLAIN_FEATURES, ROW_ID, TARGET
+from flatgauge.frames import aggregate_each, small_frame, text_columns
 from flatgauge.functions import stats
 from flatgauge.functions.encoding import room_counts
 from flatgauge.models.rent_model import feature_values, model_features
 from flatgauge.operators import encoding
 from flatgauge.operators.cleaning import remove_repeats
 from flatgauge.operators.correlation import correlate_all, prune_correlated
-from flatgauge.operators.frames import aggregate_each, small_frame, text_columns
 from flatgauge.operators.one_hot import OneHotLayout, category_table, exact_column_names
 from flatgauge.operators.profile import basic_statistics
 from flatgauge.plans.inputs import WITHOUT_DUMMIES, cleaned_listings, encoded_listings, engineered_listings, priced

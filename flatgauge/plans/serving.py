@@ -12,12 +12,12 @@ from flatgauge.columns import (
     PLAIN_FEATURES,
     PRICE,
 )
+from flatgauge.frames import as_rows
 from flatgauge.functions import stats
 from flatgauge.functions.features import derived_features
 from flatgauge.models.rent_model import RentModel, feature_values, model_features
 from flatgauge.models.settings import QUICK, Budget
 from flatgauge.operators.encoding import encode
-from flatgauge.operators.frames import as_rows
 from flatgauge.operators.one_hot import OneHotLayout, category_of, exact_column_names
 from flatgauge.operators.profile import basic_statistics
 from flatgauge.operators.requests import parse_bodies, replay_as_requests, serving_features, validate

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.columns import KEPT_COLUMNS, PRICE, ROW_ID
+from flatgauge.frames import require_columns, union_all
 from flatgauge.functions import stats
-from flatgauge.operators.frames import require_columns, union_all
 from flatgauge.operators.one_hot import OneHotLayout, category_of
 from flatgauge.operators.splitting import count_split, stable_fold, stratified_split, with_folds
 from flatgauge.plans.features import store_wide

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.columns import ROW_ID, TARGET
+from flatgauge.frames import small_frame
 from flatgauge.functions import metrics, stats
 from flatgauge.functions.encoding import look_up
 from flatgauge.models.rent_model import RentModel, model_features
@@ -15,7 +16,6 @@ from flatgauge.models.search import search
 from flatgauge.models.settings import QUICK, TUNED, BoostedTrees, Budget, Forest
 from flatgauge.models.training import TrainingSet, cross_validate, out_of_fold, training_set
 from flatgauge.operators.evaluation import log_and_price_metrics_by, metrics_by, rank_models
-from flatgauge.operators.frames import small_frame
 from flatgauge.operators.one_hot import OneHotLayout
 from flatgauge.plans.inputs import engineered_listings, priced
 from flatgauge.plans.splits import rows_of, split_listings
@@ -81,10 +81,10 @@ def report_families(workspace: Workspace, data: TrainingSet, budget: Budget) ->
     folds = cross_validate({name: (data, settings) for name, settings in families.items()})
     workspace.report("model_family_folds", folds)
     descriptions = {name: repr(settings) for name, settings in families.items()}
-    ranking = rank_models(folds.withColumn("n_rows", F.col("n_fit") + F.col("n_valid")), "n_rows").select(
+    ranking = rank_models(folds.withColumn("run_id", F.lit(workspace.run_id))).select(
         "model_name",
         look_up(F.col("model_name"), descriptions, "string").alias("settings"),
-        "n_rows",
+        F.lit(data.n_rows).cast("bigint").alias("n_rows"),
         *metrics.fold_summary(),
         "rank_no",
         "is_best",

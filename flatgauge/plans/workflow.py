@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatgauge.columns import ROW_ID
+from flatgauge.frames import small_frame
 from flatgauge.models.rent_model import model_features
 from flatgauge.models.search import settings_of
 from flatgauge.models.settings import QUICK, TUNED, BoostedTrees, Budget
 from flatgauge.models.training import TrainingSet, training_set
 from flatgauge.operators.evaluation import metrics_by
-from flatgauge.operators.frames import small_frame
 from flatgauge.operators.one_hot import OneHotLayout, exact_column_names
 from flatgauge.plans import cleaning, csv_files, exploration, features, prices, splits, training
 from flatgauge.sources.lookups import Lookups

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flatgauge.frames import text_columns
 from flatgauge.functions.csv_text import BYTE_ORDER_MARK
 from flatgauge.functions.text import column_named
-from flatgauge.operators.frames import text_columns
 
 # Quotes are doubled, nothing is trimmed, and a fixed line end keeps carriage returns in values intact.
 _DIALECT = {

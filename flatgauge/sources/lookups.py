@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Row, SparkSession
 
 from flatgauge.columns import ONE_HOT_FAMILIES
-from flatgauge.operators.frames import collect_bounded
+from flatgauge.frames import collect_bounded
 from flatgauge.sources import files
 from flatgauge.sources.schemas import LOOKUP_TABLES, ddl
 from flatgauge.sources.standard_labels import STANDARD_TABLES

@@ -6,9 +6,9 @@ Both sources give rows (file_no, file_name, header_ok, record_no, record), which
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flatgauge.frames import evaluate_once
 from flatgauge.functions import csv_text
 from flatgauge.functions.text import is_missing_token, matches
-from flatgauge.operators.frames import evaluate_once
 from flatgauge.sources.schemas import SCRAPED
 from flatgauge.sources.scratch import stage
 

@@ -9,8 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatgauge.frames import small_frame
 from flatgauge.functions.time import micros, period_no
-from flatgauge.operators.frames import small_frame
 from flatgauge.operators.groups import join_nulls_equal
 from flatgauge.sources.scratch import stage
 from flatgauge.sources.workspace import AppendTable, SnapshotTable

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.columns import ROW_ID
+from flatgauge.frames import collect_bounded, union_all
 from flatgauge.models.rent_model import RentModel
 from flatgauge.models.settings import QUICK, TUNED, BoostedTrees, Budget
 from flatgauge.operators.encoding import add_features, encode
-from flatgauge.operators.frames import collect_bounded, union_all
 from flatgauge.operators.incremental import FirstCaptures, feed_captures, scrape_captures
 from flatgauge.plans import serving
 from flatgauge.plans.training import fit_on_priced

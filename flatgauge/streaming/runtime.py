@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flatgauge.operators.frames import small_frame
+from flatgauge.frames import small_frame
 from flatgauge.operators.tasks import ship_with_tasks
 from flatgauge.session import scoped_settings
 from flatgauge.sources.schemas import LISTING_FEED, PRICE_REQUESTS, ddl

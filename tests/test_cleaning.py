@@ -3,8 +3,8 @@ import random
 import pytest
 
 from flatgauge.columns import KEPT_COLUMNS
+from flatgauge.frames import small_frame
 from flatgauge.operators.cleaning import count_repeats, remove_repeats, replace_missing_tokens
-from flatgauge.operators.frames import small_frame
 from flatgauge.operators.linking import linked_groups
 from flatgauge.plans import cleaning
 from flatgauge.sources.tables import read_table

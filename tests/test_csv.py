@@ -10,9 +10,9 @@ from pathlib import Path
 
 import pytest
 
+from flatgauge.frames import small_frame
 from flatgauge.functions.csv_text import BYTE_ORDER_MARK
 from flatgauge.functions.text import MISSING_TOKENS
-from flatgauge.operators.frames import small_frame
 from flatgauge.plans import csv_files
 from flatgauge.plans.inputs_sql import PRICED
 from flatgauge.session import scoped_settings

@@ -2,11 +2,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from flatgauge.frames import small_frame
 from flatgauge.functions import features
 from flatgauge.functions.encoding import room_counts
 from flatgauge.functions.stats import named
 from flatgauge.operators.encoding import encode, encoder
-from flatgauge.operators.frames import small_frame
 from flatgauge.operators.one_hot import OneHotLayout, decode
 from flatgauge.plans.features import transform_listings
 from flatgauge.sources.lookups import Lookups

@@ -5,10 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flatgauge.frames import collect_bounded, small_frame
 from flatgauge.functions import stats
 from flatgauge.operators import distribution as dist
 from flatgauge.operators import groups
-from flatgauge.operators.frames import collect_bounded, small_frame
 from tests.compare import assert_same_rows
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from flatgauge.columns import PLAIN_FEATURES
-from flatgauge.operators.frames import small_frame
+from flatgauge.frames import small_frame
 from flatgauge.operators.json_objects import with_json_members
 from flatgauge.operators.requests import parse_bodies, validate
 from flatgauge.plans import serving

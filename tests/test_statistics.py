@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatgauge.columns import PLAIN_FEATURES
+from flatgauge.frames import small_frame
 from flatgauge.operators.blending import blend_weights
 from flatgauge.operators.correlation import correlate_all
-from flatgauge.operators.frames import small_frame
 from flatgauge.operators.profile import Profile
 from flatgauge.plans import diagnostics, features
 from flatgauge.plans.inputs_sql import PRICED
