@@ -25,7 +25,7 @@ from flatgauge.plans import inputs
 from flatgauge.plans.training import PRODUCTION_MODEL, load_model, production_model
 from flatgauge.session import run_concurrently
 from flatgauge.sources.lookups import Lookups
-from flatgauge.sources.schemas import REQUEST_FIELDS
+from flatgauge.sources.schemas import REQUEST_FIELDS, ddl
 from flatgauge.sources.scratch import stage
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import Workspace
@@ -47,10 +47,31 @@ def estimates(verdicts: DataFrame, model: RentModel) -> DataFrame:
     return model.price(serving_features(verdicts.where("accepted"))).select(*ACCEPTED_COLUMNS, "predicted_price")
 
 
-def answers(scored: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Both outputs as one table with ``accepted`` and ``violations``."""
-    scored = scored.withColumns({"accepted": F.lit(True), "violations": F.array().cast("array<string>")})
-    return scored.unionByName(rejected.withColumn("accepted", F.lit(False)), allowMissingColumns=True)
+class Answers:
+    """The growing tables ``<name>_scored`` and ``<name>_rejected``."""
+
+    def __init__(self, workspace: Workspace, name: str) -> None:
+        self.scored = workspace.append_table(f"{name}_scored")
+        self.rejected = workspace.append_table(f"{name}_rejected")
+
+    def add(self, scored: DataFrame, rejected: DataFrame, label: str) -> None:
+        """Append to both tables. An answer that was already given under this label stands."""
+        for table, rows in ((self.scored, scored), (self.rejected, rejected)):
+            if not table.exists(label):
+                table.append(rows, label)
+
+    def read(self, **extra_types: str) -> DataFrame:
+        """One row per request from both tables, with any further columns of the scored table."""
+        request = {"request_id": "bigint", "received_at": "timestamp"}
+        scored = self.scored.read(ddl({**request, "predicted_price": "bigint", **extra_types}))
+        rejected = self.rejected.read(ddl({**request, "violations": "array<string>"}))
+        return scored.unionByName(rejected, allowMissingColumns=True).select(
+            *request,
+            F.col("violations").isNull().alias("accepted"),
+            F.coalesce("violations", F.array()).alias("violations"),
+            "predicted_price",
+            *extra_types,
+        )
 
 
 def _accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,18 +109,22 @@ def request_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK) -> DataFrame:
-    """Answer every request once: with a rent in ``scored_requests``, or with reasons in ``rejected_requests``."""
+    """Answer every request once: with a rent in ``requests_scored``, or with reasons in ``requests_rejected``.
+
+    A later run on the same ``out_dir`` answers only the requests that are new.
+    """
     workspace = Workspace(spark, out_dir)
+    answers, offered = Answers(workspace, "requests"), Lookups(spark, data_dir).offered_labels
+    waiting = inputs.distinct_rows(spark, data_dir, "price_requests").join(answers.read(), "request_id", "left_anti")
     model, verdicts = run_concurrently(
         spark,
         [
             lambda: production_model(workspace, data_dir, budget),
-            lambda: stage_verdicts(inputs.validated_requests(spark, data_dir)),
+            lambda: stage_verdicts(validate(parse_bodies(waiting), offered)),
         ],
     )
-    scored = workspace.table("scored_requests").replace(estimates(verdicts, model))
-    rejected = workspace.table("rejected_requests").replace(rejections(verdicts))
-    return answers(scored, rejected).select("request_id", "accepted", "violations", "predicted_price")
+    answers.add(estimates(verdicts, model), rejections(verdicts), workspace.run_id)
+    return answers.read().drop("received_at")
 
 
 def estimate_rents(spark: SparkSession, requests_path: str, out_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flatgauge.frames import small_frame
 from flatgauge.sources import files
 from flatgauge.sources.scratch import new_shared_path
 
@@ -80,6 +81,8 @@ class Versions:
             self._made.pop(0).remove()
 
     def _read(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], schema)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
 
@@ -95,6 +98,9 @@ class SnapshotTable(Versions):
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         return self._read([self.current()], schema)
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        return self._read([self.current()] if self.exists() else [], schema)
+
 
 class AppendTable(Versions):
     """A Parquet table that grows by labelled parts. A part written again replaces its earlier attempt."""

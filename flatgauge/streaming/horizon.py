@@ -9,7 +9,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatgauge.frames import small_frame
 from flatgauge.functions.time import micros, period_no
 from flatgauge.operators.groups import join_nulls_equal
 from flatgauge.sources.scratch import stage
@@ -33,7 +32,7 @@ class HorizonFilter:
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Handle one batch. The output is written before the memory, so a repeat after any stop is safe."""
-        received, remembered = F.unix_micros("received_at"), self._remembered()
+        received, remembered = F.unix_micros("received_at"), self.memory.read_or_empty(MEMORY_SCHEMA)
         # Within a period as long as the horizon, only a listing's first row can pass and only its last matters
         # afterwards. So the window below sees one row per period, even for a heavily promoted listing.
         first = F.min_by(F.struct(*batch.columns), F.struct("received_at", "feed_seq"))
@@ -54,11 +53,6 @@ class HorizonFilter:
         self.memory.replace(recent.groupBy("ilan_no").agg(F.max("last_seen").alias("last_seen")))
         self.memory.retire_own_versions()
 
-    def _remembered(self) -> DataFrame:
-        if self.memory.exists():
-            return self.memory.read(MEMORY_SCHEMA)
-        return small_frame(self.memory.spark, [], MEMORY_SCHEMA)
-
     def _is_recent(self, moment: Column, sightings: DataFrame) -> Column:
         """Whether the moment lies within the horizon of the newest sighting, if there is one."""
         (newest,) = sightings.agg(F.max("last_seen")).first()

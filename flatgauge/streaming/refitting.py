@@ -19,7 +19,7 @@ from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.scratch import scratch_scope, stage
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import Version, Workspace
-from flatgauge.streaming.requests import AnsweringStream
+from flatgauge.streaming.requests import start_answering
 from flatgauge.streaming.runtime import BACKLOG, Pace, Stream, wait_for
 
 REFIT_EVERY = timedelta(days=14)
@@ -113,14 +113,14 @@ def stream_refit_while_scoring(
     models = RollingModels(workspace, Lookups(spark, data_dir), budget.limit(TUNED), refit_every)
     models.begin(read_table(spark, data_dir, "listings"))
 
-    feed, answering = Stream(workspace, "rolling_refit", pace), AnsweringStream(workspace, "rolling_requests", pace)
+    feed, requests = Stream(workspace, "rolling_refit", pace), Stream(workspace, "rolling_requests", pace)
     refitting = feed.start(feed.batch_writer(feed.read_feed(data_dir), models.absorb))
     if pace.interval:
-        wait_for(refitting, answering.start(data_dir, models.estimate))
+        wait_for(refitting, start_answering(requests, data_dir, models.estimate))
     else:
         wait_for(refitting)
-        wait_for(answering.start(data_dir, models.estimate))
-    return answering.answers("model_version int")
+        wait_for(start_answering(requests, data_dir, models.estimate))
+    return serving.Answers(workspace, requests.name).read(model_version="int")
 
 
 JOBS = (stream_refit_while_scoring,)

@@ -15,40 +15,23 @@ from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.workspace import Workspace
 from flatgauge.streaming.runtime import BACKLOG, Pace, Stream, wait_for
 
-ANSWER_COLUMNS = ("request_id", "received_at", "accepted", "violations", "predicted_price")
-
 
 def _validated(stream: Stream, data_dir: str) -> DataFrame:
     requests = stream.first_deliveries(stream.read_requests(data_dir), "request_id")
     return validate(parse_bodies(requests), Lookups(stream.spark, data_dir).offered_labels)
 
 
-class AnsweringStream:
-    """Appends requests to the tables ``<name>_scored`` and ``<name>_rejected``."""
-
-    def __init__(self, workspace: Workspace, name: str, pace: Pace) -> None:
-        self.stream = Stream(workspace, name, pace)
-        self.scored = workspace.append_table(f"{name}_scored")
-        self.rejected = workspace.append_table(f"{name}_rejected")
-
-    def start(self, data_dir: str, estimate: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-        """``estimate`` takes a batch of validated requests and returns the accepted ones with their rents."""
+def start_answering(stream: Stream, data_dir: str, estimate: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Start appending to the ``Answers`` that have the stream's name.
 
-        def answer(batch: DataFrame, label: str) -> None:
-            verdicts = serving.stage_verdicts(batch)
-            if not self.scored.exists(label):
-                self.scored.append(estimate(verdicts), label)
-            if not self.rejected.exists(label):
-                self.rejected.append(serving.rejections(verdicts), label)
+    ``estimate`` takes a batch of validated requests and returns the accepted ones with their rents.
+    """
 
-        return self.stream.start(self.stream.batch_writer(_validated(self.stream, data_dir), answer))
+    def answer(batch: DataFrame, label: str) -> None:
+        verdicts = serving.stage_verdicts(batch)
+        serving.Answers(stream.workspace, stream.name).add(estimate(verdicts), serving.rejections(verdicts), label)
 
-    def answers(self, *extra_columns: str) -> DataFrame:
-        """Both tables together. ``extra_columns`` of the scored table are given as "name type"."""
-        request = "request_id bigint, received_at timestamp"
-        scored = self.scored.read(", ".join([request, "predicted_price bigint", *extra_columns]))
-        both = serving.answers(scored, self.rejected.read(f"{request}, violations array<string>"))
-        return both.select(*ANSWER_COLUMNS, *both.drop(*ANSWER_COLUMNS).columns)
+    return stream.start(stream.batch_writer(_validated(stream, data_dir), answer))
 
 
 def stream_score_requests(
@@ -56,9 +39,9 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer each request once as it arrives, with the production model loaded at the start."""
     workspace = Workspace(spark, out_dir)
-    model, answering = production_model(workspace, data_dir, budget), AnsweringStream(workspace, "live_requests", pace)
-    wait_for(answering.start(data_dir, lambda verdicts: serving.estimates(verdicts, model)))
-    return answering.answers()
+    model, stream = production_model(workspace, data_dir, budget), Stream(workspace, "live_requests", pace)
+    wait_for(start_answering(stream, data_dir, lambda verdicts: serving.estimates(verdicts, model)))
+    return serving.Answers(workspace, stream.name).read()
 
 
 def stream_request_outcomes(

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flatgauge.frames import small_frame
 from flatgauge.operators.tasks import ship_with_tasks
 from flatgauge.session import scoped_settings
+from flatgauge.sources import files
 from flatgauge.sources.schemas import LISTING_FEED, PRICE_REQUESTS, ddl
 from flatgauge.sources.scratch import scratch_scope
 from flatgauge.sources.tables import table_path
@@ -68,6 +68,8 @@ class Stream:
         return self._read(data_dir, "price_requests", PRICE_REQUESTS)
 
     def _read(self, data_dir: str, table: str, schema: Mapping[str, str]) -> DataFrame:
+        if not files.exists(self.spark, table_path(data_dir, table)):
+            raise FileNotFoundError(table_path(data_dir, table))
         reader = self.spark.readStream.schema(ddl(schema))
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
@@ -119,7 +121,7 @@ class Stream:
             table.retire_own_versions()
 
         wait_for(self.start(self.batch_writer(totals, publish).outputMode("complete")))
-        return table.read(totals.schema) if table.exists() else small_frame(self.spark, [], totals.schema.toDDL())
+        return table.read_or_empty(totals.schema)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

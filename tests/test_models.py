@@ -1,6 +1,7 @@
 """The training jobs, checked by their laws and by their accuracy on rows that they have not seen."""
 
 import math
+import shutil
 from collections import Counter
 from dataclasses import asdict, replace
 
@@ -49,6 +50,13 @@ def production(spark, sample_dir, tmp_path_factory):
     return out_dir, training.refit_production_model(spark, sample_dir, out_dir).first()
 
 
+@pytest.fixture
+def out_dir(production, tmp_path):
+    """An output folder that holds only the production model."""
+    shutil.copytree(production[0] / "models", tmp_path / "out/models")
+    return tmp_path / "out"
+
+
 def rmse(errors):
     return float(np.sqrt(np.mean(np.square(errors))))
 
@@ -161,9 +169,8 @@ def test_the_production_model_uses_all_rows_and_features(sample_dir, production,
     assert report.fit_rmse < 0.8 * target.std()
 
 
-def test_requests_are_answered_once_and_plausibly(spark, odd_dir, production, target):
-    out_dir, _ = production
-    serving.score_requests(spark, odd_dir, out_dir)
+def test_requests_are_answered_once_and_plausibly(spark, sample_dir, odd_dir, out_dir, target):
+    serving.score_requests(spark, sample_dir, out_dir)
     answers = serving.score_requests(spark, odd_dir, out_dir)
     assert_matches_sql(answers.drop("predicted_price"), odd_dir, REQUEST_VERDICTS)
     assert len(Workspace(spark, out_dir).versions(training.PRODUCTION_MODEL).complete()) == 1
@@ -174,8 +181,7 @@ def test_requests_are_answered_once_and_plausibly(spark, odd_dir, production, ta
     assert rows.predicted_price.corr(rows.net_m2) > 0.3
 
 
-def test_a_flat_gets_one_rent_as_a_listing_a_request_and_a_json_line(spark, sample_dir, production, tmp_path):
-    out_dir, _ = production
+def test_a_flat_gets_one_rent_as_a_listing_a_request_and_a_json_line(spark, sample_dir, out_dir, tmp_path):
     body = request_body(bina_yasi=1, bulundugu_kat=0, kat_sayisi=0, isinma="Elektrik / Klima")
     flat = feed_row(-1, mahalle="Özbürbağı", bulundugu_kat="Bodrum Kat", kat_sayisi="4", fiyat=0)
     feed = [*read_rows(sample_dir, "listing_feed"), flat]

@@ -1,4 +1,4 @@
-"""Estimates against exact figures, on enough rows for the sketches to compress."""
+"""Estimates against exact figures, on odd rows and on enough rows for the sketches to compress."""
 
 import os
 from collections import Counter
@@ -11,14 +11,14 @@ from flatgauge.plans.cleaning_sql import CLEANED_LISTINGS
 from tests.compare import assert_same_rows, sql_table, tuples
 
 
-@pytest.fixture(scope="module")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.fixture(scope="module", params=["odd", "large"])
+def data_dir(request, odd_dir):
+    return odd_dir if request.param == "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
 @pytest.fixture(scope="module")
-def listings(large_dir):
-    return pd.read_parquet(f"{large_dir}/listings.parquet")
+def listings(data_dir):
+    return pd.read_parquet(f"{data_dir}/listings.parquet")
 
 
 def assert_near_rank(values, estimate, share, tolerance):
@@ -27,24 +27,24 @@ def assert_near_rank(values, estimate, share, tolerance):
     assert (values <= estimate).sum() >= (share - tolerance) * n - 1
 
 
-def test_percentiles_are_close_in_rank(spark, large_dir, listings):
-    found = exploration.approx_percentiles(spark, large_dir).collect()
+def test_percentiles_are_close_in_rank(spark, data_dir, listings):
+    found = exploration.approx_percentiles(spark, data_dir).collect()
     assert len(found) == 36
     for row in found:
         assert row.n == listings[row.column_name].count()
         assert_near_rank(listings[row.column_name], row.estimate, row.pct / 100, 0.001)
 
 
-def test_distinct_counts_are_within_five_percent(spark, large_dir, listings):
-    found = exploration.approx_distinct_counts(spark, large_dir).collect()
+def test_distinct_counts_are_within_five_percent(spark, data_dir, listings):
+    found = exploration.approx_distinct_counts(spark, data_dir).collect()
     assert len(found) == 28
     for row in found:
         assert row.n_filled == listings[row.column_name].count()
         assert row.estimate == pytest.approx(listings[row.column_name].nunique(), rel=0.05)
 
 
-def test_outlier_counts_are_exact_for_the_estimated_fences(spark, large_dir, listings):
-    found = exploration.approx_iqr_outliers(spark, large_dir).collect()
+def test_outlier_counts_are_exact_for_the_estimated_fences(spark, data_dir, listings):
+    found = exploration.approx_iqr_outliers(spark, data_dir).collect()
     assert len(found) == 4
     for row in found:
         values = listings[row.column_name]
@@ -55,21 +55,21 @@ def test_outlier_counts_are_exact_for_the_estimated_fences(spark, large_dir, lis
         assert row.outlier_pct == pytest.approx(100 * row.n_outliers / len(values))
 
 
-def test_category_medians_are_close_in_rank(spark, large_dir):
-    cleaned = sql_table(large_dir, CLEANED_LISTINGS).to_pandas().dropna(subset="fiyat")
+def test_category_medians_are_close_in_rank(spark, data_dir):
+    cleaned = sql_table(data_dir, CLEANED_LISTINGS).to_pandas().dropna(subset="fiyat")
     columns = cleaned.columns.difference(["seq", "fiyat", "net_m2", "banyo_sayisi"])
     groups = {(name, label): prices for name in columns for label, prices in cleaned.groupby(name)["fiyat"]}
-    found = exploration.approx_category_medians(spark, large_dir).collect()
+    found = exploration.approx_category_medians(spark, data_dir).collect()
     assert_same_rows([row[:4] for row in found], [(*key, len(rents), rents.mean()) for key, rents in groups.items()])
     for row in found:
         assert_near_rank(groups[row.column_name, row.category], row.median_estimate, 0.5, 0.005)
 
 
-def test_frequent_values_are_exactly_those_above_one_percent(spark, large_dir, listings):
+def test_frequent_values_are_exactly_those_above_one_percent(spark, data_dir, listings):
     counts = Counter((name, text) for name in exploration.FREE_TEXT_COLUMNS for text in listings[name].dropna())
     expected = [(*key, n) for key, n in counts.items() if n * 100 >= len(listings)]
     assert expected
-    assert_same_rows(exploration.approx_frequent_values(spark, large_dir), expected)
+    assert_same_rows(exploration.approx_frequent_values(spark, data_dir), expected)
 
 
 def test_empty_columns_still_get_their_rows(spark, empty_dir):

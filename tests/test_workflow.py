@@ -19,18 +19,18 @@ def fail(*_):
     raise OSError("disk full")
 
 
-def test_a_failed_run_stops_is_logged_and_can_be_continued(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_failed_run_stops_is_logged_and_can_be_continued(spark, odd_dir, tmp_path, monkeypatch):
     workspace = Workspace(spark, tmp_path, "nightly")
     with monkeypatch.context() as patch, pytest.raises(workflow.StepFailed, match="step 11"):
         patch.setattr(training, "save_model", fail)
-        workflow.run_all_steps(spark, sample_dir, tmp_path, TINY, "nightly")
+        workflow.run_all_steps(spark, odd_dir, tmp_path, TINY, "nightly")
     assert [row.status for row in statuses(workspace)] == ["ok"] * 10 + ["failed"]
     assert statuses(workspace)[-1].error == "OSError: disk full"
     assert not workspace.versions(training.PRODUCTION_MODEL).complete()
 
-    steps = sorted(tuples(workflow.run_all_steps(spark, sample_dir, tmp_path, TINY, "nightly")))
+    steps = sorted(tuples(workflow.run_all_steps(spark, odd_dir, tmp_path, TINY, "nightly")))
     stages = ("FROM listings", inputs_sql.CLEANED, inputs_sql.PRICED)
-    raw, cleaned, priced = (len(sql_rows(sample_dir, sql)) for sql in stages)
+    raw, cleaned, priced = (len(sql_rows(odd_dir, sql)) for sql in stages)
     train = priced * 4 // 5
     assert [step[1:3] for step in steps] == [(name, "ok") for name in workflow.STEPS]
     assert [step[3] for step in steps] == [raw] * 2 + [cleaned] * 4 + [priced] + [train] * 4 + [priced - train, priced]
@@ -39,7 +39,7 @@ def test_a_failed_run_stops_is_logged_and_can_be_continued(spark, sample_dir, tm
 
     assert len(workspace.table("cleaned").complete()) == 1
     assert workspace.table("oof_predictions").read().count() == train
-    engineered = sql_table(sample_dir, inputs_sql.ENGINEERED)
+    engineered = sql_table(odd_dir, inputs_sql.ENGINEERED)
     stored = pq.read_table(workspace.table("engineered").current(), columns=engineered.column_names)
     assert_same_rows(stored, engineered)
     assert training.load_model(workspace, training.PRODUCTION_MODEL).size == TINY.trial_rounds[0]
