@@ -81,16 +81,22 @@ def _merge_neighbours(edges: DataFrame, level: int) -> DataFrame:
 
 
 def _roots_of_few_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the higher root of every edge onto the lower and flatten the trees, until no edge spans two."""
     chunks = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not chunks:
-        return
-    nodes, ends = np.unique(np.hstack(chunks), return_inverse=True)
-    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
+    if chunks:
+        yield pa.record_batch(list(lowest_connected(np.hstack(chunks))), ["node", "root"])
+
+
+def lowest_connected(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a 2 x n array of edges, and for each the lowest node of its component.
+
+    The higher root of every edge is hooked onto the lower and the trees are flattened, until no edge spans two.
+    """
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends, parent = ends.reshape(edges.shape), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
         while (parent[parent] != parent).any():
             parent = parent[parent]
         ends = parent[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch([nodes, nodes[parent]], ["node", "root"])
+    return nodes, nodes[parent]

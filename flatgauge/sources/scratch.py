@@ -31,16 +31,21 @@ def new_shared_path(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/flatgauge/{kind}/{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path for intermediate files. Inside a ``scratch_scope`` they are removed when it ends."""
+    scope = _scope.get()
+    return f"{scope.path}/{uuid.uuid4().hex}" if scope else new_shared_path(spark, "scratch")
+
+
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, for several readers or to cut a growing plan.
 
     They are written as Parquet, so they outlive any executor, readers load only the columns they use,
     counting them reads no data, and the planner knows their true size when it picks a join.
     """
-    spark, scope = rows.sparkSession, _scope.get()
-    path = f"{scope.path}/{uuid.uuid4().hex}" if scope else new_shared_path(spark, "scratch")
+    path = scratch_path(rows.sparkSession)
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
