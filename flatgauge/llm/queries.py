@@ -1,10 +1,12 @@
 """Each operator applied to the tables of a data folder, with a compact result for every row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.llm.decontamination import find_benchmark_overlap
 from flatgauge.llm.packing import pack_documents
+from flatgauge.llm.pii import default_span_model, redact_personal_data
+from flatgauge.llm.pii_candidates import KINDS
 from flatgauge.llm.quality import judge_quality
 from flatgauge.llm.sharding import assign_shards
 from flatgauge.llm.simhash import find_near_duplicates
@@ -83,6 +85,31 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and all spans as ``kind:start:end``."""
+    documents = read_table(spark, data_dir, "documents")
+    found = redact_personal_data(documents, default_span_model(spark))
+    base = F.filter("personal_spans", lambda one: one["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(_span_list(base), 256).alias("base_sha256"),
+        _span_list(F.col("personal_spans")).alias("spans"),
+    )
+
+
+def _span_list(spans: Column) -> Column:
+    def entry(one: Column) -> Column:
+        text = F.concat_ws(":", one["kind"], one["start"], one["end"]).alias("text")
+        return F.struct(F.array_position(F.lit(list(KINDS)), one["kind"]), one["start"], one["end"], text)
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the lowest id among the documents that close fingerprints connect it with."""
     return find_near_duplicates(read_table(spark, data_dir, "documents")).select(

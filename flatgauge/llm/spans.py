@@ -16,12 +16,12 @@ def span(start: Column, end: Column) -> Column:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Every element combined with all before it. Doubling the reach takes n log n steps, where appending takes n²."""
+    """Every element combined with all before it. Doubling strides take n log n steps, where appending takes n²."""
 
     def widened(partial: Column, level: Column) -> Column:
-        reach = F.pow(2, level).cast("int")
+        stride = F.pow(2, level).cast("int")
         return F.transform(
-            partial, lambda value, at: F.when(at >= reach, combine(partial[at - reach], value)).otherwise(value)
+            partial, lambda value, at: F.when(at >= stride, combine(partial[at - stride], value)).otherwise(value)
         )
 
     def scanned(start: Column) -> Column:
@@ -30,6 +30,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return bind(values, scanned)
 
 
+def reach_of(ordered: Column) -> Column:
+    """For spans ordered by start, the furthest end so far. Mostly that is each span's own."""
+    ends = ordered["end"]
+    return F.when(F.sort_array(ends) == ends, ends).otherwise(running(ends, F.greatest))
+
+
 def merged(spans: Column) -> Column:
     """The maximal runs that the spans cover, in order. Spans that touch are joined, and null has no runs."""
 
@@ -39,7 +45,7 @@ def merged(spans: Column) -> Column:
         return F.zip_with(opening, ends, lambda one, end: span(one["start"], end))
 
     def of_ordered(ordered: Column) -> Column:
-        return bind(running(ordered["end"], F.greatest), lambda reach: runs_of(ordered, reach))
+        return bind(reach_of(ordered), lambda reach: runs_of(ordered, reach))
 
     return F.when(F.size(spans) > 0, bind(F.sort_array(spans), of_ordered)).otherwise(F.array())
 
