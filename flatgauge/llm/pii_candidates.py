@@ -68,7 +68,7 @@ GENERATORS = (
     Generator("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ .-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?)(?![0-9])"),
     Generator("phone", rf"{_COUNTRY_CODE}(?:\([0-9]{{3}}\)|[0-9]{{3}})[ .-]?[0-9]{{3}}[ .-]?[0-9]{{4}}(?![0-9])"),
     Generator("phone", rf"{_COUNTRY_CODE}(?:\([0-9]{{1,5}}\) ?)?[0-9]{{1,5}}(?:[ ./-][0-9]{{2,8}}){{1,4}}(?![0-9])"),
-    Generator("secret", rf"(?<![\w+/-])(?={_KEY_PREFIX}|[A-Za-z_+/-]*+[0-9])[\w+/-]{{16,}}+"),
+    Generator("secret", rf"(?<![\w+/-])(?={_KEY_PREFIX}|[A-Za-z_+/-]*+[0-9])[\w+/-]{{12,}}+"),
     Generator("secret", r"""(?<=[=:] ?["']?)(?:[.,;!?)]*+[^\s"'.,;!?)]){6,}+"""),
 )
 # Every generator needs one of these, so most prose is done after one cheap scan.

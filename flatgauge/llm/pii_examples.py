@@ -28,7 +28,10 @@ _CLOSINGS = ("", " aaa aaaaa", ".\nAaa", ", aaaa", '" aa', ") aaa", "!! AAA")
 # Shapes that are personal data in any context.
 EVIDENT = {
     "email": ("aaaa.aaaaa@aaaaa.aaa", "aéaa.##@aaaa#.aaaaaaa.aa", "aaaaa [\\at] aaaa [dot] aaa", "aüaa(\\at)aaaaaa.aa"),
-    "ip": ("1##.##.#.1##", "##.1##.1##.##", "2hhh:hhh::hh:h", "2hhh:hhhh:hhh:h:hh:hhhh:hhh:hhhh", "fe80::hhhh:hhh"),
+    "ip": (
+        *("1##.##.#.1##", "##.1##.1##.##", "2hhh:hhhh:hhh:h:hh:hhhh:hhh:hhhh", "fe80::hhhh:hhh:hhhh:hhhh"),
+        *("2hhh:hhh::hh:h", "200#:hhh::hhhh:hhhh", "2###:####:##::#"),
+    ),
     "card": ("4##############?", "5##############?", "4### #### #### ###?", "5###.####.####.###?", "37## ###### ####?"),
     "phone": (
         *("+1 (###) ###-####", "+1-###-###-####", "+## ### ### ####", "+## # ## ## ## ##", "+## ## #######"),

@@ -47,7 +47,7 @@ def test_fifty_nine_clean_trials_bound_five_percent():
 
 
 def test_each_stratum_gets_cutoffs_that_keep_its_unseen_good_documents(spark):
-    # Good code has symbols, so a cutoff that suits prose would reject a sixth of it.
+    # Good code has symbols, so a cutoff that suits prose would reject much of it.
     rng, rows, good = random.Random(1), [], {}
     most_symbols = {"prose": 5, "code": 35, "rare": 5, None: 5}
     for doc_id, kind in enumerate(rng.choices(list(most_symbols), [80, 16, 2, 2], k=16_000)):
@@ -63,12 +63,12 @@ def test_each_stratum_gets_cutoffs_that_keep_its_unseen_good_documents(spark):
     for row in cutoffs.values():
         assert row.rejection_bound == upper_bound(row.holdout_rejected, row.holdout_good, (1 - 0.95) / 4) <= 0.05
     symbols = list(RULES).index("symbols")
-    assert cutoffs['{"kind":"prose"}'].cutoffs[symbols] < 20 < 30 < cutoffs['{"kind":"code"}'].cutoffs[symbols]
+    assert cutoffs['{"kind":"prose"}'].cutoffs[symbols] < 30 < cutoffs['{"kind":"code"}'].cutoffs[symbols]
 
     unseen = apply_cutoffs(measure(corpus.where("doc_id % 2 = 1")), table, ["kind"]).select("doc_id", "kind", "kept")
     verdicts = unseen.toPandas().assign(good=lambda frame: frame.doc_id.map(good))
     kept = verdicts.groupby(["good", "kind"], dropna=False).kept.mean()
-    assert kept[True].min() >= 0.95 and kept[False].max() < 0.3
+    assert kept[True].min() >= 0.95 and kept[False].max() < 0.3 and kept[False, "prose"] < 0.01
 
 
 def test_without_usable_labels_only_the_base_rules_apply(spark):
