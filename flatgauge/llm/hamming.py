@@ -49,7 +49,10 @@ def cut_segments(count: int, distance: int) -> list[Segment]:
 
 
 def cheapest_segments(fingerprints: int, distance: int) -> list[Segment]:
-    """More fingerprints call for longer segments and larger balls. Every choice finds the same links."""
+    """More fingerprints call for longer segments and larger balls. Every choice finds the same links.
+
+    Segments stay long enough for balls of radius 1, since near copies would crowd the buckets of shorter ones.
+    """
 
     def cost(segments: list[Segment]) -> float:
         return sum(
@@ -58,7 +61,7 @@ def cheapest_segments(fingerprints: int, distance: int) -> list[Segment]:
             for flips in range(segment.radius + 1)
         )
 
-    return min((cut_segments(count, distance) for count in range(2, distance + 2)), key=cost)
+    return min((cut_segments(count, distance) for count in range(2, max(distance // 2, 1) + 2)), key=cost)
 
 
 def spanning_links(

@@ -68,7 +68,7 @@ def test_a_crowd_gives_edges_in_proportion_to_its_size(spark):
 
 
 def test_segments_grow_with_the_corpus():
-    assert [len(cheapest_segments(size, 4)) for size in (10**3, 10**8, 10**11)] == [5, 3, 2]
+    assert [len(cheapest_segments(size, 4)) for size in (10**3, 10**8, 10**11)] == [3, 3, 2]
 
 
 def test_one_row_stays_of_repeated_rows_missing_ids_and_empty_texts(spark):
