@@ -1,8 +1,8 @@
 """Packing documents into training sequences of several permitted lengths, by best fit decreasing.
 
 A document is cut only if it exceeds the longest sequence (Ding et al., "Fewer truncations improve language
-modeling", 2024). Bins are opened in the size that costs least per token and are finally shrunk to their contents,
-after Friesen and Langston, "Variable sized bin packing", 1986.
+modeling", 2024). Bins of all sizes are open at once. A new one gets the size that costs least per token that it can
+expect to hold, and each is finally shrunk to its contents, after Friesen and Langston, "Variable sized bin packing".
 """
 
 import math
@@ -19,8 +19,9 @@ from flatgauge.llm.rows import with_row_numbers
 from flatgauge.llm.tokenizing import SharedEncoder, token_count
 from flatgauge.sources.scratch import stage
 
-# Permitted lengths and what a sequence of each costs: its tokens, padding included, and a fixed overhead.
-DEFAULT_COSTS = {length: length + 32.0 for length in (512, 1024, 2048, 4096, 8192)}
+# Permitted lengths and what a sequence of each costs, in tokens: a fixed overhead, its length with any padding, and
+# attention, which for a model of width 4,096 adds length / 24,576 for every token.
+DEFAULT_COSTS = {length: 64 + length * (1 + length / 24_576) for length in (512, 1024, 2048, 4096, 8192)}
 # Pieces are dealt evenly into groups of this many, which are packed apart. That wastes about one bin per group.
 GROUP_PIECES = 20_000
 
@@ -59,9 +60,8 @@ def pack_lengths(
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
-    """Each item's bin and offset, and each bin's final capacity, when the items are placed in the given order."""
-    by_unit_cost = sorted(costs, key=lambda capacity: (costs[capacity] / capacity, -capacity))
-    by_cost = sorted(costs, key=lambda capacity: (costs[capacity], capacity))
+    """Each item's bin and offset, and each bin's final capacity, for sizes in falling order."""
+    by_cost, unplaced = sorted(costs, key=lambda capacity: (costs[capacity], capacity)), sum(sizes)
     bins, offsets, loads = [], [], []
     rooms, bins_with_room = [], defaultdict(list)
     for size in sizes:
@@ -72,11 +72,12 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
             if not bins_with_room[room]:
                 del rooms[tightest]
         else:
-            room, chosen = next(capacity for capacity in by_unit_cost if capacity >= size), len(loads)
+            room, chosen = _cheapest_to_open(size, unplaced, costs), len(loads)
             loads.append(0)
         bins.append(chosen)
         offsets.append(loads[chosen])
         loads[chosen] += size
+        unplaced -= size
         if room > size:
             if not bins_with_room[room - size]:
                 insort(rooms, room - size)
@@ -84,6 +85,12 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
     return bins, offsets, [next(capacity for capacity in by_cost if capacity >= load) for load in loads]
 
 
+def _cheapest_to_open(size: int, unplaced: int, costs: Mapping[int, float]) -> int:
+    """The next items are about as long as this one, so a bin can expect as many of them as fit, while they last."""
+    fitting = (capacity for capacity in sorted(costs) if capacity >= size)
+    return min(fitting, key=lambda capacity: costs[capacity] / min(capacity - capacity % size, unplaced))
+
+
 def _pack_group(group: pa.Table, costs: Mapping[int, float], group_pieces: int) -> pa.Table:
     pieces = group.sort_by("rank_no")
     bins, offsets, capacities = map(np.array, best_fit(pieces["n_tokens"].to_pylist(), costs))

@@ -13,6 +13,8 @@ from flatgauge.llm.tokenizing import default_vocabulary
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, texts_by_id, with_clashing_columns
 
+COSTS = {4: 5, 10: 10, 20: 24}
+
 
 def assert_sound_packing(pieces, lengths, capacities):
     """Every token is placed once, bins have no holes or overlaps, and no bin could be smaller."""
@@ -28,20 +30,25 @@ def assert_sound_packing(pieces, lengths, capacities):
     return sum(piece.n_tokens for piece in pieces) / sum(held[0].capacity for held in bins.values())
 
 
-def test_a_hand_worked_case():
-    # Size 10 is cheapest per token. The 15 needs a 20, the 4 fits tightest beside the 6, and the 3 ends up alone.
-    assert best_fit([15, 6, 4, 4, 3], {4: 5, 10: 10, 20: 30}) == ([0, 1, 1, 0, 2], [0, 0, 6, 15, 0], [20, 10, 4])
+def test_hand_worked_cases():
+    # Three 6s cost 24 in one bin of 20, but 30 in bins of 10. Two 5s fill a 10.
+    assert best_fit([6, 6, 6, 5, 5], COSTS) == ([0, 0, 0, 1, 1], [0, 6, 12, 0, 5], [20, 10])
+    # The 2 fits tighter beside the 8 than beside the 15.
+    assert best_fit([15, 8, 2], COSTS) == ([0, 1, 1], [0, 0, 8], [20, 10])
+    # The 4 opens a 10 and expects company. The 3s go elsewhere, so its bin shrinks.
+    assert best_fit([17, 17, 4, 3, 3], {**COSTS, 4: 6}) == ([0, 1, 2, 1, 0], [0, 0, 0, 17, 17], [20, 20, 4])
 
 
-@given(st.lists(st.integers(1, 20)))
-def test_each_item_goes_to_the_tightest_open_bin(sizes):
+@given(st.lists(st.integers(1, 20)).map(lambda sizes: sorted(sizes, reverse=True)))
+def test_each_item_goes_to_the_tightest_open_bin_or_the_cheapest_new_one(sizes):
     rooms = []
-    for size, chosen in zip(sizes, best_fit(sizes, {4: 5, 10: 10, 20: 30})[0], strict=True):
+    for at, (size, chosen) in enumerate(zip(sizes, best_fit(sizes, COSTS)[0], strict=True)):
         if fitting := [room for room in rooms if room >= size]:
             assert rooms[chosen] == min(fitting)
         else:
             assert chosen == len(rooms)
-            rooms.append(10 if size <= 10 else 20)
+            prices = [(COSTS[room] / min(room // size * size, sum(sizes[at:])), room) for room in COSTS if room >= size]
+            rooms.append(min(prices)[1])
         rooms[chosen] -= size
 
 
