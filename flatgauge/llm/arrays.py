@@ -91,7 +91,11 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Copies of stretches of ``data``, which may overlap."""
-    return binaries(data[ranges(starts, lengths)], offsets_of(lengths))
+    offsets = offsets_of(lengths)
+    copied = np.empty(offsets[-1], np.uint8)
+    for part in chunks(lengths, CHUNK_BYTES):
+        copied[offsets[part.start] : offsets[part.stop]] = data[ranges(starts[part], lengths[part])]
+    return binaries(copied, offsets)
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
