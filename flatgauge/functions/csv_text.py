@@ -2,6 +2,9 @@
 
 Spark's CSV reader does not report a record's position or its number of fields, and both are needed to
 quarantine it. The patterns are possessive, so they never backtrack and take fields of any length.
+
+A quote opens a quoted part only at the start of a field; anywhere else it is text. A part that is never closed runs
+to the end of the file.
 """
 
 from pyspark.sql import Column
@@ -16,7 +19,8 @@ WHOLE_NUMBER = r"-?[0-9]++"
 DECIMAL_NUMBER = r"-?[0-9]++\.[0-9]++"
 DATE_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_OPEN = r'"(?:[^"]++|"")*+'
+_QUOTED = rf'{_OPEN}(?:"|\z)'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
@@ -26,6 +30,12 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether the line break after a line belongs to a quoted field."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return text.rlike(rf'\A(?:(?:{_OPEN}"|(?!"))[^,]*+,)*+{_OPEN}\z')
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, unquoted and otherwise unchanged."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -1,14 +1,16 @@
 """The scraper's CSV files, from a folder or from an archive table with one row per file.
 
-Both sources give rows (file_no, file_name, header_ok, record_no, record), which are then split and typed.
+Both sources give rows (file_no, file_name, reason, record_no, record), which are then split and typed. The
+reason, if there is one, says why the record cannot be read.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flatgauge.frames import evaluate_once
 from flatgauge.functions import csv_text
 from flatgauge.functions.text import is_missing_token, matches
+from flatgauge.operators.groups import with_rank
 from flatgauge.sources.schemas import SCRAPED
 from flatgauge.sources.scratch import stage
 
@@ -18,6 +20,10 @@ RECORD_POSITION = ("file_no", "record_no")
 RECORDS_PER_CHUNK = 1_000
 # A larger file is never loaded whole, but read block by block in many tasks.
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
+# Only a quote that is never closed makes a longer record. It is quarantined block by block, not put together.
+MAX_RECORD_BYTES = MAX_WHOLE_FILE_BYTES
+# Files with the usual ending, and those that Spark or Hadoop has written.
+FILE_NAMES = "{*.csv,part-*}"
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
@@ -27,80 +33,101 @@ def records_of_texts(files: DataFrame) -> DataFrame:
     """
     return (
         files.select("file_no", "file_name", csv_text.split_records(F.col("csv_text")).alias("lines"))
-        .withColumn("header_ok", _is_header(F.get("lines", 0)))
-        .select("file_no", "file_name", "header_ok", F.posexplode_outer("lines").alias("record_no", "record"))
+        .withColumn("reason", _header_fault(F.get("lines", 0)))
+        .select("file_no", "file_name", "reason", F.posexplode_outer("lines").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .repartition("file_no", F.floor(F.col("record_no") / RECORDS_PER_CHUNK))
     )
 
 
 def records_of_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder's UTF-8 ``*.csv`` files, which may be of any size.
+    """The records of a folder's UTF-8 CSV files. The result does not depend on their size.
 
-    Files are ordered by the number that ends their name, as in ``scrape_0000101.csv``. A name without one
-    counts as 0. Two files with the same number are an error, since "first" would be undefined.
+    A file's number is that of its folder ``file_no=101``, or ends its name, as in ``scrape_0000101.csv``, or else is
+    0. If that gives two files the same one, all are numbered anew from 1, by that number and then by name.
     """
-    name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, r"((?:(?<![^_])-)?[0-9]+)\.csv\z", 1).try_cast("bigint")
-    file_id = [F.coalesce(number, F.lit(0)).alias("file_no"), name.alias("file_name")]
+    path = F.col("_metadata.file_path")
+    patterns = (r"/file_no=(-?[0-9]+)/[^/]*\z", r"((?:(?<![^_/])-)?[0-9]+)\.csv\z")
+    number = F.coalesce(*(F.regexp_extract(path, pattern, 1).try_cast("bigint") for pattern in patterns), F.lit(0))
     is_large = F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
+    file_id = [number.alias("file_no"), F.col("_metadata.file_name"), path]
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    numbers = files.groupBy(file_id[0]).agg(
-        F.array_distinct(F.array(F.min(name), F.max(name))).alias("names"), F.bool_or(is_large).alias("large")
-    )
-    clash, has_large = numbers.agg(F.min(F.when(F.size("names") > 1, F.col("names"))), F.bool_or("large")).first()
-    if clash:
-        raise ValueError(f"{' and '.join(clash)} have the same file number")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", FILE_NAMES).load(folder)
+    clash, has_large = files.agg(F.count("*") > F.count_distinct(number), F.bool_or(is_large)).first()
+    ranks = with_rank(files.select(*file_id), [], ["file_no", "file_name", "file_path"]) if clash else None
+
+    def identified(rows: DataFrame, *columns: Column) -> DataFrame:
+        rows = rows.select(*file_id, *columns)
+        if not clash:
+            return rows
+        numbers = ranks.select("file_path", F.col("rank_no").cast("bigint").alias("file_no"))
+        return rows.drop("file_no").join(numbers, "file_path")
 
-    text = F.col("content").cast("string").alias("csv_text")
-    records = records_of_texts(files.where(~is_large).select(*file_id, text))
+    records = records_of_texts(identified(files.where(~is_large), F.col("content").cast("string").alias("csv_text")))
     if not has_large:
         return records
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(is_large)
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=FILE_NAMES).where(is_large)
     block, line_id = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id()
-    return records.unionByName(_records_of_lines(lines.select(*file_id, block, line_id.alias("line_id"), "value")))
+    return records.unionByName(_records_of_lines(identified(lines, block, line_id.alias("line_id"), F.col("value"))))
+
+
+def _with_quote_state(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add ``starts_quoted`` to stretches of text that have ``ends_quoted``.
+
+    Both are pairs of 0 or 1. ``ends_quoted[q]`` holds if the stretch starts in state q, and ``starts_quoted[q]`` if
+    the window's first one does. A stretch keeps the state, flips it or sets it, so the state is the last one set,
+    flipped as often as since then.
+    """
+    ends, earlier = F.col("ends_quoted"), in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_set = F.last(F.when(ends[0] == ends[1], ends[0] + F.col("flips")), ignorenulls=True).over(earlier)
+    starts = F.array(*((F.coalesce("last_set", F.lit(first)) + F.col("flips")) % 2 for first in (0, 1)))
+    flips = F.count_if(ends[0] > ends[1]).over(earlier)
+    counted = stretches.withColumn("flips", flips).withColumn("last_set", last_set)
+    return counted.withColumn("starts_quoted", starts.cast("array<int>")).drop("flips", "last_set")
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
     """The records of files read in blocks of lines, where ``line_id`` rises within a block.
 
-    A line starts a record if an even number of quotes comes before it, so the quoting must be sound. A block
-    does not know whether it starts inside quotes. It numbers its records for both cases, and the quote counts
-    of the blocks before it then decide.
+    A block does not know whether it starts inside quotes. It numbers its records for both cases, and the blocks before
+    it then decide.
     """
-    quotes, is_blank = F.col("quotes"), F.col("value").isin("", "\r")
+    is_blank, cases = F.col("value").isin("", "\r"), (0, 1)
     in_block = Window.partitionBy("file_no", "block").orderBy("line_id")
-    starts = {
-        name: F.count_if((F.col("parity") == parity) & ~is_blank).over(in_block)
-        for parity, name in enumerate(["starts_if_even", "starts_if_odd"])
-    }
-    lines = stage(
-        lines.withColumn("quotes", F.regexp_count("value", F.lit('"')))
-        .withColumn("parity", (F.sum(quotes).over(in_block) - quotes) % 2)
-        .withColumns(starts)
+    ends = F.array(*(csv_text.ends_in_quotes(F.col("value"), bool(case)).cast("int") for case in cases))
+    starts = F.array(*(F.count_if((F.col("starts_quoted")[case] == 0) & ~is_blank).over(in_block) for case in cases))
+    lines = stage(_with_quote_state(lines.withColumn("ends_quoted", ends), in_block).withColumn("starts", starts))
+
+    in_file, case = Window.partitionBy("file_no").orderBy("block"), F.col("case")
+    state_after_line = F.transform("starts_quoted", lambda state: F.col("ends_quoted")[state])
+    blocks = lines.groupBy("file_no", "block").agg(
+        F.max_by(state_after_line, "line_id").alias("ends_quoted"),
+        F.max_by("starts", "line_id").alias("starts"),
+        F.min_by("value", F.when(~is_blank, F.col("line_id"))).alias("first_line"),
     )
-
-    in_file = Window.partitionBy("file_no").orderBy("block")
-    started = F.when(F.col("block_parity") == 0, F.col("starts_if_even")).otherwise(F.col("starts_if_odd"))
-    first_line = F.min_by("value", F.when(~is_blank, F.col("line_id"))).alias("first_line")
+    started = F.col("starts")[case]
     blocks = (
-        lines.groupBy("file_no", "block")
-        .agg(F.sum(quotes).alias("quotes"), first_line, *(F.max(name).alias(name) for name in starts))
-        .withColumn("block_parity", (F.sum(quotes).over(in_file) - quotes) % 2)
+        _with_quote_state(blocks, in_file)
+        .withColumn("case", F.col("starts_quoted")[0])
         .withColumn("records_before", F.sum(started).over(in_file) - started)
-        .withColumn("header_ok", _is_header(_without_line_end(F.first("first_line", ignorenulls=True).over(in_file))))
-        .select("file_no", "block", "block_parity", "records_before", "header_ok")
+        .withColumn("reason", _header_fault(_without_line_end(F.first("first_line", ignorenulls=True).over(in_file))))
+        .select("file_no", "block", "case", "records_before", "reason")
+    )
+    numbered = (
+        lines.join(stage(blocks), ["file_no", "block"])
+        .withColumn("record_no", F.col("records_before") + started - 1)
+        .where((F.col("record_no") > 0) & ((F.col("starts_quoted")[case] == 1) | ~is_blank))
     )
 
-    is_quoted = F.col("parity") != F.col("block_parity")
+    sizes = numbered.groupBy(*RECORD_POSITION).agg(F.sum(F.octet_length("value") + 1).alias("size"))
+    too_long = F.col("size").isNotNull()
     pieces = F.sort_array(F.collect_list(F.struct("block", "line_id", "value")))["value"]
     return (
-        lines.join(blocks, ["file_no", "block"])
-        .withColumn("record_no", F.col("records_before") + started - 1)
-        .where((F.col("record_no") > 0) & (is_quoted | ~is_blank))
-        .groupBy("file_no", "file_name", "header_ok", "record_no")
+        numbered.join(stage(sizes.where(F.col("size") > MAX_RECORD_BYTES)), list(RECORD_POSITION), "left")
+        .withColumn("reason", F.coalesce("reason", F.when(too_long, "record too long")))
+        .groupBy("file_no", "file_name", "reason", "record_no", F.when(too_long, F.col("block")).alias("piece"))
         .agg(_without_line_end(F.array_join(pieces, "\n")).alias("record"))
+        .drop("piece")
     )
 
 
@@ -108,18 +135,17 @@ def _without_line_end(text: Column) -> Column:
     return F.regexp_replace(text, r"\r\z", "")
 
 
-def _is_header(record: Column) -> Column:
-    return csv_text.split_fields(record) == F.lit(list(SCRAPED))
+def _header_fault(first_record: Column) -> Column:
+    return F.when(csv_text.split_fields(first_record) != F.lit(list(SCRAPED)), "unexpected header")
 
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``, with missing ones as null, and ``reason``, which says why the record cannot be read."""
     fields = F.transform(csv_text.split_fields(F.col("record")), lambda text: F.when(~is_missing_token(text), text))
-    reason = F.when(~F.col("header_ok"), "unexpected header").when(
-        F.size("fields") != len(SCRAPED), F.format_string(f"%d fields instead of {len(SCRAPED)}", F.size("fields"))
-    )
+    miscounted = F.format_string(f"%d fields instead of {len(SCRAPED)}", F.size("fields"))
+    reason = F.coalesce("reason", F.when(F.size("fields") != len(SCRAPED), miscounted))
     split = records.withColumns({"record_no": F.col("record_no").cast("bigint"), "fields": fields})
-    return evaluate_once(split).withColumn("reason", reason).drop("header_ok")
+    return evaluate_once(split).withColumn("reason", reason)
 
 
 def type_records(records: DataFrame) -> DataFrame:

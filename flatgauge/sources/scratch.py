@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,3 +67,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         folder.remove()
+
+
+def leaves_no_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a ``scratch_scope`` of its own. Its result must be a stored table or a few local rows."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *args: object, **kwargs: object) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return tidy_job

@@ -74,6 +74,7 @@ def files(sample_dir):
     misfits += [{"brut_m2": text} for text in ("110,5", "1e3", ".5", "5.", "-5.25", "Infinity")]
     misfits += [{"tarih": f"2024-02-{end}"} for end in ("29 23:59:59", "30 00:00:00", "01 24:00:00", "1 00:00:00")]
     titles = [record(baslik=text, url=text, ilan_no=str(index)) for index, text in enumerate(awkward_texts(300))]
+    stray_quote = record(baslik="55 TV").replace(" ", '" ')
     return {
         **{row["file_no"]: row["csv_text"] for row in read_rows(sample_dir, "scrape_files")},
         1: BYTE_ORDER_MARK + "\r\n\r\n".join([HEADER, *titles]),
@@ -82,6 +83,7 @@ def files(sample_dir):
         4: "\n".join([HEADER.replace("fiyat", "kira"), record()]),
         5: HEADER,
         6: "",
+        7: "\n".join([HEADER, stray_quote, *(record(fiyat=str(at)) for at in range(998))]),
     }
 
 
@@ -118,11 +120,33 @@ def test_large_files_read_in_blocks_give_the_same_records(spark, files, csv_dir,
         assert_same_rows(csv_files.ingest_scrape_csv(spark, "unused", csv_dir=csv_dir), typed_records(files))
 
 
-def test_files_with_the_same_number_are_refused(spark, tmp_path):
-    for name in ("a_1.csv", "b_01.csv"):
-        (tmp_path / name).write_text(HEADER)
-    with pytest.raises(ValueError, match="a_1.csv and b_01.csv"):
-        scrape_csv.records_of_folder(spark, str(tmp_path))
+def test_broken_quoting_gives_the_same_records_whole_and_in_blocks(spark, tmp_path, monkeypatch):
+    rng = random.Random(3)
+    for file_no in range(30):
+        text = "".join(rng.choices(['"', '""', ",", "\n", "\r\n", "\r", "x"], k=rng.randrange(300)))
+        (tmp_path / f"{file_no}.csv").write_bytes(f"{HEADER}\n{text}x".encode())
+    whole = scrape_csv.records_of_folder(spark, str(tmp_path)).collect()
+    monkeypatch.setattr(scrape_csv, "MAX_WHOLE_FILE_BYTES", 0)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        assert_same_rows(scrape_csv.records_of_folder(spark, str(tmp_path)), whole)
+
+
+def test_a_quote_that_is_never_closed_is_quarantined_in_pieces(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, record(), '"' + record(), *[record()] * 200]))
+    monkeypatch.setattr(scrape_csv, "MAX_WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(scrape_csv, "MAX_RECORD_BYTES", 1000)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
+        rows = scrape_csv.records_of_folder(spark, str(tmp_path)).collect()
+    assert {(row.record_no, row.reason) for row in rows} == {(1, None), (2, "record too long")}
+    assert max(len(row.record) for row in rows) < 1000 and sum(len(row.record.split("\n")) for row in rows) == 202
+
+
+def test_files_without_distinct_numbers_are_numbered_in_order(spark, tmp_path):
+    names = ["north.csv", "south.csv", "b_2.csv", "a_10.csv"]
+    for name in names:
+        (tmp_path / name).write_text(f"{HEADER}\n{record(baslik=name)}")
+    ingested = csv_files.ingest_scrape_csv(spark, "unused", csv_dir=str(tmp_path))
+    assert_same_rows(ingested.select("file_no", "baslik"), enumerate(names, 1))
 
 
 def test_inferred_types_follow_the_kinds_of_fields(spark, files, archive_dir):
