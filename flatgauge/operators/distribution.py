@@ -7,17 +7,21 @@ its positions in the sorted group. Every statistic is a plain aggregate over tha
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.frames import melt
 from flatgauge.functions import stats
-from flatgauge.operators.groups import top_rows, with_running_totals
+from flatgauge.operators.groups import attach_group_facts, running_totals_of_stored, top_rows
+from flatgauge.session import rows_per_task
 from flatgauge.sources.scratch import stage
 
 # Outlying values are listed for groups with at most this many outliers.
 MAX_LISTED_OUTLIERS = 10
+# The ranks of a sketch that brackets a percentile are off by at most n / accuracy.
+BRACKET_ACCURACY = 2_000
 
 
 def n_rows() -> Column:
@@ -73,16 +77,30 @@ def kurtosis() -> Column:
     return F.try_divide(_central_moment(4), F.pow(_central_moment(2), 2)) - 3
 
 
+def shape_of(mapped: Column, near_mean: Column) -> tuple[Column, Column]:
+    """Population skewness and excess kurtosis of a function of ``value``, leaving out its nulls.
+
+    The moments are taken in one pass, about a constant near the mean so that they do not cancel, and then centred.
+    """
+    weight = F.when(mapped.isNotNull(), F.col("weight"))
+    m1, m2, m3, m4 = (F.sum(weight * F.pow(mapped - near_mean, power)) / F.sum(weight) for power in range(1, 5))
+    variance = F.when(stats.varies(mapped), m2 - m1**2)
+    third, fourth = m3 - 3 * m1 * m2 + 2 * m1**3, m4 - 4 * m1 * m3 + 6 * m1**2 * m2 - 3 * m1**4
+    return F.try_divide(third, variance**1.5), F.try_divide(fourth, variance**2) - 3
+
+
 @dataclass(frozen=True)
 class Distribution:
     """The frequency table of a number in each group.
 
     ``table`` has the keys, each distinct ``value`` (null included), its number of rows ``weight``, the count
     of smaller values ``count_before``, and the group's ``count_total`` and ``sum_total`` of non-null values.
+    ``size`` is its number of rows.
     """
 
     keys: list[str]
     table: DataFrame
+    size: int
 
     @classmethod
     def of(
@@ -90,12 +108,32 @@ class Distribution:
     ) -> "Distribution":
         """Scan the rows once. With ``weight``, each row stands for that many."""
         size = F.count("*") if weight is None else F.sum(weight)
-        frequencies = rows.groupBy(*keys, value.alias("value")).agg(size.alias("weight"))
+        frequencies = stage(rows.groupBy(*keys, value.alias("value")).agg(size.alias("weight")))
         measures = {
             "count": F.when(F.col("value").isNotNull(), F.col("weight")).otherwise(0),
             "sum": F.col("value").cast("double") * F.col("weight"),
         }
-        return cls(list(keys), with_running_totals(frequencies, keys, ["value"], measures))
+        n = frequencies.count()
+        return cls(list(keys), running_totals_of_stored(frequencies, n, keys, ["value"], measures), n)
+
+    @classmethod
+    def around(cls, rows: DataFrame, keys: Sequence[str], value: Column, pcts: Sequence[int]) -> "Distribution":
+        """A far smaller table for continuous values, in which only counts and these percentiles are exact.
+
+        A sketch brackets each percentile, with a margin wider than its greatest error. Values outside all brackets
+        then move to the edge next below them, which changes no rank within a bracket. The rows are read twice.
+        """
+        values, margin = rows.select(*keys, value.alias("value")), 3 / BRACKET_ACCURACY
+        shares = [min(max(pct / 100 + side, 0.0), 1.0) for pct in pcts for side in (-margin, margin)]
+        sketched = values.groupBy(*keys).agg(
+            F.percentile_approx("value", shares, BRACKET_ACCURACY).alias("edges"), F.count("value").alias("key_rows")
+        )
+        # In a smaller group the margin would be less than the step to the neighbouring value.
+        bracketed = attach_group_facts(values, sketched.where(F.col("key_rows") > BRACKET_ACCURACY), keys, "value")
+        exact, edges = F.col("value"), [F.col("edges")[index] for index in range(len(shares))]
+        inside = F.coalesce(*(F.when(exact.between(low, high), exact) for low, high in batched(edges, 2)))
+        moved = F.greatest(F.array_min("edges"), *(F.when(edge <= exact, edge) for edge in edges))
+        return cls.of(bracketed, keys, F.when(exact.isNotNull(), F.coalesce(inside, moved, exact)))
 
     @classmethod
     def of_column(cls, rows: DataFrame, name: str) -> "Distribution":
@@ -120,9 +158,10 @@ class Distribution:
 
         The keys must not be null.
         """
-        groups = self.summarise(n_rows=n_rows(), **quartiles())
-        # Once the groups are staged the planner knows how few they are, and need not shuffle values by group.
-        groups = stage(groups.withColumns(stats.fences(F.col("q1"), F.col("q3"))))
+        groups = self.summarise(n_rows=n_rows(), **quartiles()).withColumns(stats.fences(F.col("q1"), F.col("q3")))
+        if self.size > rows_per_task(groups.sparkSession):
+            # Once the groups are staged the planner knows how few they are, and need not shuffle values by group.
+            groups = stage(groups)
         outlying = self.table.join(groups, self.keys).where(stats.is_outlier(F.col("value")))
         counts = outlying.groupBy(*self.keys).agg(n_rows().alias("n_outliers"))
         lowest = top_rows(outlying, self.keys, ["value"], MAX_LISTED_OUTLIERS)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from flatgauge.functions import metrics, stats
 from flatgauge.operators import distribution as dist
 from flatgauge.operators.cleaning import keep_first
-from flatgauge.operators.groups import attach_facts, with_earlier_minimum, with_rank
+from flatgauge.operators.groups import attach_facts, attach_group_facts, with_earlier_minimum, with_rank
 from flatgauge.operators.splitting import FOLDS
+from flatgauge.sources.scratch import stage
 
 # Logged trials whose scores are closer than this are tied.
 TIE_MARGIN = 1e-9
@@ -45,8 +46,20 @@ def residuals_by(residuals: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.avg(residual).alias("bias"),
         metrics.rmse(residual).alias("rmse"),
     )
-    medians = dist.Distribution.of(residuals, keys, F.abs(residual)).summarise(median_abs_error=dist.percentile(50))
-    return means.join(medians, list(keys))
+    errors = dist.Distribution.around(residuals, keys, F.abs(residual), [50])
+    return means.join(errors.summarise(median_abs_error=dist.percentile(50)), list(keys))
+
+
+def with_miss_limits(predicted: DataFrame, keys: Sequence[str], low_pct: int, high_pct: int) -> tuple[DataFrame, ...]:
+    """Each group's n_oof and percentiles ``low`` and ``high`` of its out-of-fold ``miss``, and its test rows with them.
+
+    The rows are read three times. The test rows of a large group are spread over many tasks.
+    """
+    out_of_fold, tested = (predicted.where(F.col("eval_set") == name) for name in ("oof", "test"))
+    misses = dist.Distribution.around(out_of_fold, keys, F.col("miss"), [low_pct, high_pct])
+    limits = stage(misses.summarise(n_oof=dist.n_rows(), low=dist.percentile(low_pct), high=dist.percentile(high_pct)))
+    facts = limits.join(tested.groupBy(*keys).agg(F.count("*").alias("key_rows")), list(keys))
+    return limits, attach_group_facts(tested, facts, keys, spread_by="row_no")
 
 
 def score_trials(trials: DataFrame, folds: int = FOLDS) -> DataFrame:

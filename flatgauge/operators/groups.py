@@ -54,6 +54,13 @@ def attach_facts(rows: DataFrame, facts: DataFrame, key: str, spread_by: str) ->
     return join_nulls_equal(left, right, [key, "_salt"], "left").drop("_salt")
 
 
+def attach_group_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """``attach_facts`` for a key of several columns."""
+    key = F.struct(*keys)
+    keyed_facts = facts.withColumn("_group", key).drop(*keys)
+    return attach_facts(rows.withColumn("_group", key), keyed_facts, "_group", spread_by).drop("_group")
+
+
 def with_group_minimum(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """Add the lowest value of ``column`` among the rows with the same key. Null keys form one group."""
     groups = rows.groupBy(key).agg(F.min(column).alias(name), F.count("*").alias("key_rows"))
@@ -62,15 +69,30 @@ def with_group_minimum(rows: DataFrame, key: str, column: str, name: str) -> Dat
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    measures: Mapping[str, Column],
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add each measure's sum over the group's earlier rows (``<name>_before``) and all (``<name>_total``).
 
     ``order`` must not tie within a group. A table that fits a task takes a plain window. A larger one is cut
-    into sorted slices that do: each is summed on its own and shifted by the slices before it.
+    into sorted slices that do: each is summed on its own and shifted by the slices before it. The rows are
+    stored and counted first, unless the caller knows that they are ``at_most`` as many as fit a task.
     """
-    rows = stage(rows)
-    slices = math.ceil(rows.count() / rows_per_task(rows.sparkSession))
+    limit = rows_per_task(rows.sparkSession)
+    if at_most is None or at_most > limit:
+        rows = stage(rows)
+        at_most = rows.count()
+    return running_totals_of_stored(rows, at_most, keys, order, measures)
+
+
+def running_totals_of_stored(
+    rows: DataFrame, size: int, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Column]
+) -> DataFrame:
+    """``with_running_totals`` for a table of known size that is cheap to read again."""
+    slices = math.ceil(size / rows_per_task(rows.sparkSession))
     if slices <= 1:
         return rows.withColumns({**_sums_before(keys, order, measures), **_group_sums(keys, measures)})
 
@@ -102,9 +124,11 @@ def _group_sums(keys: Sequence[str], measures: Mapping[str, Column]) -> dict[str
     return {f"{name}_total": F.sum(measure).over(group) for name, measure in measures.items()}
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], at_most: int | None = None
+) -> DataFrame:
     """Number all rows of each group from 1 in ``rank_no``, however large the group is."""
-    counted = with_running_totals(rows, keys, order, {"rows": F.lit(1)})
+    counted = with_running_totals(rows, keys, order, {"rows": F.lit(1)}, at_most)
     return counted.select(*rows.columns, (F.col("rows_before") + 1).cast("int").alias("rank_no"))
 
 

@@ -2,6 +2,9 @@
 
 A typed ``from_json`` would reject "5" for a number and accept 5 for a string. So members are read as variants,
 which keep their JSON type, and are coerced one by one. A member that does not fit is null and affects no other.
+
+Spark's parser guards itself against hostile input. A text counts as malformed if, even in an ignored member, it has a
+number of over 1,000 digits, a name of over 50,000 characters, a string of over 20 million or about 1,000 levels.
 """
 
 from collections.abc import Mapping

@@ -39,12 +39,14 @@ class PriceAnalysis:
     def _dummy_impact(self) -> DataFrame:
         prices = dist.Distribution.of(memberships(self.rows, [PRICE]), ["family", "category"], F.col(PRICE))
         impact = prices.summarise(n_rows=dist.n_rows(), mean_price=dist.mean(), median_price=dist.percentile(50))
-        return with_rank(impact, ["family"], [F.desc_nulls_last("mean_price"), "category"])
+        return with_rank(impact, ["family"], [F.desc_nulls_last("mean_price"), "category"], prices.size)
 
     def log_evaluation(self) -> DataFrame:
         """One row on the shape of the rent distribution before and after a log transform."""
         value = F.col("value")
-        plain = self._prices.summarise(
+        log_of_mean = F.log1p(F.greatest(F.try_divide("sum_total", "count_total"), F.lit(0)))
+        log_skewness, log_kurtosis = dist.shape_of(log_price(value), log_of_mean)
+        shapes = self._prices.summarise(
             n=dist.n_values(),
             mean_price=dist.mean(),
             median_price=dist.percentile(50),
@@ -56,16 +58,16 @@ class PriceAnalysis:
             kurtosis=dist.kurtosis(),
             skew_side=stats.grade(dist.skewness(), {"right": 0}, "left"),
             tail_weight=stats.grade(dist.kurtosis(), {"heavy": 0}, "light"),
+            log_skewness=log_skewness,
+            log_kurtosis=log_kurtosis,
         )
-        logs = dist.Distribution.of(self._prices.table, self._prices.keys, log_price(value), F.col("weight"))
-        logged = logs.summarise(log_skewness=dist.skewness(), log_kurtosis=dist.kurtosis())
         skew_gain = F.abs("skewness") - F.abs("log_skewness")
         gains = {
             "skew_gain": skew_gain,
             "kurtosis_gain": F.abs("kurtosis") - F.abs("log_kurtosis"),
             "log_recommended": skew_gain > 0,
         }
-        return plain.join(logged, "column_name").drop("column_name").withColumns(gains)
+        return shapes.drop("column_name").withColumns(gains)
 
     def percentiles(self) -> DataFrame:
         return self._prices.percentiles()

@@ -105,8 +105,11 @@ class Profile:
     def overview(self) -> DataFrame:
         """Per column: its type, kind, filled count, null share and exact number of distinct values."""
         if self.price:
-            others = [name for name in self.rows.columns if name not in self.categorical]
-            frequencies = self._frequencies(others).unionByName(self._category_frequencies())
+            others = [name for name in self.rows.columns if name not in (*self.categorical, *self.numeric)]
+            numbers = self._numbers.table.select("column_name", F.col("value").cast("string"), "weight")
+            frequencies = self._category_frequencies().union(numbers)
+            if others:
+                frequencies = frequencies.unionByName(self._frequencies(others))
         else:
             frequencies = self._frequencies(self.rows.columns)
         name, is_null = F.col("column_name"), F.col("category").isNull()
@@ -163,7 +166,8 @@ class Profile:
         is_value = F.col("category").isNotNull()
         measures = {"rows": F.col("n"), "values": is_value.cast("int")}
         order = [F.desc("n"), "category"]
-        ranked = with_running_totals(self._category_frequencies(), ["column_name"], order, measures)
+        at_most = self._prices_by_category.size if self.price else None
+        ranked = with_running_totals(self._category_frequencies(), ["column_name"], order, measures, at_most)
         return ranked.where(is_value).select(
             "column_name",
             "category",
@@ -178,7 +182,7 @@ class Profile:
             n_priced=dist.n_values(), mean_price=dist.mean(), median_price=dist.percentile(50)
         )
         order = [F.desc_nulls_last("mean_price"), "category"]
-        return with_rank(impact.dropna(subset=["category"]), ["column_name"], order)
+        return with_rank(impact.dropna(subset=["category"]), ["column_name"], order, self._prices_by_category.size)
 
     def correlations(self) -> DataFrame:
         """The full correlation matrix of the numeric columns, with strong pairs marked."""

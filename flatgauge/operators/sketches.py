@@ -1,5 +1,6 @@
 """Estimates from mergeable summaries of fixed size, for tables too large to count value by value."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,14 +38,20 @@ def estimate_percentiles(
 
 
 def estimate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows (column_name, n_filled, estimate)."""
+    """Rows (column_name, n_filled, estimate). The partitions' sketches are merged in two levels."""
 
-    def sketch(value: Column) -> dict[str, Column]:
+    def sketch(name: str) -> Column:
+        value = column_named(name)
         # Hashing first lets the sketch take any type, and keeps it from ignoring empty text.
         registers = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_REGISTER_BITS)
-        return {"n_filled": F.count(value), "estimate": F.hll_sketch_estimate(registers)}
-
-    return aggregate_each(rows.coalesce(MAX_SUMMARIES), columns, sketch)
+        return F.struct(F.lit(name).alias("column_name"), F.count(value).alias("n"), registers.alias("registers"))
+
+    bundles = rows.coalesce(MAX_SUMMARIES).groupBy(F.spark_partition_id() % math.isqrt(MAX_SUMMARIES))
+    sketches = bundles.agg(F.array(*map(sketch, columns)).alias("sketches")).select(F.inline("sketches"))
+    every_column = small_frame(rows.sparkSession, [(name, 0, None) for name in columns], sketches.schema.toNullable())
+    return sketches.union(every_column).groupBy("column_name").agg(
+        F.sum("n").alias("n_filled"), F.hll_sketch_estimate(F.hll_union_agg("registers")).alias("estimate")
+    )
 
 
 def estimate_category_medians(rows: DataFrame, columns: Sequence[str], measure: str) -> DataFrame:

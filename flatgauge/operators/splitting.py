@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatgauge.columns import ROW_ID
-from flatgauge.frames import collect_bounded, small_frame
+from flatgauge.frames import collect_bounded
 from flatgauge.functions import stats
 from flatgauge.functions.encoding import look_up
+from flatgauge.operators.groups import with_running_totals
 
 SEED = 42
 FOLDS = 5
@@ -75,15 +76,11 @@ def stratified_split(
 def count_split(split: DataFrame) -> DataFrame:
     """Per stratum: its rows in all, train and test, and its share of each of the three."""
     is_train = F.col("split") == "train"
-    counts = split.groupBy("stratum").agg(F.count("*"), F.count_if(is_train), F.count_if(~is_train))
-    strata = collect_bounded(counts, MAX_STRATA, "strata")
-    table = small_frame(split.sparkSession, strata, "stratum string, n_all bigint, n_train bigint, n_test bigint")
-    return table.withColumns(
-        {
-            f"{part}_pct": stats.percent(F.col(f"n_{part}"), F.lit(sum(stratum[index] for stratum in strata)))
-            for index, part in enumerate(("all", "train", "test"), 1)
-        }
-    )
+    parts = {"all": F.count("*"), "train": F.count_if(is_train), "test": F.count_if(~is_train)}
+    counts = split.groupBy("stratum").agg(*(count.alias(f"n_{part}") for part, count in parts.items()))
+    totals = with_running_totals(counts, [], ["stratum"], {part: F.col(f"n_{part}") for part in parts})
+    shares = {f"{part}_pct": stats.percent(F.col(f"n_{part}"), F.col(f"{part}_total")) for part in parts}
+    return totals.select(*counts.columns, *stats.named(shares))
 
 
 def fold_sizes(n: int, folds: int = FOLDS) -> list[int]:

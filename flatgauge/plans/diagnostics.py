@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.functions import metrics, stats
-from flatgauge.operators import distribution as dist
 from flatgauge.operators import evaluation
 from flatgauge.operators.blending import blend_weights
 from flatgauge.operators.groups import top_rows
 from flatgauge.plans.inputs import distinct_rows
-from flatgauge.sources.scratch import stage
+from flatgauge.sources.scratch import leaves_no_scratch, stage
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import Workspace
 
@@ -76,13 +75,11 @@ def rent_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ``coverage_pct`` is the share of hold-out rows for which it does.
     """
     predicted = _predictions(spark, data_dir).where(F.col("eval_set").isin("oof", "test")).dropna(subset=["y_pred"])
-    misses = dist.Distribution.of(predicted, [*RUN_MODEL, "eval_set"], -F.col("residual"))
-    limits = misses.summarise(n_oof=dist.n_rows(), low=dist.percentile(5), high=dist.percentile(95))
-    limits = stage(limits.where(F.col("eval_set") == "oof").drop("eval_set"))
-    tested = misses.table.where(F.col("eval_set") == "test").join(limits, list(RUN_MODEL))
-    n_covered = dist.n_rows_where(F.col("value").between(F.col("low"), F.col("high")))
+    misses = stage(predicted.select(*RUN_MODEL, "row_no", "eval_set", (-F.col("residual")).alias("miss")))
+    limits, tested = evaluation.with_miss_limits(misses, RUN_MODEL, 5, 95)
+    n_covered = F.count_if(F.col("miss").between(F.col("low"), F.col("high")))
     coverage = tested.groupBy(*RUN_MODEL).agg(
-        dist.n_rows().alias("n_test"), stats.percent(n_covered, dist.n_rows()).alias("coverage_pct")
+        F.count("*").alias("n_test"), stats.percent(n_covered, F.count("*")).alias("coverage_pct")
     )
     in_percent = [(F.expm1(side) * 100).alias(f"{side}_pct") for side in ("low", "high")]
     ranges = limits.select(*RUN_MODEL, "n_oof", *in_percent)
@@ -100,6 +97,7 @@ def trial_running_best(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.with_running_best(evaluation.score_trials(trials).drop("std_rmse"))
 
 
+@leaves_no_scratch
 def best_trial_parameters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each logged search's winning settings to the table ``best_trial_parameters``."""
     winners = evaluation.winning_trials(evaluation.score_trials(distinct_rows(spark, data_dir, "trial_log")))

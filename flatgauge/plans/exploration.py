@@ -8,7 +8,7 @@ from flatgauge.operators import sketches
 from flatgauge.operators.profile import Profile, null_report
 from flatgauge.plans.inputs import cleaned_listings
 from flatgauge.sources.schemas import SCRAPED
-from flatgauge.sources.scratch import stage
+from flatgauge.sources.scratch import leaves_no_scratch, stage
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import Workspace
 
@@ -32,6 +32,7 @@ def null_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None
     return report_nulls(Workspace(spark, out_dir), read_table(spark, data_dir, "listings"))
 
 
+@leaves_no_scratch
 def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Step 3: gather all exploratory statistics of the cleaned listings in one long table."""
     return report_exploration(Workspace(spark, out_dir), stage(_kept_columns(spark, data_dir)))

@@ -9,7 +9,7 @@ from flatgauge.operators import distribution as dist
 from flatgauge.operators.price_analysis import SIZE_FEATURES, PriceAnalysis, price_profile_by
 from flatgauge.operators.trimming import trim_until_stable
 from flatgauge.plans.inputs import cleaned_listings, encoded_listings
-from flatgauge.sources.scratch import stage
+from flatgauge.sources.scratch import leaves_no_scratch, stage
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import Workspace
 
@@ -22,6 +22,7 @@ def _rent_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return encoded_listings(spark, data_dir, [PRICE, *columns], keep=[])
 
 
+@leaves_no_scratch
 def model_eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Step 5: gather all analyses of the rent in one long table."""
     encoded = stage(_rent_with(spark, data_dir, *ENCODED_NUMBERS, *DUMMY_COLUMNS))

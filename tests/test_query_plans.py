@@ -4,14 +4,24 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from flatgauge.operators import distribution as dist
+from flatgauge.operators.evaluation import with_miss_limits
 from flatgauge.operators.groups import with_group_minimum
 from flatgauge.operators.splitting import stratified_split, with_folds
 from flatgauge.plans import diagnostics, exploration, inputs
 from flatgauge.session import ROWS_PER_TASK, scoped_settings
 from flatgauge.sources.tables import read_table
 
+SHUFFLED_JOINS = {
+    ROWS_PER_TASK: "10000",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def plan_of(rows, mode="simple"):
     in_full = scoped_settings(rows.sparkSession, {"spark.sql.debug.maxToStringFields": "1000"})
@@ -50,11 +60,26 @@ def test_rows_get_their_split_and_fold_without_a_shuffle(spark, sample_dir):
 
 def test_a_hot_key_of_a_join_is_spread_over_all_tasks(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 6)))
-    settings = {
-        ROWS_PER_TASK: "10000",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, SHUFFLED_JOINS):
         tasks = with_group_minimum(rows, "key", "id", "first").groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in tasks) < 1.5 * 30_000 / 8
+
+
+def test_the_test_rows_of_a_large_run_are_spread_over_all_tasks(spark):
+    run_id, eval_set = "if(id % 3 = 0, -1, id % 997) AS run_id", "if(id % 2 = 0, 'oof', 'test') AS eval_set"
+    rows = spark.range(60_000).selectExpr(run_id, "'m' AS model_name", "id AS row_no", eval_set, "sin(id) AS miss")
+    with scoped_settings(spark, SHUFFLED_JOINS):
+        _, tested = with_miss_limits(rows, ["run_id", "model_name"], 5, 95)
+        sizes = [size for _, size in tested.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 1.5 * 30_000 / 8
+
+
+def test_percentiles_of_continuous_values_are_exact_without_sorting_them_all(spark):
+    rows = spark.range(90_000).selectExpr("least(id div 2001, 2) AS part", "if(id = 7, null, tan(id)) AS x")
+    table = dist.Distribution.around(rows, ["part"], F.col("x"), [5, 50, 100])
+    found = table.summarise(n=dist.n_values(), **{f"p{pct}": dist.percentile(pct) for pct in (5, 50, 100)})
+    values = rows.toPandas().dropna().groupby("part").x
+    for part, n, *percentiles in found.collect():
+        group = values.get_group(part)
+        assert n == len(group) and percentiles == pytest.approx(np.percentile(group, [5, 50, 100]), rel=1e-9)
+    assert table.size < 3000
