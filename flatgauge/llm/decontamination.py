@@ -36,6 +36,7 @@ FILTER_BITS = 1 << 25
 # A word is a run of ASCII letters, digits and any other characters than ASCII.
 _WORD_TABLE = word_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()), fold_case=True)
 _FINGERPRINT = "window int, fingerprint long, position int, lead int, context binary"
+_SCANNED = f"key string, doc_id long, n_words long, found array<struct<{_FINGERPRINT}>>"
 
 
 def find_benchmark_overlap(
@@ -57,7 +58,7 @@ def find_benchmark_overlap(
 
     scan = partial(_document_fingerprints, windows=windows, gram=gram, bitmap=_bitmap_of(items))
     texts = documents.select(document_key().alias("key"), F.col("doc_id").cast("long"), "text")
-    scanned = stage(texts.mapInArrow(scan, f"key string, doc_id long, n_words long, found array<struct<{_FINGERPRINT}>>"))
+    scanned = stage(texts.mapInArrow(scan, _SCANNED))
 
     matches = _extended_hits(scanned.select("key", F.inline("found")), items)
     hits = matches.groupBy("key").agg(

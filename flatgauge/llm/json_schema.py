@@ -23,7 +23,8 @@ _BOUNDS = {
     "minItems": ("array", lambda value, bound: value >= bound),
     "maxItems": ("array", lambda value, bound: value <= bound),
 }
-KEYWORDS = {*_BOUNDS, "type", "enum", "const", "pattern", "anyOf", "items", "properties", "required", "additionalProperties"}
+_OBJECT_KEYWORDS = {"properties", "required", "additionalProperties"}
+KEYWORDS = {*_BOUNDS, *_OBJECT_KEYWORDS, "type", "enum", "const", "pattern", "anyOf", "items"}
 
 
 def violations(value: Column, schema: Schema, path: str = "$") -> Column:
@@ -42,6 +43,10 @@ def _nothing() -> Column:
     return F.array().cast("array<string>")
 
 
+def _violations_of_each(values: Column, schema: Schema, path: str) -> Column:
+    return F.flatten(F.transform(values, lambda value: violations(value, schema, path)))
+
+
 def _has_type(value: Column, name: str) -> Column:
     if name == "integer":
         return _has_type(value, "number") & (value.try_cast("double") % 1 == 0)
@@ -83,11 +88,11 @@ def _checks(value: Column, schema: Schema, path: str) -> Iterator[Column]:
         elif keyword == "anyOf":
             yield unless(F.array_min(F.array(*(F.size(violations(value, one)) for one in rule))) == 0, keyword)
         elif keyword == "items":
-            yield F.flatten(F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]")))
+            yield _violations_of_each(items, rule, f"{path}[]")
         elif keyword == "required":
             yield from (unless(F.map_contains_key(members, name), keyword, f"{path}.{name}") for name in rule)
         elif keyword == "properties":
             yield from (violations(members[name], inner, f"{path}.{name}") for name, inner in rule.items())
         elif keyword == "additionalProperties":
             extra = F.map_values(F.map_filter(members, lambda name, _: ~name.isin(list(properties))))
-            yield F.flatten(F.transform(extra, lambda one: violations(one, schema["additionalProperties"], f"{path}.*")))
+            yield _violations_of_each(extra, rule, f"{path}.*")

@@ -5,6 +5,8 @@ for each kind selects what to redact. Well-formed addresses, card numbers and in
 spans, are always selected.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from flatgauge.llm.spans import bind, reach_of
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
+@cache
 def default_span_model(spark: SparkSession) -> SpanModel:
-    """A model trained on made-up examples. Annotated texts of your own corpus will give a better one."""
+    """A model trained once per session on made-up examples. Annotated texts of your own corpus give a better one."""
     return train_span_model(made_up_examples(spark, MAX_EXAMPLES))
 
 

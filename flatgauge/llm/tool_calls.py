@@ -173,7 +173,8 @@ def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
     callers = calls.where(named).groupBy(*_LINK).agg(F.min(F.struct("place", "rank")).alias("first"))
     answers = messages.where(named).groupBy(*_LINK).agg(F.min("place").alias("answer"))
     linked = callers.join(answers.hint("shuffle_hash"), _LINK, "left")
-    return linked.select(*_LINK, F.col("first.place").alias("caller"), F.col("first.rank").alias("caller_rank"), "answer")
+    first = F.col("first")
+    return linked.select(*_LINK, first["place"].alias("caller"), first["rank"].alias("caller_rank"), "answer")
 
 
 def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:

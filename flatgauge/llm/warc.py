@@ -33,6 +33,7 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BATCH_BYTES = 8 << 20
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _RECORDS = (
     "archive string, offset long, record_type string, record_id string, refers_to string, url string, date string, "
@@ -64,7 +65,9 @@ def write_warc(
     write_binary_files(records.drop("content").mapInArrow(build, "content binary"), path, EMPTY_EXTENSION_FRAME)
 
 
-def read_warc(spark: SparkSession, path: str, strict: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, strict: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """One row for each record of the archives in a file, folder or pattern.
 
     ``payload`` is the block without its HTTP headers. A revisit has none, and its ``payload_bytes`` and
@@ -98,7 +101,7 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, original_
     }
     if is_revisit:
         headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original_id)}
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     return format_record(headers, http_head if is_revisit else http_head + payload)
 
 

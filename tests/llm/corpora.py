@@ -64,7 +64,8 @@ def write_odd_corpus(sample_dir: str, folder: Path) -> str:
         "benchmark": [{"item_id": 95 + at, "text": text} for at, text in enumerate(items)] * 2,
         "pages": [{"page_id": -at, "url": html and html[:20], "html": html} for at, html in enumerate(pages, 1)],
     }
-    return write_corpus(sample_dir, folder, **{name: read_rows(sample_dir, name) + extra.get(name, []) for name in TABLES})
+    tables = {name: read_rows(sample_dir, name) + extra.get(name, []) for name in TABLES}
+    return write_corpus(sample_dir, folder, **tables)
 
 
 def texts_by_id(data_dir: str) -> dict[int, str]:

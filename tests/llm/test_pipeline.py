@@ -15,7 +15,8 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, sample_
     texts = clean | junk | copies | {400: f"{prose(400, 90)} {item}", 500: f"{prose(500, 90)} ann@mail.example"}
     rows = [{"doc_id": at, "text": text, "lang": "en", "n_chars": len(text or "")} for at, text in texts.items()]
     labels = [{"doc_id": doc_id, "quality": int(doc_id in clean)} for doc_id in range(10, 230)]
-    data_dir = write_corpus(sample_dir, tmp_path, documents=rows, labels=labels, benchmark=[{"item_id": 1, "text": item}])
+    benchmark = [{"item_id": 1, "text": item}]
+    data_dir = write_corpus(sample_dir, tmp_path, documents=rows, labels=labels, benchmark=benchmark)
 
     results = []
 

@@ -36,7 +36,8 @@ def bits_apart(a, b):
 
 def test_the_query_equals_comparing_all_pairs(spark, corpus_dir, no_corpus_dir):
     prints = {doc_id: simhash(text) for doc_id, text in texts_by_id(corpus_dir).items()}
-    roots = lowest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if bits_apart(prints[a], prints[b]) <= 4])
+    close = [(a, b) for a, b in combinations(prints, 2) if bits_apart(prints[a], prints[b]) <= 4]
+    roots = lowest_reachable(prints, close)
     assert len(set(roots.values())) < len(set(prints.values()))
     expected = [(doc_id, f"{value:016x}", roots[doc_id]) for doc_id, value in prints.items()]
     assert_same_rows(queries.near_duplicate_groups(spark, corpus_dir), expected)

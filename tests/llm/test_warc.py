@@ -40,7 +40,8 @@ def test_archives_have_a_dictionary_and_read_back_whole_or_streamed(spark, tmp_p
     magic, size = struct.unpack_from("<II", archives[0])
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archives[0][8 : 8 + size]))
     plain = zstandard.ZstdDecompressor(dictionary).stream_reader(archives[0], read_across_frames=True).read()
-    assert len(archives) > 1 and magic == DICTIONARY_MAGIC and plain.count(b"WARC/1.1\r\n") == len(outcomes(archives[0]))
+    assert len(archives) > 1 and magic == DICTIONARY_MAGIC
+    assert plain.count(b"WARC/1.1\r\n") == len(outcomes(archives[0]))
     assert "ictionary" in outcomes(archives[0][8 + size :])[0]
 
 
@@ -87,5 +88,10 @@ def test_repeated_rows_nulls_small_payloads_and_clashing_columns(spark, tmp_path
     records = read_warc(spark, str(tmp_path / "out"))
     assert_same_rows(
         records.select(page_id_of("record_id"), "url", "payload_bytes", page_id_of("refers_to")),
-        [*[(2, "u", 4, None)] * 2, (None, "a%20b%0D%0AX:%20%C3%A9", 4, 2), (3, "about:blank", 0, None), (4, "u", 0, None)],
+        [
+            *[(2, "u", 4, None)] * 2,
+            (None, "a%20b%0D%0AX:%20%C3%A9", 4, 2),
+            (3, "about:blank", 0, None),
+            (4, "u", 0, None),
+        ],
     )
