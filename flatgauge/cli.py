@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -16,12 +17,14 @@ from flatgauge.plans import (
     exploration,
     features,
     prices,
+    saved_models,
     serving,
     splits,
     training,
     workflow,
 )
-from flatgauge.session import build_session
+from flatgauge.session import build_session, scoped_settings
+from flatgauge.sources.lookups import STANDARD_LABELS
 from flatgauge.sources.scratch import scratch_scope
 from flatgauge.streaming import feed, refitting, requests
 from flatgauge.streaming.runtime import Pace
@@ -36,6 +39,7 @@ _MODULES = (
     splits,
     training,
     experiments,
+    saved_models,
     serving,
     diagnostics,
     feed,
@@ -50,6 +54,17 @@ _TEXT_OPTIONS = {
     "csv_dir": "read the scrape from the CSV files in this folder",
     "requests_path": "JSON Lines file or folder with one request per line",
     "run_id": "name of the run; repeat it to continue a stopped run",
+    "step": "name of the step",
+    "cleaned_table": "stored table of cleaned listings: cleaned or first_captures",
+    "settings_table": "train with a stored winner: tuned_settings or best_trial_parameters",
+    "options_path": "Parquet table of the request options, instead of form_options",
+}
+_SIZE_OPTIONS = {
+    "trees": "trees of a forest",
+    "forest_depth": "greatest depth of a forest's trees",
+    "forest_leaf_rows": "fewest rows in a forest's leaves",
+    "rounds": "most boosting rounds",
+    "trials": "trials of a search",
 }
 
 
@@ -66,29 +81,39 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(f"--{option.replace('_', '-')}", required=required, help=text)
         if "budget" in parameters:
             command.add_argument("--quick", action="store_true", help="train small models, for a trial run")
+            for option, text in _SIZE_OPTIONS.items():
+                command.add_argument(f"--{option.replace('_', '-')}", type=int, help=text)
+            command.add_argument("--trial-rounds", type=int, nargs=2, help="fewest and most rounds of a trial")
+        if "study_id" in parameters:
+            command.add_argument("--study-id", type=int, help="study whose winner to use; by default the highest")
         if "pace" in parameters:
             command.add_argument("--interval", help="keep running, and look for new files this often: '1 minute'")
             command.add_argument("--files-per-batch", type=int, help="take at most this many files in one batch")
-            command.add_argument("--max-delay", help="forget delivery ids after this long: '3 days'")
+        command.add_argument("--standard-labels", action="store_true", help="use them where a lookup table is absent")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 
+def job_arguments(options: argparse.Namespace) -> dict[str, object]:
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    arguments = {name: given[name] for name in (*_TEXT_OPTIONS, "study_id") if name in given}
+    if "quick" in options:
+        sizes = {name: given[name] for name in (*_SIZE_OPTIONS, "trial_rounds") if name in given}
+        arguments["budget"] = replace(QUICK if options.quick else FULL, **sizes)
+    if "interval" in options:
+        arguments["pace"] = Pace(options.interval, options.files_per_batch)
+    return arguments
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("flatgauge").setLevel(logging.INFO)
 
-    parameters = {name: getattr(options, name) for name in _TEXT_OPTIONS if name in options}
-    if "quick" in options:
-        parameters["budget"] = QUICK if options.quick else FULL
-    if "interval" in options:
-        parameters["pace"] = Pace(options.interval, options.files_per_batch, options.max_delay)
-
     spark = build_session(options.master)
-    with scratch_scope(spark):
-        result = JOBS[options.job](spark, **parameters)
+    with scratch_scope(spark), scoped_settings(spark, {STANDARD_LABELS: "true"} if options.standard_labels else {}):
+        result = JOBS[options.job](spark, **job_arguments(options))
         if options.save:
             result.write.parquet(options.save)
         else:

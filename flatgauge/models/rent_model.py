@@ -1,7 +1,7 @@
 """A fitted model together with the list of features that it expects."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -44,8 +44,13 @@ def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class RentModel:
+    """Trees and their features, with the settings, the number of rows and the digest of the rows that made them."""
+
     trees: GBTRegressionModel | RandomForestRegressionModel
     features: Sequence[str]
+    settings: Mapping[str, float] | None = None
+    n_fit: int | None = None
+    rows_digest: int | None = None
 
     @property
     def size(self) -> int:
@@ -74,10 +79,11 @@ class RentModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         self.trees.write().session(spark).save(f"{folder}/trees")
         description = {"kind": type(self.trees).__name__, "features": list(self.features)}
+        description |= {"settings": self.settings, "n_fit": self.n_fit, "rows_digest": self.rows_digest}
         files.write_text(spark, f"{folder}/features.json", json.dumps(description, ensure_ascii=False, indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RentModel":
         description = json.loads(files.read_text(spark, f"{folder}/features.json"))
-        trees = _TREE_MODELS[description["kind"]].read().session(spark).load(f"{folder}/trees")
-        return cls(trees, description["features"])
+        trees = _TREE_MODELS[description.pop("kind")].read().session(spark).load(f"{folder}/trees")
+        return cls(trees, **description)

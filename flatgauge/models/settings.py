@@ -10,6 +10,8 @@ from flatgauge.operators.splitting import SEED
 UNPRUNED = 30
 # Candidate thresholds per feature.
 MAX_BINS = 64
+# Memory for split statistics. The more there is, the more nodes of a forest one pass over the rows can grow.
+FOREST_STATISTICS_MB = 512
 
 
 def _feature_strategy(share: float) -> str:
@@ -27,6 +29,9 @@ class BoostedTrees:
     feature_share: float = 1.0
     min_leaf_rows: int = 1
 
+    def most_nodes(self, n_rows: int) -> int:
+        return 2 * self.rounds * min(2**self.tree_depth, n_rows // self.min_leaf_rows)
+
     def estimator(self) -> GBTRegressor:
         return GBTRegressor(
             maxIter=self.rounds,
@@ -48,6 +53,10 @@ class Forest:
     max_depth: int = UNPRUNED
     resample_rows: bool = True
     feature_share: float = 1.0
+    min_leaf_rows: int = 1
+
+    def most_nodes(self, n_rows: int) -> int:
+        return 2 * self.trees * min(2**self.max_depth, n_rows // self.min_leaf_rows)
 
     def estimator(self) -> RandomForestRegressor:
         return RandomForestRegressor(
@@ -55,8 +64,10 @@ class Forest:
             maxDepth=self.max_depth,
             bootstrap=self.resample_rows,
             featureSubsetStrategy=_feature_strategy(self.feature_share),
-            minInstancesPerNode=1,
+            minInstancesPerNode=self.min_leaf_rows,
             maxBins=MAX_BINS,
+            cacheNodeIds=True,
+            maxMemoryInMB=FOREST_STATISTICS_MB,
             seed=SEED,
         )
 
@@ -78,12 +89,13 @@ class Budget:
     rounds: int = 1000
     trials: int = 75
     trial_rounds: tuple[int, int] = (200, 1000)
+    forest_leaf_rows: int = 1
 
     def limit(self, settings: BoostedTrees) -> BoostedTrees:
         return replace(settings, rounds=min(settings.rounds, self.rounds))
 
     def forest(self) -> Forest:
-        return Forest(self.trees, self.forest_depth)
+        return Forest(self.trees, self.forest_depth, min_leaf_rows=self.forest_leaf_rows)
 
     def families(self) -> dict[str, Settings]:
         """The models to compare.
@@ -100,5 +112,6 @@ class Budget:
         }
 
 
+# What every job uses unless it is told otherwise, and a small one for trying a job out.
 FULL = Budget()
 QUICK = Budget(trees=10, forest_depth=8, rounds=10, trials=3, trial_rounds=(4, 8))

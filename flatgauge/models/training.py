@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from contextlib import nullcontext
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from threading import Lock
 from typing import Any
 
 import numpy as np
@@ -26,6 +28,10 @@ SMALL_PARTITION_ROWS = 20_000
 FULL_PARTITION_ROWS = 500_000
 PARTITIONS_BEFORE_GROWING = 32
 
+# MLlib keeps a growing model in the application's own memory, so those that can exceed this size take turns.
+MAX_CONCURRENT_NODES = 2_000_000
+_LARGE_FIT = Lock()
+
 FOLD_METRICS_SCHEMA = "model_name string, fold int, n_fit bigint, n_valid bigint, rmse double, mae double, r2 double"
 
 
@@ -41,9 +47,14 @@ class TrainingSet:
     rows: DataFrame
     features: Sequence[str]
     n_rows: int
+    digest: int
 
     def fit(self, settings: Settings) -> RentModel:
-        return RentModel(settings.estimator().fit(self.rows), self.features)
+        return RentModel(self._grow(settings, self.rows), self.features, asdict(settings), self.n_rows, self.digest)
+
+    def _grow(self, settings: Settings, rows: DataFrame) -> Model:
+        with _LARGE_FIT if settings.most_nodes(self.n_rows) > MAX_CONCURRENT_NODES else nullcontext():
+            return settings.estimator().fit(rows)
 
     def without(self, dropped: Sequence[str]) -> "TrainingSet":
         """The same rows and folds with fewer features."""
@@ -58,11 +69,16 @@ class TrainingSet:
         def run(fold: int) -> Any:
             held_out = F.col("fold") == fold
             fit_rows = self.rows.where(~held_out)
-            return use(settings.estimator().fit(fit_rows), fit_rows, self.rows.where(held_out))
+            return use(self._grow(settings, fit_rows), fit_rows, self.rows.where(held_out))
 
         return [partial(run, fold) for fold in range(1, FOLDS + 1)]
 
 
+def count_and_digest(engineered: DataFrame) -> tuple[int, int]:
+    """The number of rows, and a digest of their ids and targets that does not depend on their order."""
+    return tuple(engineered.agg(F.count("*"), F.bit_xor(F.xxhash64(ROW_ID, TARGET))).first())
+
+
 def training_set(engineered: DataFrame, features: Sequence[str], folds: bool = True) -> TrainingSet:
     """Prepare stored rows for training.
 
@@ -70,14 +86,14 @@ def training_set(engineered: DataFrame, features: Sequence[str], folds: bool = T
     then give equal models, whatever their files or the size of the cluster. A checkpoint keeps that layout safe
     from lost executors, and keeps the wide feature plan out of the thousands of tasks that a fit launches.
     """
-    n_rows = engineered.count()
+    n_rows, digest = count_and_digest(engineered)
     if n_rows < (FOLDS if folds else 1):
         raise ValueError(f"Too few priced listings to train on: {n_rows}")
     kept = [ROW_ID, "fold"] if folds else [ROW_ID]
     dealt = with_folds(engineered) if folds else engineered
     laid_out = dealt.repartition(_partitions_for(n_rows), ROW_ID).sortWithinPartitions(ROW_ID)
     rows = with_feature_vector(laid_out, features).select(*kept, F.col(TARGET).alias("label"), "features")
-    return TrainingSet(checkpoint(rows), features, n_rows)
+    return TrainingSet(checkpoint(rows), features, n_rows, digest)
 
 
 def _predictions(model: Model, _: DataFrame, held_out: DataFrame) -> DataFrame:

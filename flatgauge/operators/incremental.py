@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatgauge.columns import KEPT_COLUMNS, REPEAT_KEYS
+from flatgauge.columns import KEPT_COLUMNS, REPEAT_KEYS, ROW_ID
 from flatgauge.frames import small_frame
 from flatgauge.operators.cleaning import keep_first
 from flatgauge.operators.groups import join_nulls_equal
@@ -37,6 +37,12 @@ def feed_captures(feed: DataFrame) -> DataFrame:
     return feed.withColumnRenamed("feed_seq", "origin_seq").withColumn("origin", F.lit("feed"))
 
 
+def with_row_id(captures: DataFrame) -> DataFrame:
+    """Add one id for captures of both origins. These number their rows separately, so the feed's become negative."""
+    own = F.col("origin_seq")
+    return captures.withColumn(ROW_ID, F.when(F.col("origin") == "feed", -1 - own).otherwise(own))
+
+
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_nulls_equal(rows, keys, keys.columns, "left_anti")
 
@@ -112,7 +118,8 @@ class FirstCaptures(_GrowingTable):
                     partial(self._known_keys, "rows", captures, ["url"]),
                 ],
             )
-            new_numbers = _without(keep_first(captures, "ilan_no", ["origin_seq"]), known_numbers)
+            firsts = keep_first(captures.select(*self.PARTS["rows"]), "ilan_no", ["origin_seq"])
+            new_numbers = stage(_without(firsts, known_numbers))
             survivors = _without(keep_first(new_numbers, "url", ["origin_seq"]), known_urls)
             self._add(rows=survivors, numbers=new_numbers)
 

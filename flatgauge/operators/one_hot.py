@@ -4,8 +4,8 @@ Between steps a row carries only the name of its true column per family, in ``<f
 boolean form is made where it is stored or fed to a model, so shuffles stay narrow.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +17,37 @@ from flatgauge.functions import stats
 from flatgauge.functions.encoding import look_up
 from flatgauge.functions.text import column_named
 from flatgauge.operators.groups import with_rank
-from flatgauge.session import scoped_settings
 
 # Each category becomes a column. Beyond this many, the labels need cleaning rather than encoding.
 MAX_ONE_HOT_COLUMNS = 10_000
 
+_CASE_SENSITIVE = "spark.sql.caseSensitive"
 
-def exact_column_names(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block for work on wide tables, in which names that differ only in case are different columns."""
-    return scoped_settings(spark, {"spark.sql.caseSensitive": "true"})
+
+def exact_names_session(spark: SparkSession) -> SparkSession:
+    """A session for wide tables, in which names that differ only in case are different columns.
+
+    It has the settings of the given one, which stays as it is for the other threads and streams that use it.
+    """
+    if spark.conf.get(_CASE_SENSITIVE) == "true":
+        return spark
+    exact = spark.newSession()
+    for name, value in (spark.conf.getAll | {_CASE_SENSITIVE: "true"}).items() - exact.conf.getAll.items():
+        if exact.conf.isModifiable(name) or name.startswith("spark.flatgauge."):
+            exact.conf.set(name, value)
+    return exact
+
+
+def with_exact_names(rows: DataFrame) -> DataFrame:
+    """The same rows in an ``exact_names_session``."""
+    exact, view = exact_names_session(rows.sparkSession), f"rows_{uuid.uuid4().hex}"
+    if exact is rows.sparkSession:
+        return rows
+    rows.createGlobalTempView(view)
+    try:
+        return exact.table(f"{exact.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        exact.catalog.dropGlobalTempView(view)
 
 
 def dummy(family: str) -> Column:
@@ -96,7 +118,7 @@ class OneHotLayout:
         taken = set(self.names) & set(encoded.columns)
         if taken:
             raise ValueError(f"One-hot columns would hide existing columns: {', '.join(sorted(taken))}")
-        return encoded.select("*", *(is_set(name).alias(name) for name in self.names))
+        return with_exact_names(encoded).select("*", *(is_set(name).alias(name) for name in self.names))
 
     def position(self, family: str) -> Column:
         """Which of the family's columns is true, counted from 0; null if none is."""
@@ -119,5 +141,4 @@ def decode(wide: DataFrame, family: str, keep: Sequence[str], first_if_none: boo
     label = F.coalesce(*(F.when(column_named(name), text) for name, text in zip(names, labels, strict=True)), no_label)
     fallback = F.lit(labels[0]) if first_if_none and labels else no_label
     decoded = {f"decoded_{family}": F.coalesce(label, fallback), "all_false": label.isNull()}
-    with exact_column_names(wide.sparkSession):
-        return wide.select(*keep, *stats.named(decoded))
+    return with_exact_names(wide).select(*keep, *stats.named(decoded))

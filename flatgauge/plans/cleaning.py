@@ -15,7 +15,7 @@ from flatgauge.operators.linking import linked_groups
 from flatgauge.operators.profile import Profile
 from flatgauge.plans.inputs import cleaned_listings, distinct_rows
 from flatgauge.session import run_concurrently
-from flatgauge.sources.scratch import stage
+from flatgauge.sources.scratch import leaves_no_scratch, stage
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import Workspace
 
@@ -108,6 +108,7 @@ def merge_feed_keep_first(spark: SparkSession, data_dir: str, out_dir: str | Non
     return table.read().select(*CAPTURE_ID, "ilan_no", *KEPT_COLUMNS)
 
 
+@leaves_no_scratch
 def upsert_latest_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each listing's newest capture in the table ``latest_captures``. Late captures only add to its count."""
     table = LatestCaptures(Workspace(spark, out_dir).versions("tables/latest_captures"))

@@ -15,7 +15,7 @@ from flatgauge.sources.csv_export import read_csv, write_csv
 from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.schemas import SCRAPED
 from flatgauge.sources.scrape_csv import RECORD_POSITION
-from flatgauge.sources.scratch import scratch_scope, stage
+from flatgauge.sources.scratch import leaves_no_scratch, scratch_scope, stage
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import Workspace
 
@@ -48,14 +48,19 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str, csv_dir: str | No
     return scrape_csv.infer_column_types(scrape_records(spark, data_dir, csv_dir))
 
 
+@leaves_no_scratch
 def csv_to_training_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Ingest, clean, encode and engineer the scraper's CSV files, and return the rows that have a target."""
-    workspace = Workspace(spark, out_dir)
-    ingested = store_ingested(workspace, scrape_records(spark, data_dir, csv_dir))
+    records = scrape_records(spark, data_dir, csv_dir)
+    return store_training_table(Workspace(spark, out_dir), records, Lookups(spark, data_dir))
+
+
+def store_training_table(workspace: Workspace, records: DataFrame, lookups: Lookups) -> DataFrame:
+    ingested = store_ingested(workspace, records)
     cleaned = store_cleaned(workspace, ingested, RECORD_POSITION)
-    transformed, layout = store_transformed(workspace, cleaned, Lookups(spark, data_dir), RECORD_POSITION)
+    transformed, layout = store_transformed(workspace, cleaned, lookups, RECORD_POSITION)
     return priced(store_engineered(workspace, transformed, layout))
 
 

@@ -13,20 +13,19 @@ from flatgauge.models.rent_model import feature_values, model_features
 from flatgauge.operators import encoding
 from flatgauge.operators.cleaning import remove_repeats
 from flatgauge.operators.correlation import correlate_all, prune_correlated
-from flatgauge.operators.one_hot import OneHotLayout, category_table, exact_column_names
+from flatgauge.operators.one_hot import OneHotLayout, category_table
 from flatgauge.operators.profile import basic_statistics
 from flatgauge.plans.inputs import WITHOUT_DUMMIES, cleaned_listings, encoded_listings, engineered_listings, priced
 from flatgauge.session import run_concurrently
 from flatgauge.sources.lookups import Lookups
-from flatgauge.sources.scratch import stage
+from flatgauge.sources.scratch import leaves_no_scratch, stage
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import SnapshotTable, Workspace
 
 
 def store_wide(table: SnapshotTable, rows: DataFrame, layout: OneHotLayout) -> DataFrame:
     """Write rows with their boolean one-hot columns, and return them as stored without those columns."""
-    with exact_column_names(table.spark):
-        table.replace(layout.expand(rows))
+    table.replace(layout.expand(rows))
     return table.read(rows.schema)
 
 
@@ -66,6 +65,7 @@ def _added_column_statistics(engineered: DataFrame) -> DataFrame:
     return basic_statistics(engineered, [TARGET, *DERIVED_FEATURES]).drop("n")
 
 
+@leaves_no_scratch
 def transform_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Step 4: encode the cleaned listings' labels as numbers, booleans and one-hot columns."""
     cleaned = stage(cleaned_listings(spark, data_dir).select(ROW_ID, *KEPT_COLUMNS))
@@ -73,12 +73,14 @@ def transform_listings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return transformed
 
 
+@leaves_no_scratch
 def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Step 6: make the log rent the target and add ratio, floor and age features."""
     encoded = stage(encoded_listings(spark, data_dir))
     return store_engineered(Workspace(spark, out_dir), encoded, OneHotLayout.fit(encoded))
 
 
+@leaves_no_scratch
 def fit_one_hot_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and store the ordered one-hot columns, so that scoring uses the same ones as training."""
     return store_categories(Workspace(spark, out_dir), encoded_listings(spark, data_dir, DUMMY_COLUMNS))
@@ -125,6 +127,7 @@ def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prune_correlated(priced(engineered_listings(spark, data_dir, WITHOUT_DUMMIES)), PLAIN_FEATURES, TARGET)
 
 
+@leaves_no_scratch
 def union_encoded_scrapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stack the separately encoded scrape and feed in the table ``stacked``, and count each one-hot column.
 
@@ -146,10 +149,10 @@ def union_encoded_scrapes(spark: SparkSession, data_dir: str, out_dir: str | Non
         n_true, n_filled = F.count_if(flag), F.count(flag)
         return {"n_true": n_true, "n_false": n_filled - n_true, "n_null": F.count("*") - n_filled}
 
-    with exact_column_names(spark):
-        stack = in_scrape.expand(scrape).unionByName(in_feed.expand(feed), allowMissingColumns=True)
-        stored = Workspace(spark, out_dir).table("stacked").replace(stack)
-        counts = stage(aggregate_each(stored, sorted({*in_scrape.names, *in_feed.names}), count_values))
+    stack = in_scrape.expand(scrape).unionByName(in_feed.expand(feed), allowMissingColumns=True)
+    stored = Workspace(spark, out_dir).table("stacked").replace(stack)
+    counted = aggregate_each(stored, sorted({*in_scrape.names, *in_feed.names}), count_values)
+    counts = small_frame(spark, counted.collect(), counted.schema)
     name = F.col("column_name")
     found_in = F.when(~name.isin(in_feed.names), "scrape").when(~name.isin(in_scrape.names), "feed").otherwise("both")
     return counts.select(name, found_in.alias("found_in"), "n_true", "n_false", "n_null")

@@ -42,6 +42,6 @@ def distinct_rows(spark: SparkSession, data_dir: str, name: str, columns: Sequen
     return read_table(spark, data_dir, name).select(*columns).distinct()
 
 
-def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validated_requests(spark: SparkSession, data_dir: str, options_path: str | None = None) -> DataFrame:
     parsed = parse_bodies(distinct_rows(spark, data_dir, "price_requests"))
-    return validate(parsed, Lookups(spark, data_dir).offered_labels)
+    return validate(parsed, Lookups(spark, data_dir, options_path).offered_labels)

@@ -16,17 +16,16 @@ from flatgauge.frames import as_rows
 from flatgauge.functions import stats
 from flatgauge.functions.features import derived_features
 from flatgauge.models.rent_model import RentModel, feature_values, model_features
-from flatgauge.models.settings import QUICK, Budget
 from flatgauge.operators.encoding import encode
-from flatgauge.operators.one_hot import OneHotLayout, category_of, exact_column_names
+from flatgauge.operators.one_hot import OneHotLayout, category_of, with_exact_names
 from flatgauge.operators.profile import basic_statistics
 from flatgauge.operators.requests import parse_bodies, replay_as_requests, serving_features, validate
 from flatgauge.plans import inputs
-from flatgauge.plans.training import PRODUCTION_MODEL, load_model, production_model
+from flatgauge.plans.training import PRODUCTION_MODEL, load_model
 from flatgauge.session import run_concurrently
 from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.schemas import REQUEST_FIELDS, ddl
-from flatgauge.sources.scratch import stage
+from flatgauge.sources.scratch import leaves_no_scratch, stage
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import Workspace
 
@@ -56,9 +55,8 @@ class Answers:
 
     def add(self, scored: DataFrame, rejected: DataFrame, label: str) -> None:
         """Append to both tables. An answer that was already given under this label stands."""
-        for table, rows in ((self.scored, scored), (self.rejected, rejected)):
-            if not table.exists(label):
-                table.append(rows, label)
+        self.scored.append(scored, label)
+        self.rejected.append(rejected, label)
 
     def read(self, **extra_types: str) -> DataFrame:
         """One row per request from both tables, with any further columns of the scored table."""
@@ -84,9 +82,12 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_bodies(requests).drop("body_json")
 
 
-def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options_path: str | None = None
+) -> DataFrame:
     """Sort requests into the tables ``accepted_requests`` and ``rejected_requests``, naming what is wrong."""
-    workspace, verdicts = Workspace(spark, out_dir), stage_verdicts(inputs.validated_requests(spark, data_dir))
+    workspace = Workspace(spark, out_dir)
+    verdicts = stage_verdicts(inputs.validated_requests(spark, data_dir, options_path))
     workspace.table("accepted_requests").replace(verdicts.where("accepted").select(*ACCEPTED_COLUMNS))
     workspace.table("rejected_requests").replace(rejections(verdicts))
     return verdicts.select("request_id", "accepted", "violations")
@@ -101,28 +102,22 @@ def request_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
             lambda: stage(_accepted_requests(spark, data_dir).select("request_id", *PLAIN_FEATURES, *DUMMY_COLUMNS)),
         ],
     )
-    with exact_column_names(spark):
-        aligned = requests.select("request_id", *stats.named(feature_values(model_features(layout))))
-        Workspace(spark, out_dir).table("request_features").replace(aligned)
+    aligned = with_exact_names(requests).select("request_id", *stats.named(feature_values(model_features(layout))))
+    Workspace(spark, out_dir).table("request_features").replace(aligned)
     positions = {f"{family}_position": layout.position(family) for family in ONE_HOT_FAMILIES}
     return requests.select("request_id", "toplam_oda", *DERIVED_FEATURES, *stats.named(positions))
 
 
-def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK) -> DataFrame:
+@leaves_no_scratch
+def score_requests(spark: SparkSession, data_dir: str, out_dir: str, options_path: str | None = None) -> DataFrame:
     """Answer every request once: with a rent in ``requests_scored``, or with reasons in ``requests_rejected``.
 
-    A later run on the same ``out_dir`` answers only the requests that are new.
+    ``out_dir`` must hold a production model. A later run on it answers only the requests that are new.
     """
     workspace = Workspace(spark, out_dir)
-    answers, offered = Answers(workspace, "requests"), Lookups(spark, data_dir).offered_labels
+    model, answers = load_model(workspace, PRODUCTION_MODEL), Answers(workspace, "requests")
     waiting = inputs.distinct_rows(spark, data_dir, "price_requests").join(answers.read(), "request_id", "left_anti")
-    model, verdicts = run_concurrently(
-        spark,
-        [
-            lambda: production_model(workspace, data_dir, budget),
-            lambda: stage_verdicts(validate(parse_bodies(waiting), offered)),
-        ],
-    )
+    verdicts = stage_verdicts(validate(parse_bodies(waiting), Lookups(spark, data_dir, options_path).offered_labels))
     answers.add(estimates(verdicts, model), rejections(verdicts), workspace.run_id)
     return answers.read().drop("received_at")
 
@@ -139,16 +134,14 @@ def estimate_rents(spark: SparkSession, requests_path: str, out_dir: str) -> Dat
     return scored.select("body_json", "accepted", "violations", price)
 
 
-def score_feed_listings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK
-) -> DataFrame:
-    """Compare each new capture's asking rent with the production model's estimate, in ``scored_listings``."""
+def score_feed_listings(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Compare each new capture's asking rent with the saved production model's estimate, in ``scored_listings``."""
     workspace = Workspace(spark, out_dir)
     feed = inputs.distinct_rows(spark, data_dir, "listing_feed", ["feed_seq", "ilan_no", *KEPT_COLUMNS])
     features = encode(feed, Lookups(spark, data_dir), keep=["feed_seq", "ilan_no"]).withColumns(derived_features())
     asked, estimate = F.col(PRICE), F.col("predicted_price")
     gap = F.when((asked > 0) & (estimate > 0), stats.percent(asked - estimate, estimate))
-    scored = production_model(workspace, data_dir, budget).price(features)
+    scored = load_model(workspace, PRODUCTION_MODEL).price(features)
     return workspace.table("scored_listings").replace(
         scored.select("feed_seq", "ilan_no", asked, estimate, gap.alias("gap_pct"))
     )

@@ -1,10 +1,10 @@
 """Jobs that compare, tune, evaluate and save rent models.
 
-Called on their own they prepare their rows from the raw tables and default to the ``QUICK`` budget. Pass
-``budget=FULL`` for full-size models. Every result says which size was used.
+These prepare their rows from the raw tables; ``workflow.run_step`` starts from stored ones. Models have their full
+size unless a smaller ``budget`` is given, and every result says which size was used.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatgauge.columns import ROW_ID, TARGET
@@ -12,15 +12,15 @@ from flatgauge.frames import small_frame
 from flatgauge.functions import metrics, stats
 from flatgauge.functions.encoding import look_up
 from flatgauge.models.rent_model import RentModel, model_features
-from flatgauge.models.search import search
-from flatgauge.models.settings import QUICK, TUNED, BoostedTrees, Budget, Forest
-from flatgauge.models.training import TrainingSet, cross_validate, out_of_fold, training_set
+from flatgauge.models.search import search, settings_of
+from flatgauge.models.settings import FULL, TUNED, BoostedTrees, Budget, Forest
+from flatgauge.models.training import TrainingSet, count_and_digest, cross_validate, out_of_fold, training_set
 from flatgauge.operators.evaluation import log_and_price_metrics_by, metrics_by, rank_models
 from flatgauge.operators.one_hot import OneHotLayout
-from flatgauge.plans.inputs import engineered_listings, priced
+from flatgauge.plans.inputs import priced
 from flatgauge.plans.splits import rows_of, split_listings
 from flatgauge.session import run_concurrently
-from flatgauge.sources.scratch import stage
+from flatgauge.sources.scratch import leaves_no_scratch
 from flatgauge.sources.workspace import Workspace
 
 # The final model has seen only the train rows, so it can be tested. The production model has seen all rows.
@@ -39,12 +39,22 @@ def load_model(workspace: Workspace, name: str) -> RentModel:
     return RentModel.load(workspace.spark, workspace.versions(name).current())
 
 
-def production_model(workspace: Workspace, data_dir: str, budget: Budget) -> RentModel:
-    """Load the saved production model. A workspace without one first gets one from the listings."""
-    if not workspace.versions(PRODUCTION_MODEL).exists():
-        engineered = stage(engineered_listings(workspace.spark, data_dir))
-        save_model(workspace, PRODUCTION_MODEL, fit_on_priced(engineered, budget.limit(TUNED)))
-    return load_model(workspace, PRODUCTION_MODEL)
+def saved_winner(workspace: Workspace, table: str, study_id: int | None = None) -> Row | None:
+    """The winning trial in ``tuned_settings`` or ``best_trial_parameters``: of that study, or of the highest."""
+    winners = workspace.table(table).read()
+    if study_id is not None:
+        winners = winners.where(F.col("study_id") == study_id)
+    return (winners.orderBy(F.desc("study_id")) if "study_id" in winners.columns else winners).first()
+
+
+def tuned_settings(workspace: Workspace, budget: Budget, table: str | None, study_id: int | None) -> BoostedTrees:
+    """The settings of a search's saved winner or, without a table of winners, the standing ``TUNED`` ones."""
+    if table is None:
+        return budget.limit(TUNED)
+    winner = saved_winner(workspace, table, study_id)
+    if winner is None:
+        raise LookupError(f"The table {table} has no such winner")
+    return budget.limit(settings_of(winner))
 
 
 def fit_on_priced(engineered: DataFrame, settings: BoostedTrees) -> RentModel:
@@ -116,9 +126,14 @@ def store_oof_and_final(workspace: Workspace, data: TrainingSet, settings: Boost
     return predictions
 
 
-def report_holdout(workspace: Workspace, test: DataFrame) -> DataFrame:
-    """Score the test rows with the saved final model, and compare with the saved out-of-fold predictions."""
+def report_holdout(workspace: Workspace, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Score the test rows with the saved final model, and compare with the saved out-of-fold predictions.
+
+    A model fitted on other rows than ``train`` may have seen the test rows, and is refused.
+    """
     model = load_model(workspace, FINAL_MODEL)
+    if (model.n_fit, model.rows_digest) != count_and_digest(train):
+        raise ValueError(f"The model in {workspace.root}/{FINAL_MODEL} was fitted on other train rows")
     oof = metrics_by(workspace.table("oof_predictions").read(), []).first()
     scores = log_and_price_metrics_by(predict_target(model, test), [])
     report = scores.select(
@@ -152,24 +167,27 @@ def train_rows(spark: SparkSession, data_dir: str) -> TrainingSet:
     return training_set(rows_of(split, "train"), model_features(layout))
 
 
+@leaves_no_scratch
 def forest_baseline_cv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Step 8: cross-validate a random forest as the baseline that other models must beat."""
     data = train_rows(spark, data_dir)
     return report_forest(Workspace(spark, out_dir), data, budget.forest())
 
 
+@leaves_no_scratch
 def compare_model_families(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Step 9: rank three kinds of boosted trees and extra trees on the same folds."""
     data = train_rows(spark, data_dir)
     return report_families(Workspace(spark, out_dir), data, budget)
 
 
+@leaves_no_scratch
 def tune_boosted_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Step 10: search for the boosted-tree settings with the lowest cross-validated error."""
     data = train_rows(spark, data_dir)
@@ -177,43 +195,58 @@ def tune_boosted_model(
 
 
 def oof_and_final_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    budget: Budget = FULL,
+    settings_table: str | None = None,
+    study_id: int | None = None,
 ) -> DataFrame:
     """Step 11: predict every train row out of fold, and save the model fitted on all train rows.
 
     Test rows are listed too, without fold and prediction.
     """
-    settings = budget.limit(TUNED)
+    workspace = Workspace(spark, out_dir)
+    settings = tuned_settings(workspace, budget, settings_table, study_id)
     split, layout = split_listings(spark, data_dir)
     data = training_set(rows_of(split, "train"), model_features(layout))
-    train = store_oof_and_final(Workspace(spark, out_dir), data, settings).withColumn("split", F.lit("train"))
+    train = store_oof_and_final(workspace, data, settings).withColumn("split", F.lit("train"))
     test = rows_of(split, "test").select(ROW_ID, F.lit("test").alias("split"), F.col(TARGET).alias("y_true"))
     return train.unionByName(test, allowMissingColumns=True).select(
         ROW_ID, "split", "fold", "y_true", F.col("y_pred").alias("y_pred_oof"), F.lit(settings.rounds).alias("rounds")
     )
 
 
+@leaves_no_scratch
 def evaluate_holdout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
-    """Step 12: test the final model on the held-out rows, and check that it generalises.
+    """Step 12: test the saved final model on the held-out rows, and check that it generalises.
 
-    Step 11 runs first, because a model saved from other listings may have seen today's test rows.
+    Only an output folder without a final model first gets one, as in step 11.
     """
     workspace = Workspace(spark, out_dir)
     split, layout = split_listings(spark, data_dir)
-    data = training_set(rows_of(split, "train"), model_features(layout))
-    store_oof_and_final(workspace, data, budget.limit(TUNED))
-    return report_holdout(workspace, rows_of(split, "test"))
+    train, test = rows_of(split, "train"), rows_of(split, "test")
+    if not workspace.versions(FINAL_MODEL).exists():
+        store_oof_and_final(workspace, training_set(train, model_features(layout)), budget.limit(TUNED))
+    return report_holdout(workspace, train, test)
 
 
+@leaves_no_scratch
 def refit_production_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    budget: Budget = FULL,
+    settings_table: str | None = None,
+    study_id: int | None = None,
 ) -> DataFrame:
     """Step 13: fit the model that answers requests, on train and test rows together."""
+    workspace = Workspace(spark, out_dir)
+    settings = tuned_settings(workspace, budget, settings_table, study_id)
     split, layout = split_listings(spark, data_dir)
-    train, test = rows_of(split, "train"), rows_of(split, "test")
-    return store_production(Workspace(spark, out_dir), train, test, layout, budget.limit(TUNED))
+    return store_production(workspace, rows_of(split, "train"), rows_of(split, "test"), layout, settings)
 
 
 JOBS = (

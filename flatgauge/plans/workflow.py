@@ -1,7 +1,8 @@
-"""All thirteen steps in one run, from the raw scrape to the production model."""
+"""The thirteen steps from the raw scrape to the production model, each working on stored output."""
 
 import logging
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -10,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatgauge.columns import ROW_ID
+from flatgauge.columns import KEPT_COLUMNS, ROW_ID
 from flatgauge.frames import small_frame
 from flatgauge.models.rent_model import model_features
-from flatgauge.models.search import settings_of
-from flatgauge.models.settings import QUICK, TUNED, BoostedTrees, Budget
+from flatgauge.models.search import TRIAL_COLUMNS
+from flatgauge.models.settings import FULL, BoostedTrees, Budget
 from flatgauge.models.training import TrainingSet, training_set
 from flatgauge.operators.evaluation import metrics_by
-from flatgauge.operators.one_hot import OneHotLayout, exact_column_names
+from flatgauge.operators.incremental import CAPTURE_ID, FirstCaptures, with_row_id
+from flatgauge.operators.one_hot import OneHotLayout, exact_names_session
 from flatgauge.plans import cleaning, csv_files, exploration, features, prices, splits, training
+from flatgauge.plans.diagnostics import TRIAL_SETTINGS
+from flatgauge.sources import files
 from flatgauge.sources.lookups import Lookups
+from flatgauge.sources.schemas import ddl
 from flatgauge.sources.scrape_csv import RECORD_POSITION
 from flatgauge.sources.scratch import scratch_scope
 from flatgauge.sources.tables import read_table
@@ -47,6 +52,25 @@ STATUS_SCHEMA = (
     "step_no int, step_name string, status string, rows_in bigint, rmse double, seconds double, error string"
 )
 
+RETRAINING_STEPS = (
+    "transform_listings",
+    "engineer_features",
+    "split_train_test",
+    "oof_and_final_model",
+    "evaluate_holdout",
+    "refit_production_model",
+)
+RETRAINING_COLUMNS = {
+    "study_id": "bigint",
+    **{name: TRIAL_COLUMNS[name] for name in ("trial", *TRIAL_SETTINGS)},
+    "rounds_used": "int",
+    **dict.fromkeys(("n_cleaned", "n_train", "n_test"), "bigint"),
+    "n_features": "int",
+    **dict.fromkeys(("oof_rmse", "log_rmse", "log_r2", "delta"), "double"),
+    "verdict": "string",
+    "fit_rmse": "double",
+}
+
 
 class StepFailed(RuntimeError):
     """A step raised an error. The steps after it have not run."""
@@ -63,9 +87,11 @@ class Steps:
 
     workspace: Workspace
     data_dir: str
-    csv_dir: str | None
-    budget: Budget
-    use_search_winner: bool
+    budget: Budget = FULL
+    csv_dir: str | None = None
+    cleaned_table: str = "cleaned"
+    settings_table: str | None = None
+    study_id: int | None = None
 
     @cached_property
     def _listings(self) -> DataFrame:
@@ -86,15 +112,20 @@ class Steps:
 
     def _narrow(self, name: str) -> DataFrame:
         """A stored wide table without its boolean one-hot columns."""
-        table, one_hot = self.workspace.table(name), set(self._layout.names)
-        with exact_column_names(self.workspace.spark):
-            stored = table.read().schema
+        table = self.workspace.table(name)
+        stored = exact_names_session(table.spark).read.parquet(table.current()).schema
+        one_hot = set(self._layout.names)
         return table.read(StructType([field for field in stored if field.name not in one_hot]))
 
+    def _cleaned(self) -> DataFrame:
+        """The cleaned table, which is a plain one or one that the feed has been merged into."""
+        table = self.workspace.table(self.cleaned_table)
+        if not files.exists(table.spark, f"{table.current()}/rows"):
+            return table.read()
+        return with_row_id(FirstCaptures(table).read().select(*CAPTURE_ID, *KEPT_COLUMNS))
+
     def _tuned(self) -> BoostedTrees:
-        if self.use_search_winner:
-            return settings_of(self.workspace.table("tuned_settings").read().first())
-        return self.budget.limit(TUNED)
+        return training.tuned_settings(self.workspace, self.budget, self.settings_table, self.study_id)
 
     def null_analysis_report(self) -> Outcome:
         exploration.report_nulls(self.workspace, self._listings)
@@ -105,13 +136,14 @@ class Steps:
         return Outcome(self._listings.count())
 
     def eda_report(self) -> Outcome:
-        cleaned = self.workspace.table("cleaned").read()
-        exploration.report_exploration(self.workspace, cleaned)
+        cleaned = self._cleaned()
+        exploration.report_exploration(self.workspace, cleaned.drop(*CAPTURE_ID))
         return Outcome(cleaned.count())
 
     def transform_listings(self) -> Outcome:
-        cleaned = self.workspace.table("cleaned").read()
-        features.store_transformed(self.workspace, cleaned, Lookups(self.workspace.spark, self.data_dir))
+        cleaned = self._cleaned()
+        ids = [name for name in (ROW_ID, *CAPTURE_ID) if name in cleaned.columns]
+        features.store_transformed(self.workspace, cleaned, Lookups(self.workspace.spark, self.data_dir), ids)
         return Outcome(cleaned.count())
 
     def model_eda_report(self) -> Outcome:
@@ -144,7 +176,7 @@ class Steps:
         return Outcome(self._train_rows.n_rows, metrics_by(predictions, []).first().rmse)
 
     def evaluate_holdout(self) -> Outcome:
-        report = training.report_holdout(self.workspace, self._narrow("test")).first()
+        report = training.report_holdout(self.workspace, self._narrow("train"), self._narrow("test")).first()
         return Outcome(report.n_test, report.log_rmse)
 
     def refit_production_model(self) -> Outcome:
@@ -153,14 +185,17 @@ class Steps:
         return Outcome(report.first().n_total)
 
 
-def run_steps(steps: Steps) -> DataFrame:
+def run_steps(steps: Steps, names: Sequence[str]) -> DataFrame:
     """Run the steps that this run id has not finished, updating the report ``step_status`` after each."""
     workspace, spark = steps.workspace, steps.workspace.spark
     history = workspace.reports("step_status").read(f"{STATUS_SCHEMA}, run_id string")
     finished = history.where((F.col("run_id") == workspace.run_id) & (F.col("status") == "ok")).drop("run_id")
     lines = sorted(finished.collect())
+    done = {line.step_name for line in lines}
 
-    for step_no, name in list(enumerate(STEPS, 1))[len(lines) :]:
+    for step_no, name in enumerate(STEPS, 1):
+        if name in done or name not in names:
+            continue
         log.info("Run %s, step %d: %s", workspace.run_id, step_no, name)
         started = time.monotonic()
         try:
@@ -181,18 +216,70 @@ def run_all_steps(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     run_id: str | None = None,
     csv_dir: str | None = None,
-    use_search_winner: bool = True,
+    settings_table: str | None = None,
 ) -> DataFrame:
     """Run all thirteen steps and return their status. The first failure is logged and raises ``StepFailed``.
 
     Passing the ``run_id`` of a stopped run continues it at its first unfinished step. With ``csv_dir``, the
     scrape is ingested from that folder instead of being read from the table ``listings``. Steps 11 to 13 use
-    the settings that won step 10 or, without ``use_search_winner``, the standing ``TUNED`` settings.
+    the standing ``TUNED`` settings or, with ``settings_table="tuned_settings"``, those that won step 10.
     """
-    return run_steps(Steps(Workspace(spark, out_dir, run_id), data_dir, csv_dir, budget, use_search_winner))
+    steps = Steps(Workspace(spark, out_dir, run_id), data_dir, budget, csv_dir, settings_table=settings_table)
+    return run_steps(steps, STEPS)
 
 
-JOBS = (run_all_steps,)
+def run_step(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    step: str,
+    budget: Budget = FULL,
+    csv_dir: str | None = None,
+    cleaned_table: str = "cleaned",
+    settings_table: str | None = None,
+    study_id: int | None = None,
+) -> DataFrame:
+    """Run one step on what the steps before it have stored in ``out_dir``, and return its status.
+
+    From step 3 on, only the lookup tables are read from ``data_dir``. A stored input that is absent is named in
+    ``StepFailed``.
+    """
+    if step not in STEPS:
+        raise ValueError(f"The steps are {', '.join(STEPS)}")
+    steps = Steps(Workspace(spark, out_dir), data_dir, budget, csv_dir, cleaned_table, settings_table, study_id)
+    return run_steps(steps, [step])
+
+
+def retrain_from_stored_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    budget: Budget = FULL,
+    run_id: str | None = None,
+    cleaned_table: str = "first_captures",
+    settings_table: str = "best_trial_parameters",
+    study_id: int | None = None,
+) -> DataFrame:
+    """Take a stored cleaned table and a search's saved winner to a tested production model.
+
+    Both tables lie in ``out_dir``: by default those of ``merge_feed_keep_first`` and ``best_trial_parameters``, or
+    else ``cleaned`` and ``tuned_settings``. The report ``retraining`` has one row, or none if there is no winner.
+    """
+    workspace, lines = Workspace(spark, out_dir, run_id), []
+    winner = training.saved_winner(workspace, settings_table, study_id)
+    if winner:
+        steps = Steps(workspace, data_dir, budget, None, cleaned_table, settings_table, study_id)
+        first_step = min(run_steps(steps, RETRAINING_STEPS).collect())
+        holdout, production = (
+            spark.read.parquet(workspace.reports(name).current()).first() for name in ("holdout", "production_refit")
+        )
+        facts = holdout.asDict() | production.asDict() | winner.asDict()
+        facts |= {"rounds_used": production.rounds, "n_cleaned": first_step.rows_in}
+        lines.append([facts.get(name) for name in RETRAINING_COLUMNS])
+    return workspace.report("retraining", small_frame(spark, lines, ddl(RETRAINING_COLUMNS)))
+
+
+JOBS = (run_all_steps, run_step, retrain_from_stored_tables)

@@ -1,6 +1,5 @@
 """The small vocabulary tables that encoders and request rules depend on."""
 
-import logging
 from functools import cached_property
 
 from pyspark.sql import Row, SparkSession
@@ -12,28 +11,31 @@ from flatgauge.sources.schemas import LOOKUP_TABLES, ddl
 from flatgauge.sources.standard_labels import STANDARD_TABLES
 from flatgauge.sources.tables import table_path
 
-log = logging.getLogger(__name__)
+# Whether the standard labels stand in for a data folder's missing tables of rooms, heating and ordinal codes.
+STANDARD_LABELS = "spark.flatgauge.standardLabels"
 
 # Vocabularies are written by hand and do not grow with the data. They become literals in the plan.
 MAX_LOOKUP_ROWS = 10_000
 
 
 class Lookups:
-    """The vocabularies of a data folder. Each is read when it is first needed.
+    """The vocabularies of a data folder. Each is read when it is first needed."""
 
-    Where the folder has no table for rooms, heating or ordinal codes, the standard labels apply.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, options_path: str | None = None) -> None:
         self._spark = spark
         self._data_dir = data_dir
-
-    def _load(self, name: str) -> list[Row]:
-        path, schema = table_path(self._data_dir, name), LOOKUP_TABLES[name]
-        if name in STANDARD_TABLES and not files.exists(self._spark, path):
-            log.warning("Using the standard %s, because %s does not exist", name, path)
-            return [Row(*schema)(*values) for values in STANDARD_TABLES[name]]
-        return collect_bounded(self._spark.read.schema(ddl(schema)).parquet(path), MAX_LOOKUP_ROWS, f"rows in {name}")
+        self._options_path = options_path
+
+    def _load(self, name: str, path: str | None = None) -> list[Row]:
+        path, schema = path or table_path(self._data_dir, name), LOOKUP_TABLES[name]
+        if files.exists(self._spark, path):
+            rows = self._spark.read.schema(ddl(schema)).parquet(path)
+            return collect_bounded(rows, MAX_LOOKUP_ROWS, f"rows in {name}")
+        if name not in STANDARD_TABLES:
+            raise FileNotFoundError(path)
+        if self._spark.conf.get(STANDARD_LABELS, "false") != "true":
+            raise FileNotFoundError(f"{path} does not exist. Set {STANDARD_LABELS}=true to use the standard labels")
+        return [Row(*schema)(*values) for values in STANDARD_TABLES[name]]
 
     @cached_property
     def _room_layouts(self) -> list[Row]:
@@ -49,8 +51,8 @@ class Lookups:
 
     @cached_property
     def offered_labels(self) -> dict[str, list[str]]:
-        """The heating groups and neighbourhoods that the request form offers."""
-        options = self._load("form_options")
+        """The heating groups and neighbourhoods that the request form, or the table at ``options_path``, offers."""
+        options = self._load("form_options", self._options_path)
         return {name: [row.option_label for row in options if row.field_name == name] for name in ONE_HOT_FAMILIES}
 
     def room_counts(self, column: str) -> dict[str, float]:

@@ -53,6 +53,14 @@ ORDINAL_LABELS = {
     "kat_sayisi": {6: ("30 ve üzeri",)},
 }
 
+# What a request form shows for each ordinal field, in the order of the codes from 0.
+_FLOOR_BANDS = ("1–5", "6–10", "11–15", "16–20", "21–25", "26–29", "30+")
+FORM_LABELS = {
+    "bina_yasi": [f"{band} yıl" for band in ("0–5", "6–10", "11–15", "16–20", "21–25", "26–30", "31+")],
+    "kat_sayisi": [f"{band} kat" for band in _FLOOR_BANDS],
+    "bulundugu_kat": ["Bodrum Kat", "Zemin Kat", *(f"{band}. kat" for band in _FLOOR_BANDS), "Çatı Katı"],
+}
+
 STANDARD_TABLES = {
     "room_layouts": [(label, *counts, sum(counts)) for label, counts in ROOM_LAYOUTS.items()],
     "heating_groups": list(HEATING_GROUPS.items()),

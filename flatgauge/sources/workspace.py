@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from flatgauge.sources import files
 from flatgauge.sources.scratch import new_shared_path
 
 MARKER = "_COMPLETE"
+MERGE_WIDTH = 32
 _NUMBER_DIGITS = 8
 _ANY_NUMBER = "[0-9]" * _NUMBER_DIGITS
 
@@ -93,7 +95,7 @@ class SnapshotTable(Versions):
         """Make the rows the table's content and return them as stored."""
         with self.new() as folder:
             rows.write.parquet(folder, mode="append", partitionBy=partition_by)
-        return self._read([folder], rows.schema)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         return self._read([self.current()], schema)
@@ -113,11 +115,65 @@ class AppendTable(Versions):
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All parts. A table that has none can be read only with a schema."""
-        paths = list({version.label: version.path for version in self.complete()}.values())
+        paths = [version.path for version in self._live()]
         if not paths and not schema:
             raise FileNotFoundError(f"Nothing has been saved at {self.path}")
         return self._read(paths, schema)
 
+    def _live(self) -> list[Version]:
+        return list({version.label: version for version in self.complete()}.values())
+
+
+class CompactingTable(AppendTable):
+    """An ``AppendTable`` for endless writers, whose number of folders grows only with the logarithm of its appends.
+
+    ``MERGE_WIDTH`` parts of one tier are rewritten as one part of the next, which hides them from readers. Those that
+    this object wrote are removed at its next merge, when no reader should have them open any more. The newest part is
+    never merged, so a writer that resumes can still find its label.
+    """
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add the rows as one part and return them as stored. A part that exists under this label stands."""
+        if earlier := next(self.newest_first(label or self.run_id), None):
+            return self._read([earlier.path], rows.schema)
+        stored = super().append(rows, label)
+        for tier in count():
+            parts = [version for version in self._live() if _contents(version).tier == tier]
+            if len(parts) <= MERGE_WIDTH:
+                return stored
+            if tier == 0:
+                self._remove_hidden()
+            parts = parts[:MERGE_WIDTH]
+            with self.new(f"merged{tier + 1}-{_contents(parts[0]).first}-{_contents(parts[-1]).last}") as folder:
+                merged = self._read([part.path for part in parts], rows.schema)
+                merged.hint("rebalance").write.parquet(folder, mode="append")
+
+    def _live(self) -> list[Version]:
+        live = []
+        for version in sorted(self.complete(), key=lambda one: (_contents(one).first, -_contents(one).tier)):
+            if not live or _contents(version).first > _contents(live[-1]).last:
+                live.append(version)
+        return live
+
+    def _remove_hidden(self) -> None:
+        live = {version.number for version in self._live()}
+        for folder in [folder for folder in self._made if Version.at(folder.path).number not in live]:
+            self._made.remove(folder)
+            folder.remove()
+
+
+class _Contents(NamedTuple):
+    """How often a part's rows have been merged, and the numbers of the first and the last append that it holds."""
+
+    tier: int
+    first: int
+    last: int
+
+
+def _contents(version: Version) -> _Contents:
+    merged = re.fullmatch(r"merged(\d+)-(\d+)-(\d+)", version.label)
+    return _Contents(*map(int, merged.groups())) if merged else _Contents(0, version.number, version.number)
+
 
 class Workspace:
     """An output folder as one run sees it. Without ``root`` it is a new folder in the checkpoint folder."""
@@ -136,8 +192,8 @@ class Workspace:
     def table(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.root}/tables/{name}", self.run_id)
 
-    def append_table(self, name: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/tables/{name}", self.run_id)
+    def append_table(self, name: str) -> CompactingTable:
+        return CompactingTable(self.spark, f"{self.root}/tables/{name}", self.run_id)
 
     def reports(self, name: str) -> AppendTable:
         """The reports of this name from all runs, told apart by their ``run_id`` column."""

@@ -5,21 +5,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatgauge.columns import DUMMY_COLUMNS, KEPT_COLUMNS, PRICE
+from flatgauge.columns import DUMMY_COLUMNS, KEPT_COLUMNS, PRICE, REPEAT_KEYS
 from flatgauge.functions import stats
 from flatgauge.functions.text import is_missing_token
 from flatgauge.functions.time import micros, utc_day
 from flatgauge.operators.distribution import Distribution
 from flatgauge.operators.encoding import add_features, encode
-from flatgauge.operators.incremental import FirstCaptures, feed_captures
 from flatgauge.operators.one_hot import OneHotLayout
 from flatgauge.plans.features import store_categories
 from flatgauge.plans.inputs import cleaned_listings, encoded_listings
 from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.schemas import SCRAPED
+from flatgauge.sources.scratch import leaves_no_scratch, stage
 from flatgauge.sources.workspace import Workspace
-from flatgauge.streaming.horizon import HorizonFilter
-from flatgauge.streaming.runtime import BACKLOG, Pace, Stream
+from flatgauge.streaming.horizon import fresh_captures
+from flatgauge.streaming.runtime import BACKLOG, Pace, Stream, first_per_key
 
 HORIZON = timedelta(days=7)
 LATE_AFTER = timedelta(hours=48)
@@ -33,23 +33,35 @@ def stream_clean_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
 ) -> DataFrame:
     """Append a capture to ``cleaned_feed`` only the first time that its number and its address appear."""
-    workspace = Workspace(spark, out_dir)
-    stream, table = Stream(workspace, "cleaned_feed", pace), FirstCaptures(workspace.versions("tables/cleaned_feed"))
-    stream.for_each_batch(stream.read_feed(data_dir), lambda batch, _: table.merge(feed_captures(batch)))
-    return table.read().select(F.col("origin_seq").alias("feed_seq"), "ilan_no", *KEPT_COLUMNS)
+    stream = Stream(Workspace(spark, out_dir), "cleaned_feed", pace)
+    captures = stream.read_feed(data_dir).select("feed_seq", *REPEAT_KEYS, *KEPT_COLUMNS)
+    for key in REPEAT_KEYS:
+        captures = first_per_key(captures, key, "feed_seq")
+    return stream.append(captures.drop("url"))
 
 
 def stream_dedup_within_horizon(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG, horizon: timedelta = HORIZON
 ) -> DataFrame:
-    """Append a capture to ``fresh_captures`` only if its listing is new or was absent for over seven days."""
+    """Append a capture to ``fresh_captures`` only if its listing is new or was absent for over seven days.
+
+    Captures that come too late to be judged go to the quarantine ``late_captures``.
+    """
     workspace = Workspace(spark, out_dir)
-    stream, passed = Stream(workspace, "fresh_captures", pace), workspace.append_table("fresh_captures")
+    passed, late = workspace.append_table("fresh_captures"), workspace.append_table("late_captures")
+
+    def sort_out(batch: DataFrame, label: str) -> None:
+        judged = stage(batch)
+        for table, is_late in ((passed, False), (late, True)):
+            table.append(judged.where(F.col("is_late") == is_late).drop("is_late"), label)
+
+    stream = Stream(workspace, "fresh_captures", pace)
     captures = stream.read_feed(data_dir).select("feed_seq", "ilan_no", "received_at", "tarih", "mahalle", PRICE)
-    stream.for_each_batch(captures, HorizonFilter(passed, workspace.table("recent_listings"), horizon).apply)
+    stream.for_each_batch(fresh_captures(captures, horizon), sort_out)
     return passed.read(captures.schema)
 
 
+@leaves_no_scratch
 def stream_feed_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
 ) -> DataFrame:
@@ -72,7 +84,8 @@ def stream_daily_prices(
     Lateness is read from each row's own two times rather than from a watermark, so batching cannot change it.
     """
     stream = Stream(Workspace(spark, out_dir), "daily_prices", pace)
-    captures = _new_captures(stream, data_dir, "tarih", "mahalle", PRICE).dropna()
+    complete = stream.read_feed(data_dir).select("feed_seq", "received_at", "tarih", "mahalle", PRICE).dropna()
+    captures = stream.first_deliveries(complete, "feed_seq")
     is_late = F.unix_micros("received_at") - F.unix_micros("tarih") > micros(LATE_AFTER)
     rent = F.when(~is_late, F.col(PRICE))
     figures = {
@@ -109,6 +122,7 @@ def stream_null_monitor(
     return stream.keep_current(columns.select("arrival_day", "column_name", "n_rows", "n_null", "n_token", share))
 
 
+@leaves_no_scratch
 def stream_price_outliers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
 ) -> DataFrame:

@@ -1,59 +1,88 @@
-"""Suppressing repeated captures with a memory that does not grow without end.
+"""Suppressing repeated captures with keyed state that does not grow without end.
 
-Spark's watermarked deduplication counts its horizon from a key's first row and keeps an arbitrary row of a
-batch. Here every capture renews the horizon, and the earliest row is the one that passes.
+Spark's watermarked deduplication counts its horizon from a key's first row, keeps an arbitrary row of a batch and
+drops late rows unseen. Here every capture renews the horizon, the earliest row is the one that passes, and late rows
+are handed on with a mark.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from flatgauge.functions.time import micros, period_no
-from flatgauge.operators.groups import join_nulls_equal
-from flatgauge.sources.scratch import stage
-from flatgauge.sources.workspace import AppendTable, SnapshotTable
+from flatgauge.functions.time import micros
+from flatgauge.operators.tasks import ship_with_tasks
 
-# When each listing within the horizon was last received, in Unix microseconds.
-MEMORY_SCHEMA = "ilan_no bigint, last_seen bigint"
+ship_with_tasks(__name__)
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_VISITS = "ilan_no bigint, received bigint, feed_seq bigint, capture string, last_seen bigint, clock bigint"
 
-class HorizonFilter:
-    """Appends to ``passed`` the captures of listings that were absent for longer than the horizon.
 
-    First deliveries are expected in order of ``received_at``. A row received more than the horizon before the
-    newest remembered one is therefore taken for a redelivery.
+def fresh_captures(captures: DataFrame, horizon: timedelta) -> DataFrame:
+    """The streamed captures whose listing is new or was absent for longer than the horizon, with ``is_late``.
+
+    First deliveries are expected in order of ``received_at``. A late row was received more than the horizon before
+    one of an earlier batch. Its listing may be forgotten, so there is no telling whether it is fresh.
+    """
+    packed = captures.select(
+        "ilan_no",
+        F.unix_micros("received_at").alias("received"),
+        "feed_seq",
+        F.to_json(F.struct("*"), _EXACT_TIMES).alias("capture"),
+    )
+    visits = packed.mapInArrow(partial(_visits, horizon=micros(horizon)), _VISITS)
+    timed = visits.withColumn("clock", F.timestamp_micros("clock"))
+    judged = timed.withWatermark("clock", f"{micros(horizon)} microseconds").groupBy("ilan_no").applyInPandasWithState(
+        partial(_judge, horizon=micros(horizon)),
+        "capture string, is_late boolean",
+        "last_seen bigint",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return judged.select(F.inline(F.array(F.from_json("capture", captures.schema, _EXACT_TIMES))), "is_late")
+
+
+def _visits(batches: Iterator[pa.RecordBatch], horizon: int) -> Iterator[pa.RecordBatch]:
+    """Before the shuffle, cut each unbroken run of a listing's captures down to its first row and its last time.
+
+    Spark would drop a row whose ``clock`` lies behind the watermark, so only a copy of the newest visit has one.
     """
+    for batch in batches:
+        rows = batch.sort_by([(name, "ascending") for name in ("ilan_no", "received", "feed_seq")])
+        listings = rows["ilan_no"].dictionary_encode("encode").indices.to_numpy()
+        times = rows["received"].to_numpy()
+        breaks = np.flatnonzero((np.diff(listings) != 0) | (np.diff(times) > horizon))
+        firsts, last_seen = np.append(0, breaks + 1), times[np.append(breaks, -1)]
+        visits = rows.take(firsts).append_column("last_seen", pa.array(last_seen))
+        yield visits.append_column("clock", pa.nulls(len(visits), pa.int64()))
+        newest = visits.slice(last_seen.argmax(), 1)
+        yield newest.append_column("clock", newest["last_seen"])
+
 
-    def __init__(self, passed: AppendTable, memory: SnapshotTable, horizon: timedelta) -> None:
-        self.passed = passed
-        self.memory = memory
-        self.horizon = horizon
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Handle one batch. The output is written before the memory, so a repeat after any stop is safe."""
-        received, remembered = F.unix_micros("received_at"), self.memory.read_or_empty(MEMORY_SCHEMA)
-        # Within a period as long as the horizon, only a listing's first row can pass and only its last matters
-        # afterwards. So the window below sees one row per period, even for a heavily promoted listing.
-        first = F.min_by(F.struct(*batch.columns), F.struct("received_at", "feed_seq"))
-        periods = stage(
-            batch.where(self._is_recent(received, remembered))
-            .groupBy("ilan_no", period_no(F.col("received_at"), self.horizon).alias("period"))
-            .agg(first.alias("first"), F.max(received).alias("last_seen"))
-        )
-        if not self.passed.exists(label):
-            known = join_nulls_equal(periods, remembered.toDF("ilan_no", "remembered"), ["ilan_no"], "left")
-            by_period = Window.partitionBy("ilan_no").orderBy("period")
-            previous = F.greatest("remembered", F.lag("last_seen").over(by_period))
-            passes = previous.isNull() | (F.unix_micros("first.received_at") - previous > micros(self.horizon))
-            self.passed.append(known.withColumn("passes", passes).where("passes").select("first.*"), label)
-
-        sightings = remembered.unionByName(periods.select(remembered.columns))
-        recent = sightings.where(self._is_recent(F.col("last_seen"), sightings))
-        self.memory.replace(recent.groupBy("ilan_no").agg(F.max("last_seen").alias("last_seen")))
-        self.memory.retire_own_versions()
-
-    def _is_recent(self, moment: Column, sightings: DataFrame) -> Column:
-        """Whether the moment lies within the horizon of the newest sighting, if there is one."""
-        (newest,) = sightings.agg(F.max("last_seen")).first()
-        return F.lit(True) if newest is None else moment >= newest - micros(self.horizon)
+def _judge(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState, horizon: int) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
+    watermark_ms = state.getCurrentWatermarkMs()
+    (last_seen,) = state.getOption or (None,)
+    columns = ("received", "feed_seq", "capture", "last_seen")
+    visits = {visit for part in parts for visit in zip(*(part[name].tolist() for name in columns), strict=True)}
+    verdicts = {}
+    for received, _, capture, until in sorted(visits):
+        if watermark_ms and received < 1000 * watermark_ms:
+            verdicts[capture] = True
+        elif last_seen is None or received - last_seen > horizon:
+            verdicts[capture] = False
+        last_seen = until if last_seen is None else max(last_seen, until)
+    if not watermark_ms or last_seen >= 1000 * watermark_ms:
+        state.update((last_seen,))
+        state.setTimeoutTimestamp(max(last_seen // 1000, 1))
+    if verdicts:
+        yield pd.DataFrame({"capture": verdicts.keys(), "is_late": verdicts.values()})

@@ -6,12 +6,11 @@ from functools import lru_cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatgauge.columns import ROW_ID
 from flatgauge.frames import collect_bounded, union_all
 from flatgauge.models.rent_model import RentModel
-from flatgauge.models.settings import QUICK, TUNED, BoostedTrees, Budget
+from flatgauge.models.settings import FULL, TUNED, BoostedTrees, Budget
 from flatgauge.operators.encoding import add_features, encode
-from flatgauge.operators.incremental import FirstCaptures, feed_captures, scrape_captures
+from flatgauge.operators.incremental import FirstCaptures, feed_captures, scrape_captures, with_row_id
 from flatgauge.plans import serving
 from flatgauge.plans.training import fit_on_priced
 from flatgauge.session import run_concurrently
@@ -82,10 +81,8 @@ class RollingModels:
     def _fit(self, cutoff: int | None) -> RentModel:
         is_feed = F.col("origin") == "feed"
         known = self.listings.read().where(~is_feed | (F.unix_seconds("received_at") < F.lit(cutoff)))
-        # Scrape and feed number their rows separately, so feed rows take the negative ids.
-        numbered = known.withColumn(ROW_ID, F.when(is_feed, -1 - F.col("origin_seq")).otherwise(F.col("origin_seq")))
         with scratch_scope(self.spark):
-            return fit_on_priced(stage(add_features(encode(numbered, self.lookups))), self.settings)
+            return fit_on_priced(stage(add_features(encode(with_row_id(known), self.lookups))), self.settings)
 
     def _save(self, label: str, model: RentModel) -> None:
         with self.models.new(label) as folder:
@@ -101,7 +98,7 @@ def stream_refit_while_scoring(
     data_dir: str,
     out_dir: str | None = None,
     pace: Pace = BACKLOG,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     refit_every: timedelta = REFIT_EVERY,
 ) -> DataFrame:
     """Refit the model as the feed adds listings, and switch request scoring to each new model without a stop.

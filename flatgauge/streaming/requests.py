@@ -7,40 +7,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatgauge.functions.time import utc_hour
-from flatgauge.models.settings import QUICK, Budget
 from flatgauge.operators.requests import parse_bodies, validate
 from flatgauge.plans import serving
-from flatgauge.plans.training import production_model
+from flatgauge.plans.training import PRODUCTION_MODEL, load_model
 from flatgauge.sources.lookups import Lookups
 from flatgauge.sources.workspace import Workspace
 from flatgauge.streaming.runtime import BACKLOG, Pace, Stream, wait_for
 
 
-def _validated(stream: Stream, data_dir: str) -> DataFrame:
+def _validated(stream: Stream, data_dir: str, options_path: str | None = None) -> DataFrame:
     requests = stream.first_deliveries(stream.read_requests(data_dir), "request_id")
-    return validate(parse_bodies(requests), Lookups(stream.spark, data_dir).offered_labels)
+    return validate(parse_bodies(requests), Lookups(stream.spark, data_dir, options_path).offered_labels)
 
 
-def start_answering(stream: Stream, data_dir: str, estimate: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+def start_answering(
+    stream: Stream, data_dir: str, estimate: Callable[[DataFrame], DataFrame], options_path: str | None = None
+) -> StreamingQuery:
     """Start appending to the ``Answers`` that have the stream's name.
 
     ``estimate`` takes a batch of validated requests and returns the accepted ones with their rents.
     """
+    answers = serving.Answers(stream.workspace, stream.name)
 
     def answer(batch: DataFrame, label: str) -> None:
         verdicts = serving.stage_verdicts(batch)
-        serving.Answers(stream.workspace, stream.name).add(estimate(verdicts), serving.rejections(verdicts), label)
+        answers.add(estimate(verdicts), serving.rejections(verdicts), label)
 
-    return stream.start(stream.batch_writer(_validated(stream, data_dir), answer))
+    return stream.start(stream.batch_writer(_validated(stream, data_dir, options_path), answer))
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, out_dir: str, pace: Pace = BACKLOG, options_path: str | None = None
 ) -> DataFrame:
-    """Answer each request once as it arrives, with the production model loaded at the start."""
+    """Answer each request once as it arrives, with the production model loaded from ``out_dir`` at the start."""
     workspace = Workspace(spark, out_dir)
-    model, stream = production_model(workspace, data_dir, budget), Stream(workspace, "live_requests", pace)
-    wait_for(start_answering(stream, data_dir, lambda verdicts: serving.estimates(verdicts, model)))
+    model, stream = load_model(workspace, PRODUCTION_MODEL), Stream(workspace, "live_requests", pace)
+    wait_for(start_answering(stream, data_dir, lambda verdicts: serving.estimates(verdicts, model), options_path))
     return serving.Answers(workspace, stream.name).read()
 
 

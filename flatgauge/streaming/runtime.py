@@ -26,6 +26,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+BATCH_BYTES_PER_PARTITION = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -35,13 +36,11 @@ class Pace:
     With an ``interval``, such as "1 minute", it looks for new files that often until it is stopped. Without
     one it ends when the files present at its start are done.
 
-    By default every delivery id is remembered, so rows may come in any order. If the source promises a
-    ``max_delay``, such as "3 days", ids are forgotten after it, and anything later is taken for a copy.
+    A batch takes ``files_per_batch`` files or, by default, ``BATCH_BYTES_PER_PARTITION`` for each shuffle partition.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    max_delay: str | None = None
 
 
 BACKLOG = Pace()
@@ -52,6 +51,33 @@ def _distinct_in_batches(key: str, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
 
+def _first_of_each(key: str, order: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's first row for each key. What is held is thinned out whenever it has doubled."""
+
+    def thinned(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(parts).sort_by(order)
+        return rows.take(np.unique(rows[key].dictionary_encode("encode").indices, return_index=True)[1])
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= 2 * len(held[0]):
+            held = [thinned(held)]
+    if held:
+        yield thinned(held)
+
+
+def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Pass on each key's first row of the whole stream. Null keys equal each other.
+
+    Spark's stateful deduplication looks up only the keys of a batch, but would keep any one of a key's rows in it. So
+    each task, and then each key's task, first cuts the batch down to the row that is lowest in ``order``.
+    """
+    keep_first = partial(_first_of_each, key, order)
+    by_key = rows.mapInArrow(keep_first, rows.schema).repartition(key)
+    return by_key.mapInArrow(keep_first, rows.schema).dropDuplicates([key])
+
+
 class Stream:
     """One streaming query of a workspace. Its progress and state are kept under ``streams/<name>``."""
 
@@ -73,19 +99,19 @@ class Stream:
         reader = self.spark.readStream.schema(ddl(schema))
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        else:
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            reader = reader.option("maxBytesPerTrigger", partitions * BATCH_BYTES_PER_PARTITION)
         # The braces make the path a pattern, which unlike a plain path may also name a single file.
         return reader.parquet(table_path(data_dir, "{" + table + "}"))
 
     def first_deliveries(self, rows: DataFrame, key: str) -> DataFrame:
-        """Drop the copies of rows that were delivered before. The rows need ``key`` and ``received_at``.
+        """Drop the copies of rows that were delivered before, however late they come.
 
         Streaming deduplication has no step before its shuffle, so each task first drops the copies that it can
         see itself. A message that is redelivered without end then cannot flood one state partition.
         """
-        thinned = rows.mapInArrow(partial(_distinct_in_batches, key), rows.schema)
-        if self.pace.max_delay:
-            thinned = thinned.withWatermark("received_at", self.pace.max_delay)
-        return thinned.dropDuplicates([key, "received_at"])
+        return rows.mapInArrow(partial(_distinct_in_batches, key), rows.schema).dropDuplicates([key])
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}

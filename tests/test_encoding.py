@@ -9,7 +9,8 @@ from flatgauge.functions.stats import named
 from flatgauge.operators.encoding import encode, encoder
 from flatgauge.operators.one_hot import OneHotLayout, decode
 from flatgauge.plans.features import transform_listings
-from flatgauge.sources.lookups import Lookups
+from flatgauge.session import scoped_settings
+from flatgauge.sources.lookups import STANDARD_LABELS, Lookups
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import Workspace
 from tests.builders import NO_BREAK_SPACE, listing, write_tables
@@ -42,7 +43,9 @@ def test_room_notation_must_fill_the_whole_label(spark):
 
 def test_standard_labels_stand_in_for_missing_lookup_tables(spark, sample_dir, tmp_path):
     listings = read_table(spark, sample_dir, "listings")
-    assert_same_rows(encode(listings, Lookups(spark, str(tmp_path))), encode(listings, Lookups(spark, sample_dir)))
+    with scoped_settings(spark, {STANDARD_LABELS: "true"}):
+        standard = encode(listings, Lookups(spark, str(tmp_path)))
+    assert_same_rows(standard, encode(listings, Lookups(spark, sample_dir)))
 
 
 def test_derived_features_of_missing_and_zero_operands(spark):

@@ -1,5 +1,6 @@
 """The training jobs, checked by their laws and by their accuracy on rows that they have not seen."""
 
+import inspect
 import math
 import shutil
 from collections import Counter
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flatgauge.cli import JOBS
 from flatgauge.columns import PLAIN_FEATURES, TARGET
 from flatgauge.models import search
 from flatgauge.models.rent_model import RentModel, model_features
@@ -47,7 +49,7 @@ def train(spark, sample_dir):
 @pytest.fixture(scope="module")
 def production(spark, sample_dir, tmp_path_factory):
     out_dir = tmp_path_factory.mktemp("production")
-    return out_dir, training.refit_production_model(spark, sample_dir, out_dir).first()
+    return out_dir, training.refit_production_model(spark, sample_dir, out_dir, QUICK).first()
 
 
 @pytest.fixture
@@ -68,6 +70,21 @@ def test_the_full_budget_lowers_nothing():
     assert [next(iter(asdict(family).values())) for family in FULL.families().values()] == [500, 500, 500, 300]
 
 
+def test_every_job_defaults_to_the_full_sizes():
+    parameters = [inspect.signature(job).parameters for job in JOBS.values()]
+    assert [found["budget"].default for found in parameters if "budget" in found] == [FULL] * 14
+    assert (FULL.forest_depth, FULL.forest_leaf_rows, FULL.trials, FULL.trial_rounds) == (30, 1, 75, (200, 1000))
+
+
+def test_even_a_short_search_steers_by_its_errors():
+    def second_wave(sign):
+        waves = []
+        search.minimise(lambda wave: waves.append(wave) or [sign * one.learning_rate for one in wave], Budget(trials=7))
+        return [trial.learning_rate for trial in waves[1]]
+
+    assert max(second_wave(1)) < min(second_wave(-1))
+
+
 def test_a_model_does_not_depend_on_row_layout_or_on_being_saved(spark, train, tmp_path):
     rows, features = train
     model = training_set(rows, features, folds=False).fit(SMALL_TREES)
@@ -89,13 +106,13 @@ def test_out_of_fold_predictions_never_see_their_own_target(train):
 
 
 def test_forest_baseline(spark, sample_dir, n_train, tmp_path):
-    folds = training.forest_baseline_cv(spark, sample_dir, tmp_path).toPandas().sort_values("fold")
+    folds = training.forest_baseline_cv(spark, sample_dir, tmp_path, QUICK).toPandas().sort_values("fold")
     assert list(folds.n_valid) == fold_sizes(n_train)
-    assert (folds.n_fit + folds.n_valid == n_train).all() and (folds.mae <= folds.rmse).all()
+    assert (folds.n_fit + folds.n_valid == n_train).all() and (folds.mae < folds.rmse).all()
     assert np.allclose(folds.mean_rmse, folds.rmse.mean()) and np.allclose(folds.std_rmse, folds.rmse.std(ddof=0))
     assert (folds.mean_r2 > 0.3).all()
 
-    ranking = sorted(experiments.forest_feature_importance(spark, sample_dir).collect())
+    ranking = sorted(experiments.forest_feature_importance(spark, sample_dir, QUICK).collect())
     assert_same_rows(Workspace(spark, tmp_path).reports("forest_importance").read().drop("run_id"), ranking)
     shares = [row.importance for row in ranking]
     assert len(shares) == 15 and shares == sorted(shares, reverse=True) and 0.5 < sum(shares) <= 1
@@ -103,7 +120,7 @@ def test_forest_baseline(spark, sample_dir, n_train, tmp_path):
 
 
 def test_families_are_ranked_by_their_mean_error(spark, sample_dir, n_train, tmp_path):
-    ranking = training.compare_model_families(spark, sample_dir, tmp_path).toPandas().sort_values("rank_no")
+    ranking = training.compare_model_families(spark, sample_dir, tmp_path, QUICK).toPandas().sort_values("rank_no")
     assert ranking.mean_rmse.is_monotonic_increasing and list(ranking.is_best) == [True, False, False, False]
     assert (ranking.n_rows == n_train).all() and (ranking.mean_r2 > 0.3).all()
     folds = Workspace(spark, tmp_path).reports("model_family_folds").read().toPandas()
@@ -131,7 +148,7 @@ def test_the_search_stays_in_range_repeats_itself_and_learns():
 
 
 def test_the_search_logs_its_trials_and_saves_the_winner(spark, sample_dir, target, tmp_path):
-    trials = training.tune_boosted_model(spark, sample_dir, tmp_path).toPandas().sort_values("trial")
+    trials = training.tune_boosted_model(spark, sample_dir, tmp_path, QUICK).toPandas().sort_values("trial")
     assert list(trials.trial) == list(range(1, QUICK.trials + 1))
     assert list(trials.is_new_best) == list(trials.mean_rmse < trials.mean_rmse.cummin().shift(fill_value=np.inf))
     (winner,) = trials[trials.is_winner].itertuples()
@@ -140,7 +157,7 @@ def test_the_search_logs_its_trials_and_saves_the_winner(spark, sample_dir, targ
 
 
 def test_out_of_fold_curve_and_holdout_tell_one_story(spark, sample_dir, target, n_train, tmp_path):
-    rows = training.oof_and_final_model(spark, sample_dir, tmp_path).toPandas().set_index("seq")
+    rows = training.oof_and_final_model(spark, sample_dir, tmp_path, QUICK).toPandas().set_index("seq")
     assert len(rows) == len(target) and np.allclose(rows.y_true, target[rows.index])
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert [size for _, size in sorted(Counter(train.fold).items())] == fold_sizes(n_train)
@@ -148,12 +165,13 @@ def test_out_of_fold_curve_and_holdout_tell_one_story(spark, sample_dir, target,
     errors = train.y_pred_oof - train.y_true
     assert errors.notna().all() and rmse(errors) ** 2 < 0.7 * train.y_true.var()
 
-    curve = experiments.boosting_round_curve(spark, sample_dir).toPandas().sort_values("round_no")
+    curve = experiments.boosting_round_curve(spark, sample_dir, QUICK).toPandas().sort_values("round_no")
     assert list(curve.round_no) == list(range(1, QUICK.rounds + 1)) and curve.fit_rmse.is_monotonic_decreasing
     assert curve.valid_rmse.iloc[-1] == pytest.approx(errors.groupby(train.fold).agg(rmse).mean())
     assert list(curve[curve.is_best].valid_rmse) == [curve.valid_rmse.min()]
 
     holdout = training.evaluate_holdout(spark, sample_dir, tmp_path).first()
+    assert holdout.rounds == QUICK.rounds and len(list(tmp_path.glob("models/final/*"))) == 1
     model = training.load_model(Workspace(spark, tmp_path), training.FINAL_MODEL)
     scored = model.predict(rows_of(split_listings(spark, sample_dir)[0], "test")).toPandas()
     assert (holdout.n_train, holdout.n_test) == (n_train, len(test)) and holdout.log_r2 > 0.25
@@ -199,7 +217,7 @@ def test_a_flat_gets_one_rent_as_a_listing_a_request_and_a_json_line(spark, samp
 
 
 def test_ablation_drops_the_features_of_the_weak_classes(spark, sample_dir, target):
-    sets = {row.feature_set: row for row in experiments.noise_feature_ablation(spark, sample_dir).collect()}
+    sets = {row.feature_set: row for row in experiments.noise_feature_ablation(spark, sample_dir, QUICK).collect()}
     classes = dict(sql_rows(sample_dir, f"SELECT feature, signal_class FROM ({PRICE_CORRELATION_SIGNAL})"))
     assert sets["all"].dropped == [] and sets["all"].mean_rmse < 0.85 * target.std()
     assert sets["without_noise"].dropped == sorted(name for name in classes if classes[name] == "noise")
@@ -210,7 +228,7 @@ def test_ablation_drops_the_features_of_the_weak_classes(spark, sample_dir, targ
 def test_each_district_with_enough_rows_gets_a_saved_model(spark, sample_dir, tmp_path):
     extra = [listing(-seq, ilce="tiny" if seq < 30 else "../Odd: Name" if seq < 60 else None) for seq in range(1, 70)]
     data_dir = write_tables(sample_dir, tmp_path / "in", listings=read_rows(sample_dir, "listings") + extra)
-    districts = experiments.district_models(spark, data_dir, tmp_path)
+    districts = experiments.district_models(spark, data_dir, tmp_path, QUICK)
     sizes = f"""
         SELECT ilce, count(*), count(*) * 4 // 5, (count(*) + 4) // 5
         FROM ({PRICED}) JOIN listings USING (seq) WHERE ilce IS NOT NULL GROUP BY ilce"""

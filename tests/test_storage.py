@@ -8,6 +8,7 @@ from flatgauge.columns import KEPT_COLUMNS
 from flatgauge.operators import incremental
 from flatgauge.operators.incremental import CAPTURE_ID, FirstCaptures, LatestCaptures, feed_captures, scrape_captures
 from flatgauge.plans import cleaning_sql
+from flatgauge.sources import workspace
 from flatgauge.sources.scratch import scratch_scope, shared_dir, stage
 from flatgauge.sources.tables import read_table
 from flatgauge.sources.workspace import Workspace
@@ -44,6 +45,18 @@ def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path):
     assert [version.number for version in current.complete()] == [1, 4, 5]
 
 
+def test_an_endless_writer_keeps_few_folders_and_every_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "MERGE_WIDTH", 2)
+    Workspace(spark, tmp_path, "earlier").append_table("t").append(spark.range(1))
+    table = Workspace(spark, tmp_path).append_table("t")
+    for batch in range(1, 16):
+        for attempt in range(2):
+            table.append(spark.range(batch, batch + 1 + attempt, numPartitions=1), f"batch-{batch}")
+    assert_same_rows(Workspace(spark, tmp_path).append_table("t").read(), [(batch,) for batch in range(16)])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 6
+    assert table.exists("earlier") and table.exists("batch-15") and not table.exists("batch-1")
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         file = Path(stage(spark.range(1)).inputFiles()[0].removeprefix("file:"))

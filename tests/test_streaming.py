@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flatgauge.models.settings import Budget
-from flatgauge.plans import serving
+from flatgauge.plans import serving, training
 from flatgauge.plans.serving_sql import REQUEST_VERDICTS
-from flatgauge.sources.workspace import SnapshotTable, Workspace
+from flatgauge.sources.workspace import CompactingTable, Workspace
 from flatgauge.streaming import feed, feed_sql, refitting, requests, requests_sql
 from flatgauge.streaming.runtime import Pace
 from tests.builders import START, add_file, feed_row, read_rows, request_body, write_lookups
@@ -68,14 +68,12 @@ def test_feed_jobs_resume_without_losing_or_doubling_rows(run_in_pieces, data_di
     assert_matches_sql(run_in_pieces(job, "listing_feed", "feed_seq"), data_dir, FEED_SQL[job])
 
 
-def test_a_promised_delay_bounds_the_state_and_keeps_the_result(spark, data_dir, deliver, tmp_path):
-    rows = [feed_row(day, hours=24 * day) for day in range(10)]
-    deliver("listing_feed", rows[:8])
+def test_a_first_delivery_counts_however_late_it_comes(spark, data_dir, deliver, tmp_path):
+    rows = [feed_row(day, hours=24 * day) for day in range(0, 1000, 100)]
+    deliver("listing_feed", rows[2:])
     deliver("listing_feed", rows)
-    days = feed.stream_daily_prices(spark, data_dir, tmp_path, Pace(files_per_batch=1, max_delay="36 hours"))
+    days = feed.stream_daily_prices(spark, data_dir, tmp_path, ONE_FILE_AT_A_TIME)
     assert_matches_sql(days, data_dir, feed_sql.DAILY_PRICES)
-    state = spark.read.load(str(tmp_path / "streams/daily_prices"), "statestore", operatorId=1)
-    assert_same_rows(state.select("key.feed_seq"), [(8,), (9,)])
 
 
 def test_request_outcomes_resume_with_their_state_on_disk(spark, run_in_pieces, data_dir, tmp_path):
@@ -86,7 +84,8 @@ def test_request_outcomes_resume_with_their_state_on_disk(spark, run_in_pieces,
 
 
 def test_streamed_answers_equal_those_of_the_batch_job(spark, run_in_pieces, data_dir, tmp_path):
-    streamed = run_in_pieces(requests.stream_score_requests, "price_requests", "request_id", budget=TINY)
+    training.refit_production_model(spark, data_dir, tmp_path / "out", TINY)
+    streamed = run_in_pieces(requests.stream_score_requests, "price_requests", "request_id")
     assert_same_rows(streamed.drop("received_at"), serving.score_requests(spark, data_dir, tmp_path / "out"))
 
 
@@ -96,14 +95,16 @@ def test_the_horizon_slides_forgets_and_survives_a_crash(spark, data_dir, delive
 
     deliver("listing_feed", [feed_row(1, 0, ilan_no=1), feed_row(2, 0, ilan_no=2), feed_row(3, 100, ilan_no=1)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the file system"):
-        patch.setattr(SnapshotTable, "replace", crash)
+        patch.setattr(CompactingTable, "append", crash)
         feed.stream_dedup_within_horizon(spark, data_dir, tmp_path)
     deliver("listing_feed", [feed_row(4, 268, ilan_no=1), feed_row(5, 436.5, ilan_no=1)])
-    deliver("listing_feed", [feed_row(2, 0, ilan_no=2)])
+    deliver("listing_feed", [feed_row(2, 0, ilan_no=2), feed_row(6, 1, ilan_no=3)])
 
     passed = feed.stream_dedup_within_horizon(spark, data_dir, tmp_path, ONE_FILE_AT_A_TIME)
     assert_same_rows(passed.select("feed_seq"), [(1,), (2,), (5,)])
-    assert tuples(Workspace(spark, tmp_path).table("recent_listings").read().select("ilan_no")) == [(1,)]
+    assert_same_rows(Workspace(spark, tmp_path).append_table("late_captures").read().select("feed_seq"), [(2,), (6,)])
+    state = spark.read.load(str(tmp_path / "streams/fresh_captures"), "statestore")
+    assert tuples(state.select("key.ilan_no")) == [(1,)]
 
 
 def test_a_backlog_is_answered_by_the_models_that_were_due(spark, sample_dir):

@@ -1,9 +1,13 @@
+from dataclasses import asdict
+
 import pyarrow.parquet as pq
 import pytest
 
 from flatgauge import cli
-from flatgauge.models.settings import Budget
+from flatgauge.models.settings import TUNED, Budget
 from flatgauge.plans import cleaning_sql, inputs_sql, training, workflow
+from flatgauge.session import scoped_settings
+from flatgauge.sources.lookups import STANDARD_LABELS, Lookups
 from flatgauge.sources.workspace import Workspace
 from tests.builders import read_rows
 from tests.compare import assert_same_rows, sql_rows, sql_table, tuples
@@ -42,14 +46,23 @@ def test_a_failed_run_stops_is_logged_and_can_be_continued(spark, odd_dir, tmp_p
     engineered = sql_table(odd_dir, inputs_sql.ENGINEERED)
     stored = pq.read_table(workspace.table("engineered").current(), columns=engineered.column_names)
     assert_same_rows(stored, engineered)
-    assert training.load_model(workspace, training.PRODUCTION_MODEL).size == TINY.trial_rounds[0]
+    assert training.load_model(workspace, training.PRODUCTION_MODEL).settings == asdict(TINY.limit(TUNED))
+    alone = training.evaluate_holdout(spark, odd_dir, budget=TINY).first()
+    assert [step[4] for step in steps[10:12]] == pytest.approx([alone.oof_rmse, alone.log_rmse])
+
+    winner = workspace.table("tuned_settings").read().first()
+    chosen = training.tuned_settings(workspace, Budget(), "tuned_settings", None)
+    assert (chosen.rounds, chosen.learning_rate) == (TINY.trial_rounds[0], winner.learning_rate)
 
 
 def test_a_run_can_start_from_nothing_but_a_csv_file(spark, sample_dir, tmp_path, monkeypatch):
     largest = max((row["csv_text"] for row in read_rows(sample_dir, "scrape_files")), key=len)
     (tmp_path / "rentals.csv").write_bytes(largest.encode())
     monkeypatch.setattr(workflow, "STEPS", ("clean_listings", "transform_listings"))
-    steps = sorted(workflow.run_all_steps(spark, str(tmp_path), tmp_path / "out", csv_dir=str(tmp_path)).collect())
+    with pytest.raises(FileNotFoundError, match=STANDARD_LABELS):
+        Lookups(spark, str(tmp_path)).ordinal_codes("bina_yasi")
+    with scoped_settings(spark, {STANDARD_LABELS: "true"}):
+        steps = sorted(workflow.run_all_steps(spark, str(tmp_path), tmp_path / "out", csv_dir=str(tmp_path)).collect())
     workspace = Workspace(spark, tmp_path / "out")
     assert steps[0].rows_in == workspace.table("ingested").read().count()
     assert steps[1].rows_in == pq.read_table(workspace.table("transformed").current()).num_rows > 0
@@ -65,3 +78,10 @@ def test_the_command_line_wants_an_output_folder_for_jobs_that_write(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run_all_steps", "--data-dir", "anywhere"])
     assert "--out-dir" in capsys.readouterr().err
+
+
+def test_the_command_line_takes_model_sizes_and_a_stored_winner():
+    line = "run_step --step s --data-dir d --out-dir o --trees 5 --forest-depth 6 --rounds 7 --trials 8 --study-id 9"
+    arguments = cli.job_arguments(cli.build_parser().parse_args([*line.split(), "--settings-table", "t"]))
+    assert arguments.pop("budget") == Budget(trees=5, forest_depth=6, rounds=7, trials=8)
+    assert arguments == {"data_dir": "d", "out_dir": "o", "step": "s", "settings_table": "t", "study_id": 9}
