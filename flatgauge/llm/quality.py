@@ -131,10 +131,13 @@ def _calibrate(measured: DataFrame, labels: DataFrame, strata: Sequence[str], li
 
     ladder = _design_ladder(texts.where(in_design), limit)
     tallies = stage(_tally_rungs(texts.where(~in_design), ladder))
-    failure_chance = (1 - limit.confidence) / max(tallies.count(), 1)
+    # Pooling looks only at the strata's sizes, never at their errors, so it needs no correction of its own.
+    needed = trials_needed(limit.false_rejection, (1 - limit.confidence) / max(tallies.count(), 1))
+    enough = F.col("holdout_good") >= needed
+    n_own, n_pooled = tallies.agg(F.count_if(enough), F.count_if(~enough)).first()
+    failure_chance = (1 - limit.confidence) / max(n_own + (n_pooled > 0), 1)
     certify = partial(_certify, ladder=ladder, limit=limit, failure_chance=failure_chance)
 
-    enough = F.col("holdout_good") >= trials_needed(limit.false_rejection, failure_chance)
     own = tallies.where(enough).mapInArrow(partial(_certify_each, certify=certify), f"stratum string, {_CERTIFIED}")
     sums = {
         name: F.array(*(F.coalesce(F.sum(F.col(name)[rung]), F.lit(0)) for rung in range(_RUNGS)))

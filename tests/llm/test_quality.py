@@ -61,7 +61,7 @@ def test_each_stratum_gets_cutoffs_that_keep_its_unseen_good_documents(spark):
     cutoffs = {row.stratum: row for row in table.collect()}
     assert {name for name, row in cutoffs.items() if row.pooled} == {'{"kind":"rare"}', "{}"}
     for row in cutoffs.values():
-        assert row.rejection_bound == upper_bound(row.holdout_rejected, row.holdout_good, (1 - 0.95) / 4) <= 0.05
+        assert row.rejection_bound == upper_bound(row.holdout_rejected, row.holdout_good, (1 - 0.95) / 3) <= 0.05
     symbols = list(RULES).index("symbols")
     assert cutoffs['{"kind":"prose"}'].cutoffs[symbols] < 30 < cutoffs['{"kind":"code"}'].cutoffs[symbols]
 
