@@ -6,10 +6,11 @@ equal windows always meet in one of them:
 1. A window's *anchor* is the lowest hash among its shorter grams. Equal windows have equal anchors.
 2. An anchor that several documents have gets a *home*: the place where it was first seen. Windows with any other
    anchor cannot be repeats. Neighbouring anchors of a copied passage share a home, so it stays in long fragments.
-3. The fragments of a home are joined into one text. Its suffix array puts equal windows side by side, and all but
-   those of the earliest document are repeats.
-4. A home too large for one text is split over several, and over tasks. Each suffix array passes on only its first
-   copy of every window, and those copies are merged exactly.
+3. The distinct fragments of a home are joined into one text. Its suffix array puts equal windows side by side, and
+   all but those of the earliest document are repeats.
+4. A home too large for one text, such as a line that a third of the corpus has, is split over several, and over
+   tasks. Each suffix array leaves its first copy of every window unsettled. Those go through the same steps again,
+   with anchors almost as long as the window, which scatters them. The few that are still split are merged directly.
 
 Hashes only route fragments. What is removed is decided by comparing bytes.
 """
@@ -24,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatgauge.frames import union_all
 from flatgauge.llm.arrays import (
     binaries,
     chunks,
@@ -43,25 +45,26 @@ from flatgauge.llm.spans import bind, gaps, merged, span
 from flatgauge.llm.suffix_array import suffix_arrays
 from flatgauge.operators.groups import attach_facts
 from flatgauge.session import scoped_settings
-from flatgauge.sources.scratch import stage
+from flatgauge.sources.scratch import scratch_path, scratch_scope, stage
 
 MIN_WINDOW, MAX_WINDOW = 8, 1024
-# Documents are dealt into blocks of about this many bytes. A block reports each anchor once, however hot it is.
+# Texts are cut into pieces, which are dealt into blocks. A block reports each anchor once, however hot it is.
+PIECE_WINDOWS = 1 << 18
 BLOCK_BYTES = 4 << 20
 # Anchors first seen in the same stretch of this many bytes share a home.
 HOME_BYTES = 256
 # The most windows of one fragment, the usual bytes of one suffix array, and the bytes sorted in lockstep.
 FRAGMENT_WINDOWS = 512
 TEXT_BYTES = 4096
-LOCKSTEP_BYTES = 1 << 20
+LOCKSTEP_BYTES = 1_500_000
 
 _HASH_CHUNK_BYTES = 1 << 15
 _LAST_ID = np.iinfo(np.int64).max
-# A sighting's place is its stretch in the block, doubled, plus 1 if several documents of the block have the anchor.
+# A sighting's place is its stretch in the block, doubled, plus 1 if several pieces of the block have the anchor.
 _SIGHTING = np.dtype([("anchor", "<u8"), ("place", "<u2")])
 _ADDRESS = np.dtype([("anchor", "<u8"), ("home", "<i8")])
 _FRAGMENTS = "home long, key string, doc_id long, start int, bytes binary"
-_VERDICTS = "key string, doc_id long, start int, end int, unsettled binary"
+_VERDICTS = "key string, doc_id long, start int, end int, bytes binary"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -75,21 +78,19 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 50) -> DataFr
     """
     if not MIN_WINDOW <= window <= MAX_WINDOW:
         raise ValueError(f"A window has {MIN_WINDOW} to {MAX_WINDOW} bytes")
-    with scoped_settings(documents.sparkSession, _RELEASE_SHUFFLES):
-        fragments = stage(_shared_fragments(documents, window))
-        by_home = fragments.repartitionByRange("home", "key").sortWithinPartitions("home")
-        verdicts = stage(by_home.mapInArrow(partial(_judge_fragments, window=window), _VERDICTS))
-
-    settled = verdicts.where(F.col("unsettled").isNull()).select("key", "start", "end")
-    repeats = settled.unionByName(_merge_split_homes(verdicts.where(F.col("unsettled").isNotNull()), window))
-    removals = repeats.groupBy("key").agg(merged(F.collect_list(span(F.col("start"), F.col("end")))).alias("runs"))
+    spark = documents.sparkSession
+    path = scratch_path(spark)
+    with scratch_scope(spark), scoped_settings(spark, _RELEASE_SHUFFLES):
+        spans = F.collect_list(span(F.col("start"), F.col("end")))
+        removals = _repeats(_pieces(documents, window), window).groupBy("key").agg(merged(spans).alias("runs"))
+        removals.write.parquet(path)
 
     def outputs(found: Column) -> dict[str, Column]:
         data = F.coalesce("text", F.lit("")).cast("binary")
         kept = F.when(found.isNull(), data).otherwise(bind(data, partial(_without, removed=found["runs"])))
         return {"removed": F.coalesce(found["runs"], F.array()), "kept": kept}
 
-    return with_findings(documents, removals, outputs)
+    return with_findings(documents, spark.read.schema(removals.schema).parquet(path), outputs)
 
 
 def _without(data: Column, removed: Column) -> Column:
@@ -99,28 +100,47 @@ def _without(data: Column, removed: Column) -> Column:
     return F.array_join(F.transform(gaps(removed, F.length(data)), piece), "").cast("binary")
 
 
-def _shared_fragments(documents: DataFrame, window: int) -> DataFrame:
-    """The stretches of text whose anchors occur in several documents, each addressed to its home."""
+def _pieces(documents: DataFrame, window: int) -> DataFrame:
+    """Rows (key, doc_id, start, bytes) that hold every window once. A long text gives several, which overlap."""
     texts = documents.where(F.octet_length("text") >= window).select(
-        document_key().alias("key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"), "text"
+        document_key().alias("key"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
+        F.col("text").cast("binary").alias("bytes"),
     )
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(math.ceil(total_bytes / BLOCK_BYTES), shuffle_partitions(texts))
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(count))).repartition("block")
-    blocks = dealt.dropDuplicates(["block", "key"]).groupBy("block")
+    cut = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("bytes") - window, F.lit(PIECE_WINDOWS))))
+    return cut.withColumn("bytes", F.substring("bytes", F.col("start") + 1, PIECE_WINDOWS + window - 1))
+
+
+def _repeats(pieces: DataFrame, window: int) -> DataFrame:
+    """Rows (key, start, end) that cover the repeated windows of the pieces."""
+    settled = []
+    for gram_words in (max(1, window // 16), window // 8):
+        by_home = stage(_shared_fragments(pieces, window, gram_words)).repartitionByRange("home", "key", "start")
+        verdicts = stage(by_home.sortWithinPartitions("home").mapInArrow(partial(_judge, window=window), _VERDICTS))
+        settled.append(verdicts.where(F.col("bytes").isNull()).select("key", "start", "end"))
+        pieces = verdicts.where(F.col("bytes").isNotNull()).drop("end")
+    return union_all([*settled, _merge_split_homes(pieces, window)])
+
+
+def _shared_fragments(pieces: DataFrame, window: int, gram_words: int) -> DataFrame:
+    """The stretches whose anchors, hashes of ``gram_words`` times eight bytes, occur in several pieces."""
+    total_bytes = pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    count = max(math.ceil(total_bytes / BLOCK_BYTES), shuffle_partitions(pieces))
+    dealt = pieces.withColumn("block", F.pmod(F.xxhash64("key", "start"), F.lit(count))).repartition("block")
+    blocks = dealt.dropDuplicates(["block", "key", "start"]).groupBy("block")
 
     sightings = blocks.applyInArrow(
-        lambda block: _sightings(block, window, count), "bucket long, records binary, sender long"
+        lambda block: _sightings(block, window, gram_words, count), "bucket long, records binary, sender long"
     )
     addresses = sightings.groupBy("bucket").applyInArrow(_addresses, "block long, records binary")
     return blocks.cogroup(addresses.groupBy("block")).applyInArrow(
-        lambda block, mail: _cut_fragments(block, mail, window), _FRAGMENTS
+        lambda block, mail: _cut_fragments(block, mail, window, gram_words), _FRAGMENTS
     )
 
 
-def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """For every run of windows with one anchor: its first position, its length, the anchor and its document."""
-    gram_words, found = max(1, window // 16), []
+def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram_words: int) -> tuple[np.ndarray, ...]:
+    """For every run of windows with one anchor: its first position, its length, the anchor and its piece."""
+    found = []
     for part in chunks(np.diff(offsets), _HASH_CHUNK_BYTES):
         borders = offsets[part.start : part.stop + 1]
         grams = gram_hashes(mix(eight_bytes(data[borders[0] : borders[-1]]).copy()), gram_words, step=8)
@@ -142,9 +162,9 @@ def _parcels(records: np.ndarray, receivers: np.ndarray) -> list[pa.Array]:
     return [pa.array(receivers[order[starts]], pa.int64()), packed]
 
 
-def _sightings(block: pa.Table, window: int, buckets: int) -> pa.Table:
+def _sightings(block: pa.Table, window: int, gram_words: int, buckets: int) -> pa.Table:
     """Tell the bucket of each distinct anchor of a block where the block has it first."""
-    starts, _, anchors, owners = _anchor_runs(*flat_bytes(block["text"]), window)
+    starts, _, anchors, owners = _anchor_runs(*flat_bytes(block["bytes"]), window, gram_words)
     order = anchors.argsort()
     firsts, _ = runs(anchors[order])
     earliest, latest = np.minimum.reduceat(order, firsts), np.maximum.reduceat(order, firsts)
@@ -170,10 +190,10 @@ def _addresses(bucket: pa.Table) -> pa.Table:
     return pa.table(_parcels(records, senders[shared]), ["block", "records"])
 
 
-def _cut_fragments(block: pa.Table, mail: pa.Table, window: int) -> pa.Table:
+def _cut_fragments(block: pa.Table, mail: pa.Table, window: int, gram_words: int) -> pa.Table:
     """Join a block's adjacent windows that have the same home into fragments of bounded length."""
-    data, offsets = flat_bytes(block["text"])
-    starts, lengths, anchors, owners = _anchor_runs(data, offsets, window)
+    data, offsets = flat_bytes(block["bytes"])
+    starts, lengths, anchors, owners = _anchor_runs(data, offsets, window, gram_words)
     addresses = flat_bytes(mail["records"])[0].view(_ADDRESS)
     address_of = pc.index_in(anchors, pa.array(addresses["anchor"])).fill_null(-1).to_numpy()
     shared = address_of >= 0
@@ -192,16 +212,25 @@ def _cut_fragments(block: pa.Table, mail: pa.Table, window: int) -> pa.Table:
             "home": mix(homes[first].view(np.uint64)).view(np.int64),
             "key": block["key"].take(owners),
             "doc_id": block["doc_id"].take(owners),
-            "start": (starts - offsets[owners]).astype(np.int32),
+            "start": (block["start"].to_numpy()[owners] + starts - offsets[owners]).astype(np.int32),
             "bytes": excerpts(data, starts, windows + window - 1),
         }
     )
 
 
-def _judge_fragments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _judge(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Equal fragments enter the suffix array once, for their earliest document. All its windows repeat in the rest."""
     for batch in batches:
-        for part in text_chunks(batch["bytes"], LOCKSTEP_BYTES):
-            yield _verdicts(batch[part], window)
+        contents, doc_ids = batch["bytes"].dictionary_encode().indices.to_numpy(), batch["doc_id"].to_numpy()
+        earliest = np.full(len(batch), _LAST_ID)
+        np.minimum.at(earliest, contents, doc_ids)
+        is_copy = doc_ids > earliest[contents]
+        copies, distinct = batch.filter(is_copy), batch.filter(~is_copy)
+        whole = {"end": pc.add(copies["start"], pc.binary_length(copies["bytes"]))}
+        whole["bytes"] = pa.nulls(len(copies), pa.binary())
+        yield pa.record_batch({name: copies[name] for name in ("key", "doc_id", "start")} | whole)
+        for part in text_chunks(distinct["bytes"], LOCKSTEP_BYTES):
+            yield _verdicts(distinct[part], window)
 
 
 def _texts_of_homes(homes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -245,19 +274,19 @@ def _verdicts(fragments: pa.RecordBatch, window: int) -> pa.RecordBatch:
             "doc_id": fragments["doc_id"].take(owners),
             "start": in_document.astype(np.int32),
             "end": (in_document + lengths).astype(np.int32),
-            "unsettled": pc.if_else(unsettled, excerpts(data, starts, lengths * unsettled), None),
+            "bytes": pc.if_else(unsettled, excerpts(data, starts, lengths * unsettled), None),
         }
     )
 
 
 def _merge_split_homes(unsettled: DataFrame, window: int) -> DataFrame:
     """The windows that were first in their own suffix array but have an earlier copy in another."""
-    shifted = unsettled.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("unsettled") - window)))
+    shifted = unsettled.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - window)))
     windows = shifted.select(
         "key",
         "doc_id",
         (F.col("start") + F.col("shift")).alias("start"),
-        F.substring("unsettled", F.col("shift") + 1, window).alias("window"),
+        F.substring("bytes", F.col("shift") + 1, window).alias("window"),
     )
     copies = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("key_rows"))
     compared = attach_facts(windows, copies.where(F.col("key_rows") > 1), "window", spread_by="key")

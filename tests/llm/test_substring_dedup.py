@@ -29,7 +29,7 @@ def test_the_query_equals_its_sql(spark, corpus_dir, no_corpus_dir):
 
 
 def test_homes_split_over_many_suffix_arrays_lose_no_repeat(spark, monkeypatch):
-    for name, value in {"TEXT_BYTES": 64, "LOCKSTEP_BYTES": 2000, "FRAGMENT_WINDOWS": 7}.items():
+    for name, value in {"PIECE_WINDOWS": 90, "TEXT_BYTES": 64, "LOCKSTEP_BYTES": 2000, "FRAGMENT_WINDOWS": 7}.items():
         monkeypatch.setattr(substring_dedup, name, value)
     rng, window = random.Random(1), 17
     texts = ["".join(rng.choices("aab", k=rng.randrange(200))) for _ in range(150)]
