@@ -1,22 +1,26 @@
 """Pearson correlations that leave out nulls pair by pair, which MLlib's ``Correlation`` cannot do."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import combinations
+from functools import partial
+from itertools import batched, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatgauge.frames import small_frame
+from flatgauge.frames import small_frame, union_all
 from flatgauge.functions import stats
 from flatgauge.functions.text import column_named
 from flatgauge.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A task holds matrices for two blocks of this many columns. Wider tables take a pass for every two blocks.
+BLOCK_COLUMNS = 500
+
 _MOMENTS = ("n", "mean_a", "mean_b", "square_a", "square_b", "cross", "low_a", "low_b", "high_a", "high_b")
-_MOMENTS_SCHEMA = "pair int, " + ", ".join(f"{name} double" for name in _MOMENTS)
+_MOMENTS_SCHEMA = "a long, b long, " + ", ".join(f"{name} double" for name in _MOMENTS)
 
 
 def correlate_pairs(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -35,13 +39,18 @@ def correlate_all(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Rows (column_a, column_b, n, r) for every two of many named columns, a before b.
 
     Thousands of aggregates would overwhelm code generation. Instead each partition gets the moments of all
-    pairs from matrix products, and Spark merges them pair by pair. The rows are read once and not shuffled.
+    pairs from matrix products, and Spark merges them pair by pair. The rows are not shuffled.
     """
     names = sorted(values)
-    numbers = rows.select(*(values[name].cast("double").alias(f"c{i}") for i, name in enumerate(names)))
-    moments = numbers.mapInArrow(_partition_moments, _MOMENTS_SCHEMA)
-
-    n, pair = F.col("n"), Window.partitionBy("pair")
+    passes = []
+    for left, right in combinations_with_replacement(batched(range(len(names)), BLOCK_COLUMNS), 2):
+        columns = sorted({*left, *right})
+        numbers = rows.select(*(values[names[index]].cast("double").alias(f"c{index}") for index in columns))
+        found = numbers.mapInArrow(partial(_partition_moments, np.array(columns)), _MOMENTS_SCHEMA)
+        passes.append(found.where((F.col("a") <= left[-1]) & (F.col("b") >= right[0])))
+    moments = union_all(passes)
+
+    n, pair = F.col("n"), Window.partitionBy("a", "b")
     gaps = {
         f"gap_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
         for side in "ab"
@@ -53,15 +62,16 @@ def correlate_all(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     both_vary = F.expr("min(low_a) < max(high_a) and min(low_b) < max(high_b)")
     merged = (
         moments.withColumns(gaps)
-        .groupBy("pair")
+        .groupBy("a", "b")
         .agg(F.sum(n).cast("bigint").alias("n"), F.when(both_vary, stats.within_unit_range(r)).alias("r"))
     )
-    pairs = [(index, *pair) for index, pair in enumerate(combinations(names, 2))]
-    labels = small_frame(rows.sparkSession, pairs, "pair int, column_a string, column_b string")
-    return labels.join(merged, "pair", "left").fillna({"n": 0}).drop("pair")
+    pairs = rows.sparkSession.range(len(names) - 1).toDF("a")
+    pairs = pairs.withColumn("b", F.explode(F.sequence(F.col("a") + 1, F.lit(len(names) - 1))))
+    labels = [F.lit(names)[F.col(side)].alias(f"column_{side}") for side in "ab"]
+    return pairs.join(merged, ["a", "b"], "left").select(*labels, "n", "r").fillna({"n": 0})
 
 
-def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partition_moments(columns: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each pair of columns with common rows: count, means, centred sums of products, and extremes.
 
     Entry [i, j] of each matrix describes column i on the rows where column j has a value too.
@@ -101,7 +111,7 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         cross[a, b] - sum_a * sum_b / count,
     ]
     extremes = [low[a, b], low[b, a], high[a, b], high[b, a]]
-    yield pa.record_batch([pair.astype(np.int32), count, *means, *products, *extremes], ["pair", *_MOMENTS])
+    yield pa.record_batch([columns[a], columns[b], count, *means, *products, *extremes], ["a", "b", *_MOMENTS])
 
 
 def prune_correlated(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:

@@ -29,7 +29,9 @@ def small_batches(spark):
 
 
 @pytest.mark.usefixtures("small_batches")
-def test_wide_correlations_merge_across_batches_and_partitions(spark):
+@pytest.mark.parametrize("block_columns", [4, 500])
+def test_wide_correlations_merge_across_batches_and_partitions(spark, monkeypatch, block_columns):
+    monkeypatch.setattr("flatgauge.operators.correlation.BLOCK_COLUMNS", block_columns)
     rng = np.random.default_rng(6)
     x = rng.normal(size=300)
     table = pd.DataFrame(
