@@ -35,7 +35,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with tags, and bring ``n_chars`` of the changed documents up to date."""
     found = redact_personal_data(docs.select(F.struct("*").alias("row"), "text"), default_span_model(spark))
-    changed = F.col("row").withField("text", F.col("redacted")).withField("n_chars", F.length("redacted").cast("long"))
+    changed = F.col("row").withField("text", F.col("redacted"))
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))
     return found.select(F.inline(F.array(F.when(F.size("personal_spans") > 0, changed).otherwise(F.col("row")))))
 
 

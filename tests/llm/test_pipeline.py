@@ -5,7 +5,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from flatgauge.llm.tokenizing import default_vocabulary
 from flatgauge.sources.scratch import stage
-from tests.llm.corpora import prose, write_corpus
+from tests.compare import assert_same_rows
+from tests.llm.corpora import documents, prose, with_clashing_columns, write_corpus
 
 
 def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, sample_dir, tmp_path, monkeypatch):
@@ -37,5 +38,15 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, sample_
     assert {row.doc_id: row.n_tokens for row in packed} == {at: len(tokenizer.encode(texts[at])) + 1 for at in texts}
 
 
+def test_redaction_changes_nothing_but_the_text_of_odd_rows(spark):
+    rows, wanted = (
+        with_clashing_columns(documents(spark, [text, text, "", None], [1, 1, None, None]))
+        for text in ("to ann@mail.example", "to [EMAIL]")
+    )
+    redacted = corpus_pipeline.redact(spark, rows, "unused")
+    assert redacted.dtypes == rows.dtypes
+    assert_same_rows(redacted, wanted)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, no_corpus_dir):
     assert corpus_pipeline.run(spark, no_corpus_dir).isEmpty()
