@@ -2,10 +2,10 @@
 
 REPEATED_SUBSTRINGS = """
 WITH texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS data FROM documents),
-bytes AS (
-    SELECT doc_id, unnest(range(strlen(data) // 2)) AS place,
-        unnest([substring(data, 2 * place + 1, 100) FOR place IN range(strlen(data) // 2)]) AS ahead
-    FROM texts),
+starts AS (SELECT *, unnest(range(0, strlen(data) // 2, 500)) AS start FROM texts),
+chunks AS MATERIALIZED (SELECT doc_id, start, substring(data, 2 * start + 1, 1100) AS chunk FROM starts),
+steps AS (SELECT *, unnest(range(least(strlen(chunk) // 2, 500))) AS step FROM chunks),
+bytes AS (SELECT doc_id, start + step AS place, substring(chunk, 2 * step + 1, 100) AS ahead FROM steps),
 repeats AS (SELECT *, strlen(ahead) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY ahead) AS repeats FROM bytes),
 covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM repeats),
@@ -26,10 +26,13 @@ item_windows AS (
     SELECT item_id, unnest([words[place + 1:place + width] FOR place IN range(len(words) - width + 1)]) AS passage
     FROM items WHERE width > 0),
 texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts),
+aheads AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM words),
 windows AS (
-    SELECT doc_id, unnest(range(len(words) - width + 1)) AS start,
-        unnest([words[place + 1:place + width] FOR place IN range(len(words) - width + 1)]) AS passage
-    FROM texts JOIN (SELECT DISTINCT width FROM items WHERE width > 0) ON len(words) >= width),
+    SELECT doc_id, start, ahead[:width] AS passage
+    FROM aheads JOIN (SELECT DISTINCT width FROM items WHERE width > 0) ON len(ahead) >= width),
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + len(passage))) AS place
     FROM windows JOIN item_windows USING (passage))
