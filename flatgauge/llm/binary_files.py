@@ -7,16 +7,20 @@ discards what a lost or repeated task has written.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatgauge.llm.rows import limit_arrow_batches
+
 
 def write_binary_files(files: DataFrame, path: str, trailer: bytes) -> None:
     """Write the ``content`` of each row, followed by the ASCII ``trailer``, as one file in a new folder.
 
     The text writer copies a string's bytes as they are and ends them with its line separator, the trailer.
     """
+    limit_arrow_batches(files.sparkSession)
     writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(path, compression="none", lineSep=trailer.decode("ascii"))
 
 
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
     """One row (path, length, content) for each file that is not empty."""
+    limit_arrow_batches(spark)
     return spark.read.format("binaryFile").load(path).where(F.col("length") > 0).select("path", "length", "content")

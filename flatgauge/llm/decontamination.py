@@ -25,7 +25,7 @@ from flatgauge.llm.arrays import (
     text_chunks,
     word_table,
 )
-from flatgauge.llm.rows import document_key
+from flatgauge.llm.rows import document_key, limit_arrow_batches
 from flatgauge.llm.spans import merged, span, total_length
 from flatgauge.sources.scratch import stage
 
@@ -51,6 +51,7 @@ def find_benchmark_overlap(
     """
     if not 1 <= gram <= window:
         raise ValueError("A gram has from one word to a whole window")
+    limit_arrow_batches(documents.sparkSession)
     item_schema = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, {_FINGERPRINT}"
     winnow_items = partial(_item_fingerprints, window=window, gram=gram)
     items = stage(benchmark.select("item_id", "text").mapInArrow(winnow_items, item_schema).drop("position").distinct())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.llm.risk import trials_needed, upper_bound
-from flatgauge.llm.rows import free_name, with_derived
+from flatgauge.llm.rows import free_name, limit_arrow_batches, with_derived
 from flatgauge.llm.text_statistics import COUNTS, text_statistics
 from flatgauge.sources.scratch import stage
 
@@ -62,6 +62,7 @@ def measure(documents: DataFrame) -> DataFrame:
         repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
         return {**{name: counts[name] for name in COUNTS}, "base_failed": (counts["n_words"] < MIN_WORDS) | repetitive}
 
+    limit_arrow_batches(documents.sparkSession)
     return with_derived(documents, text_statistics("text"), outputs)
 
 

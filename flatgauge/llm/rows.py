@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatgauge.functions.text import column_named
@@ -10,6 +10,7 @@ from flatgauge.sources.scratch import stage
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def document_key() -> Column:
@@ -77,3 +78,13 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str)
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have it hand texts to Python 4 MiB at a time.
+
+    A batch is held several times over outside the heap, which at Spark's default size takes hundreds of megabytes for
+    each task. The setting stays, because the rows are computed later.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from flatgauge.llm.arrays import WHITE_SPACE, ranges, split_words, text_chunks, word_table
 from flatgauge.llm.hamming import spanning_links
-from flatgauge.llm.rows import document_key, one_row_per_key
+from flatgauge.llm.rows import document_key, limit_arrow_batches, one_row_per_key
 from flatgauge.operators.groups import attach_facts
 from flatgauge.operators.linking import connected_roots
 from flatgauge.sources.scratch import stage
@@ -62,6 +62,7 @@ def find_near_duplicates(
     and that document's ``component_key``; no other input columns. Texts without words have the fingerprint 0 and are
     linked like any others. Only a group without any id has a null ``component_id``.
     """
+    limit_arrow_batches(documents.sparkSession)
     own = [document_key().alias("key"), "doc_id", fingerprint("text", shingle_words).alias("fingerprint")]
     members = stage(documents.select(*own))
     ticket = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")

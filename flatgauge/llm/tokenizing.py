@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flatgauge.llm.arrays import WHITE_SPACE, split_words, text_chunks, word_table
+from flatgauge.llm.rows import limit_arrow_batches
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # A Python worker remembers the ids of words in at most this many bytes.
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 32 << 20
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _SPLIT_AT_WHITE_SPACE = word_table(WHITE_SPACE)
 # New words are encoded many at a time, with this word between them.
@@ -52,7 +53,9 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For consecutive slices of the texts: the slice, its ids end to end, and each text's number of ids."""
         for part in text_chunks(texts, _CHUNK_BYTES):
-            yield part, *(self._encode_words if self._by_word else self._encode_whole)(texts[part])
+            ids, counts = (self._encode_words if self._by_word else self._encode_whole)(texts[part])
+            pa.default_memory_pool().release_unused()
+            yield part, ids, counts
 
     def _ids_of(self, texts: list[str]) -> Iterator[list[int]]:
         return (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
@@ -93,6 +96,7 @@ class SharedEncoder:
     """A vocabulary broadcast to the executors, where each Python worker builds one ``TextEncoder`` from it."""
 
     def __init__(self, spark: SparkSession, vocabulary: str | None = None) -> None:
+        limit_arrow_batches(spark)
         definition = Path(vocabulary or default_vocabulary()).read_text("utf-8")
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
