@@ -18,7 +18,8 @@ from flatgauge.sources.scratch import stage
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
-_LINK = ["conversation", "call_id"]
+# A message's place is its turn and a hash of its content.
+_MESSAGE, _LINK = ["conversation", "place"], ["conversation", "call_id"]
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -37,38 +38,11 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     Repeated rows count once, null conversation ids form one conversation, null turns come first, and ties go by a
     hash. A null text is empty, a null role is left out, null calls are skipped, and other columns are ignored.
     """
-    prepared = stage(_prepared(messages, tools))
-    calls = prepared.select("conversation", "place", F.posexplode("calls").alias("rank", "call"))
-    calls = calls.select("conversation", "place", "rank", "call.*")
-    links = stage(_links(calls, prepared))
-
-    is_answer = F.coalesce(F.col("answer") == F.col("place"), F.lit(False))
-    is_result = F.col("call_id").isNotNull() | (F.col("role") == "tool")
-    result_problem = F.when(F.col("caller").isNull(), "orphan_result").otherwise("duplicate_result")
-    own_problems = F.array_compact(F.array(F.when(is_result & ~is_answer, result_problem)))
-    problems = F.concat("problems", own_problems, F.coalesce("link_problems", F.array()))
-    # Messages without a call id bypass the join, where all those of a conversation would meet in one task.
-    results, others = (prepared.where(F.col("call_id").isNull() == is_null) for is_null in (False, True))
-    placed = (
-        results.join(links.hint("shuffle_hash"), _LINK, "left")
-        .unionByName(others, allowMissingColumns=True)
-        .join(stage(_link_problems(calls, links)), ["conversation", "place"], "left")
-        .select(
-            "conv_id",
-            "turn",
-            "role",
-            F.when(is_answer, F.col("caller.turn")).alias("call_turn"),
-            F.array_sort(F.array_distinct(problems)).alias("problems"),
-            "message",
-            F.when(is_answer, F.col("caller")).otherwise(F.col("place")).alias("anchor"),
-            F.when(is_answer, F.col("caller_rank")).alias("rank"),
-        )
-    )
-    numbered, _ = with_row_numbers(stage(placed), ["conv_id", "anchor", "rank"], "row_no")
-    firsts = numbered.groupBy("conv_id").agg(F.min("row_no").alias("first_no"), F.count("*").alias("key_rows"))
-    position = (F.col("row_no") - F.col("first_no")).alias("position")
-    ordered = attach_facts(numbered, firsts, "conv_id", spread_by="row_no")
-    return ordered.select("conv_id", position, "turn", "role", "call_turn", "problems", "message")
+    prepared = _prepared(messages, tools)
+    order = stage(_order(stage(prepared.select(*_MESSAGE, "is_result", "call_id", "calls").distinct())))
+    linked = prepared.drop("is_result", "call_id", "calls").dropDuplicates(_MESSAGE).join(order, _MESSAGE)
+    problems = F.array_sort(F.array_distinct(F.concat("problems", "link_problems"))).alias("problems")
+    return linked.select("conv_id", "position", "turn", "role", "call_turn", problems, "message")
 
 
 def transcripts(linked: DataFrame, max_messages: int = 1000) -> DataFrame:
@@ -85,8 +59,8 @@ def _prepared(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """All that a message decides on its own: the order of its calls, their arguments' problems, and its JSON."""
     optional = {"tool_calls": CALLS_TYPE, "tool_call_id": "string"}
     absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in messages.columns}
-    rows = messages.withColumns(absent).select("conv_id", "turn", "role", "text", *optional).distinct()
-    content = F.unhex(F.sha2(F.to_json(F.struct("role", "text", *optional)), 256)).alias("content")
+    rows = messages.withColumns(absent).select("conv_id", "turn", "role", "text", *optional)
+    content = F.xxhash64(F.to_json(F.struct("role", "text", *optional))).alias("content")
     ordered = _topological(F.array_compact(F.coalesce("tool_calls", F.array())))
     rows = rows.select("*", F.struct("turn", content).alias("place"), F.explode(F.array(ordered)).alias("calls"))
 
@@ -114,6 +88,7 @@ def _prepared(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         "role",
         F.concat_ws("", "conv_id").alias("conversation"),
         "place",
+        (F.col("tool_call_id").isNotNull() | (F.col("role") == "tool")).alias("is_result"),
         F.col("tool_call_id").alias("call_id"),
         F.transform("calls", references).alias("calls"),
         F.flatten(F.transform("calls", problems_of)).alias("problems"),
@@ -167,6 +142,35 @@ def _canonical_json() -> Column:
     return F.to_json(message, {"ignoreNullFields": "true"})
 
 
+def _order(outline: DataFrame) -> DataFrame:
+    """Each message's position, call_turn and link_problems, from its ids alone, so that no text is moved."""
+    calls = outline.select(*_MESSAGE, F.posexplode("calls").alias("rank", "call")).select(*_MESSAGE, "rank", "call.*")
+    links = stage(_links(calls, outline))
+
+    is_answer = F.coalesce(F.col("answer") == F.col("place"), F.lit(False))
+    unlinked = F.when(F.col("caller").isNull(), "orphan_result").otherwise("duplicate_result")
+    result_problems = F.array_compact(F.array(F.when(F.col("is_result") & ~is_answer, unlinked)))
+    # Messages without a call id bypass the join, where all those of a conversation would meet in one task.
+    results, others = (outline.where(F.col("call_id").isNull() == is_null) for is_null in (False, True))
+    placed = (
+        results.join(links.hint("shuffle_hash"), _LINK, "left")
+        .unionByName(others, allowMissingColumns=True)
+        .join(_call_problems(calls, links), _MESSAGE, "left")
+        .select(
+            *_MESSAGE,
+            F.when(is_answer, F.col("caller.turn")).alias("call_turn"),
+            F.concat(result_problems, F.coalesce("call_problems", F.array())).alias("link_problems"),
+            F.when(is_answer, F.col("caller")).otherwise(F.col("place")).alias("anchor"),
+            F.when(is_answer, F.col("caller_rank")).alias("rank"),
+        )
+    )
+    numbered, _ = with_row_numbers(stage(placed), ["conversation", "anchor", "rank"], "row_no")
+    firsts = numbered.groupBy("conversation").agg(F.min("row_no").alias("first_no"), F.count("*").alias("key_rows"))
+    position = (F.col("row_no") - F.col("first_no")).alias("position")
+    ordered = attach_facts(numbered, firsts, "conversation", spread_by="row_no")
+    return ordered.select(*_MESSAGE, position, "call_turn", "link_problems")
+
+
 def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
     """For each call id of a conversation: the first message that makes the call, and the first that answers it."""
     named = F.col("call_id").isNotNull()
@@ -177,17 +181,17 @@ def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
     return linked.select(*_LINK, first["place"].alias("caller"), first["rank"].alias("caller_rank"), "answer")
 
 
-def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
+def _call_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
     """For each message, what is wrong with its calls in the light of the other messages."""
     links = links.hint("shuffle_hash")
     is_repeat = (F.col("caller") != F.col("place")) | (F.col("caller_rank") != F.col("rank"))
     of_call = F.when(is_repeat, "duplicate_call_id").when(F.col("answer").isNull(), "unanswered")
-    needs = calls.select("conversation", "place", F.explode("depends_on").alias("call_id"))
+    needs = calls.select(*_MESSAGE, F.explode("depends_on").alias("call_id"))
     of_need = F.when(F.col("caller").isNull(), "unknown_dependency")
     of_need = of_need.when(F.col("caller") > F.col("place"), "later_dependency")
     own, inherited = (
-        side.join(links, _LINK, how).select("conversation", "place", problem.alias("problem"))
+        side.join(links, _LINK, how).select(*_MESSAGE, problem.alias("problem"))
         for side, how, problem in ((calls, "inner", of_call), (needs, "left", of_need))
     )
     found = own.unionByName(inherited).dropna(subset="problem")
-    return found.groupBy("conversation", "place").agg(F.collect_set("problem").alias("link_problems"))
+    return found.groupBy(*_MESSAGE).agg(F.collect_set("problem").alias("call_problems"))
