@@ -34,14 +34,17 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def attach_facts(rows: DataFrame, facts: DataFrame, key: str, spread_by: str) -> DataFrame:
+def attach_facts(
+    rows: DataFrame, facts: DataFrame, key: str, spread_by: str, piece_rows: int | None = None
+) -> DataFrame:
     """Left-join one row of facts per key to its rows, spreading each hot key over many tasks.
 
     ``facts`` holds the key's number of rows in ``key_rows``. The rows of a hot key are salted by
-    ``spread_by``, a column that differs between them, and its facts are copied once per salt.
+    ``spread_by``, a column that differs between them, and its facts are copied once per salt. A salt has
+    about ``piece_rows`` rows, by default a hundredth of what a task may get.
     """
     facts = stage(facts)
-    piece_rows = math.ceil(rows_per_task(rows.sparkSession) / PIECES_PER_TASK)
+    piece_rows = piece_rows or math.ceil(rows_per_task(rows.sparkSession) / PIECES_PER_TASK)
     largest = facts.where(F.col("key_rows") > piece_rows).orderBy(F.desc("key_rows"), key).limit(MAX_SALTED_KEYS)
     hot_keys = F.broadcast(largest.select(key, F.ceil(F.col("key_rows") / piece_rows).alias("_pieces")))
     pieces = F.coalesce("_pieces", F.lit(1))
