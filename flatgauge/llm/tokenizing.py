@@ -1,7 +1,8 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from itertools import batched, chain
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flatgauge.llm.arrays import WHITE_SPACE, split_words, text_chunks, word_table
+from flatgauge.llm.arrays import SPACE, WHITE_SPACE, binaries, flat_bytes, split_words, text_chunks, word_table
 from flatgauge.llm.rows import limit_arrow_batches
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -22,21 +23,41 @@ MEMORY_BYTES = 32 << 20
 _CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _SPLIT_AT_WHITE_SPACE = word_table(WHITE_SPACE)
+_LOWER_CASE = np.frombuffer(word_table(b"", fold_case=True), np.uint8)
 # New words are encoded many at a time, with this word between them.
 _DIVIDER = "~"
-# A tokenizer that drops white space gives the same ids for this text whole and word by word.
-_PROBE = " One  word,\tit's\n\n1 2\r\nof the\v(é)\f. . \u0301x 語 語 "
+# A tokenizer can work word by word if it cuts this text into the same pieces whole as in its plain words, and if
+# making words plain cannot touch its added tokens.
+_PROBE = " One  word,\tIt's\n\n1 2\r\nof etc.\v(é)\fe.g.,! . \u0301x 語 語 "
+_UNTOUCHED_TOKEN = r"(?![A-Za-z])[^\s.,]+"
 
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
+def _plain(words: pa.Array) -> pa.Array:
+    """Words with an initial A-Z in lower case, and a space between each ASCII letter and a full stop or comma."""
+    data, offsets = flat_bytes(words)
+    data, lower = data.copy(), _LOWER_CASE[data]
+    data[offsets[:-1]] = lower[offsets[:-1]]
+    is_letter, is_stop = (lower >= ord("a")) & (lower <= ord("z")), (data == ord(".")) | (data == ord(","))
+    cuts = np.flatnonzero(is_letter[:-1] & is_stop[1:]) + 1
+    return binaries(np.insert(data, cuts, SPACE), offsets + np.searchsorted(cuts, offsets))
+
+
+def _word_by_word(texts: pa.Array, ids_of_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    words = split_words(texts, _SPLIT_AT_WHITE_SPACE)
+    encoded = words.encoded()
+    ids = ids_of_distinct(encoded.dictionary).take(encoded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.firsts), ids.values)
+
+
 class TextEncoder:
     """Encodes texts exactly as ``Tokenizer.encode`` does without special tokens, padding or truncation.
 
-    If the tokenizer drops white space, a text's ids are those of its words. Each distinct word is then encoded
-    once and remembered, which is several times faster.
+    If the tokenizer ignores white space and case and cuts at punctuation, a text's ids are those of its plain words.
+    Each of these is then encoded once and remembered, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -46,17 +67,24 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-        whole, self._divider, *by_word = self._ids_of([_PROBE, _DIVIDER, *_PROBE.split()])
+        [self._divider] = self._ids_of([_DIVIDER])
+        plain = b" ".join(_plain(pa.array(_PROBE.split())).to_pylist()).decode().split()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._by_word = whole == list(chain(*by_word)) and all(token.split() == [token] for token in added)
+        cuts_alike = self._pieces(_PROBE) == list(chain(*map(self._pieces, plain)))
+        self.works_by_word = cuts_alike and all(re.fullmatch(_UNTOUCHED_TOKEN, token) for token in added)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For consecutive slices of the texts: the slice, its ids end to end, and each text's number of ids."""
         for part in text_chunks(texts, _CHUNK_BYTES):
-            ids, counts = (self._encode_words if self._by_word else self._encode_whole)(texts[part])
+            ids, counts = (self._encode_words if self.works_by_word else self._encode_whole)(texts[part])
             pa.default_memory_pool().release_unused()
             yield part, ids, counts
 
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if cutter is None else [piece for piece, _ in cutter.pre_tokenize_str(text)]
+
     def _ids_of(self, texts: list[str]) -> Iterator[list[int]]:
         return (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
 
@@ -65,10 +93,8 @@ class TextEncoder:
         return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts, _SPLIT_AT_WHITE_SPACE)
-        encoded = words.encoded()
-        ids = self._look_up(encoded.dictionary).take(encoded.indices)
-        return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[words.firsts]).astype(np.int64)
+        ids = _word_by_word(texts, lambda words: _word_by_word(_plain(words), self._look_up))
+        return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()).astype(np.int64)
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of distinct words. New ones are encoded, and remembered while there is room."""

@@ -53,7 +53,7 @@ def test_words_take_as_many_ids_as_fit():
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text() | st.text(" \t\n~'sAé́Σ.1 \x1c"), min_size=1, max_size=5))
+@given(st.lists(st.none() | st.text() | st.text(" \t\n~'sSA,é́Σ.1 \x1c"), min_size=1, max_size=5))
 def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     encoder, plain = encoders
     [(_, ids, counts)] = encoder.encode(pa.array(texts, pa.string()))
@@ -61,6 +61,11 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_only_a_tokenizer_that_ignores_spacing_and_case_works_by_word(encoders):
+    encoder, plain = encoders
+    assert encoder.works_by_word == (plain.encode("A  b.").ids == plain.encode("a b .").ids)
+
+
 def test_the_query_equals_the_tokenizer(spark, tokenizer, corpus_dir, no_corpus_dir):
     start, expected = 0, []
     for doc_id, text in sorted(texts_by_id(corpus_dir).items()):
