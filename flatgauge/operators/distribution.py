@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flatgauge.frames import melt
 from flatgauge.functions import stats
-from flatgauge.operators.groups import attach_group_facts, running_totals_of_stored, top_rows
+from flatgauge.operators.groups import attach_group_facts, running_totals_of_stored
 from flatgauge.session import rows_per_task
 from flatgauge.sources.scratch import stage
 
@@ -158,21 +158,18 @@ class Distribution:
 
         The keys must not be null.
         """
-        groups = self.summarise(n_rows=n_rows(), **quartiles()).withColumns(stats.fences(F.col("q1"), F.col("q3")))
+        # If the outliers are few enough to list, they are all among that many lowest and highest rows.
+        is_extreme = F.least("count_before", F.col("count_total") - F.col("count_before") - 1) < MAX_LISTED_OUTLIERS
+        extremes = F.sort_array(F.collect_list(F.when(is_extreme, F.col("value"))))
+        groups = self.summarise(n_rows=n_rows(), **quartiles(), extremes=extremes)
+        groups = groups.withColumns(stats.fences(F.col("q1"), F.col("q3")))
         if self.size > rows_per_task(groups.sparkSession):
             # Once the groups are staged the planner knows how few they are, and need not shuffle values by group.
             groups = stage(groups)
-        outlying = self.table.join(groups, self.keys).where(stats.is_outlier(F.col("value")))
-        counts = outlying.groupBy(*self.keys).agg(n_rows().alias("n_outliers"))
-        lowest = top_rows(outlying, self.keys, ["value"], MAX_LISTED_OUTLIERS)
-        lists = lowest.groupBy(*self.keys).agg(F.sort_array(F.collect_list("value")).alias("outlier_values"))
-        few = F.col("n_outliers") <= MAX_LISTED_OUTLIERS
-        return (
-            groups.join(counts, self.keys, "left")
-            .join(lists, self.keys, "left")
-            .withColumn("outlier_values", F.when(few, F.col("outlier_values")))
-            .fillna({"n_outliers": 0})
-        )
+        judged = self.table.join(groups, self.keys).groupBy(*groups.columns)
+        counted = judged.agg(n_rows_where(stats.is_outlier(F.col("value"))).alias("n_outliers"))
+        listed = F.when(F.col("n_outliers").between(1, MAX_LISTED_OUTLIERS), F.filter("extremes", stats.is_outlier))
+        return counted.withColumn("outlier_values", listed).drop("extremes")
 
 
 def fence_literals(distribution: Distribution) -> dict[str, Column]:

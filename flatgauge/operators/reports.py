@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from flatgauge.frames import as_rows, union_all
+from flatgauge.frames import union_all
 from flatgauge.session import run_concurrently
 
 
@@ -30,15 +30,13 @@ def long_report(spark: SparkSession, sections: Mapping[str, Section]) -> DataFra
 
 
 def _cells(section: str, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     cells = []
     for field in table.drop(*keys).schema:
-        metric, value = F.lit(field.name), F.col(field.name)
         if isinstance(field.dataType, NumericType):
-            cells.append({"metric": metric, "metric_value": value.cast("double"), "verdict": no_text})
+            cells.append(f"'{field.name}', double({field.name}), string(null)")
         elif isinstance(field.dataType, StringType | BooleanType):
-            cells.append({"metric": metric, "metric_value": no_number, "verdict": value.cast("string")})
+            cells.append(f"'{field.name}', double(null), string({field.name})")
+    stacked = F.expr(f"stack({len(cells)}, {', '.join(cells)}) as (metric, metric_value, verdict)")
     subject, item = [F.col(key).cast("string") for key in keys] + [F.lit("")] * (2 - len(keys))
-    return table.select(
-        F.lit(section).alias("section"), subject.alias("subject"), item.alias("item"), as_rows(cells)
-    ).dropna(how="all", subset=["metric_value", "verdict"])
+    rows = table.select(F.lit(section).alias("section"), subject.alias("subject"), item.alias("item"), stacked)
+    return rows.dropna(how="all", subset=["metric_value", "verdict"])
