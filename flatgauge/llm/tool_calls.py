@@ -155,7 +155,7 @@ def _order(outline: DataFrame) -> DataFrame:
     placed = (
         results.join(links.hint("shuffle_hash"), _LINK, "left")
         .unionByName(others, allowMissingColumns=True)
-        .join(_call_problems(calls, links), _MESSAGE, "left")
+        .join(stage(_call_problems(calls, links)), _MESSAGE, "left")
         .select(
             *_MESSAGE,
             F.when(is_answer, F.col("caller.turn")).alias("call_turn"),
