@@ -64,6 +64,7 @@ _SIZE_OPTIONS = {
     "forest_depth": "greatest depth of a forest's trees",
     "forest_leaf_rows": "fewest rows in a forest's leaves",
     "rounds": "most boosting rounds",
+    "family_rounds": "boosting rounds of the compared families",
     "trials": "trials of a search",
 }
 

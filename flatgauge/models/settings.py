@@ -90,6 +90,7 @@ class Budget:
     trials: int = 75
     trial_rounds: tuple[int, int] = (200, 1000)
     forest_leaf_rows: int = 1
+    family_rounds: int = 500
 
     def limit(self, settings: BoostedTrees) -> BoostedTrees:
         return replace(settings, rounds=min(settings.rounds, self.rounds))
@@ -103,11 +104,12 @@ class Budget:
         MLlib grows all trees level by level and never draws thresholds at random, so three are stand-ins:
         depth 5 for 31 leaves, ordinary trees for symmetric ones, and random features for extra trees.
         """
-        sampled = BoostedTrees(row_share=0.8, feature_share=0.8)
+        plain = self.limit(BoostedTrees(rounds=self.family_rounds))
+        sampled = replace(plain, row_share=0.8, feature_share=0.8)
         return {
-            "boost_depthwise": self.limit(sampled),
-            "boost_leafwise": self.limit(replace(sampled, tree_depth=5)),
-            "boost_symmetric": self.limit(BoostedTrees()),
+            "boost_depthwise": sampled,
+            "boost_leafwise": replace(sampled, tree_depth=5),
+            "boost_symmetric": plain,
             "extra_trees": replace(self.forest(), resample_rows=False, feature_share=0.3),
         }
 
