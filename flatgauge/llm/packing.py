@@ -8,15 +8,18 @@ expect to hold, and each is finally shrunk to its contents, after Friesen and La
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatgauge.llm.arrays import offsets_of, ranges
 from flatgauge.llm.rows import with_row_numbers
 from flatgauge.llm.tokenizing import SharedEncoder, token_count
+from flatgauge.sources.schemas import ddl
 from flatgauge.sources.scratch import stage
 
 # Permitted lengths and what a sequence of each costs, in tokens: a fixed overhead, its length with any padding, and
@@ -25,7 +28,8 @@ DEFAULT_COSTS = {length: 64 + length * (1 + length / 24_576) for length in (512,
 # Pieces are dealt evenly into groups of this many, which are packed apart. That wastes about one bin per group.
 GROUP_PIECES = 20_000
 
-_PLACEMENTS = "doc_id long, token_start long, n_tokens long, bin_id long, capacity long, bin_offset long"
+_TOKEN_PIECES = "doc_id long, token_start long, n_tokens long, ids array<int>"
+_PLACE = {"bin_id": "long", "capacity": "long", "bin_offset": "long"}
 
 
 def pack_documents(
@@ -47,16 +51,68 @@ def pack_lengths(
     others; a null or zero length has no pieces. Equal lengths go in the order of their ids, so the result does not
     depend on how the input is partitioned. Other columns are ignored.
     """
-    if not costs or min(costs) < 1 or min(costs.values()) <= 0:
-        raise ValueError("Lengths and their costs must be positive")
-    longest, costs, total = max(costs), dict(costs), F.col("n_tokens").cast("long")
+    longest, total = _longest(costs), F.col("n_tokens").cast("long")
     starts = F.explode(F.sequence(F.lit(0), total - 1, F.lit(longest))).alias("token_start")
     pieces = lengths.where(total > 0).select(F.col("doc_id").cast("long"), starts, "n_tokens")
     pieces = pieces.withColumn("n_tokens", F.least(total - F.col("token_start"), F.lit(longest)))
+    return _place(pieces, dict(costs), group_pieces)
+
 
-    ranked, count = with_row_numbers(pieces, [F.desc("n_tokens"), "doc_id", "token_start"], "rank_no")
+def training_sequences(
+    documents: DataFrame,
+    end_id: int,
+    pad_id: int,
+    vocabulary: str | None = None,
+    costs: Mapping[int, float] = DEFAULT_COSTS,
+) -> DataFrame:
+    """The bins of ``pack_documents`` filled with their tokens: rows (bin_id, capacity, n_tokens, ids, pieces).
+
+    ``ids`` has exactly ``capacity`` entries, of which all after the first ``n_tokens`` are ``pad_id``. ``pieces`` lists
+    (bin_offset, doc_id, token_start, n_tokens) in order, from which a trainer masks attention between documents. Every
+    document closes with ``end_id``, and a null or empty text is just that. Repeated rows and rows with the same or no
+    id are all packed, each with its own tokens. Other columns are ignored, and an empty table gives no rows.
+    """
+    encoder = SharedEncoder(documents.sparkSession, vocabulary)
+    cut = partial(_token_pieces, encoder=encoder, end_id=end_id, longest=_longest(costs))
+    pieces = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _TOKEN_PIECES)
+    pieces = stage(pieces.withColumns({"ids_hash": F.xxhash64("ids"), "piece_no": F.monotonically_increasing_id()}))
+    placed = _place(pieces.drop("ids"), dict(costs), GROUP_PIECES).join(pieces.select("piece_no", "ids"), "piece_no")
+
+    held = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "token_start", "n_tokens", "ids")))
+    bins = placed.groupBy("bin_id", "capacity").agg(F.sum("n_tokens").alias("n_tokens"), held.alias("held"))
+    padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.col("n_tokens")).cast("int"))
+    contents = {
+        "ids": F.concat(F.flatten("held.ids"), padding),
+        "pieces": F.transform("held", lambda piece: piece.dropFields("ids")),
+    }
+    return bins.withColumns(contents).drop("held")
+
+
+def _longest(costs: Mapping[int, float]) -> int:
+    if not costs or min(costs) < 1 or min(costs.values()) <= 0:
+        raise ValueError("Lengths and their costs must be positive")
+    return max(costs)
+
+
+def _token_pieces(
+    batches: Iterator[pa.RecordBatch], encoder: SharedEncoder, end_id: int, longest: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, ids, counts in encoder.get().encode(batch["text"]):
+            ended, n_pieces = np.insert(ids, np.cumsum(counts), end_id), counts // longest + 1
+            owners = np.arange(len(counts)).repeat(n_pieces)
+            starts = ranges(np.zeros_like(n_pieces), n_pieces) * longest
+            sizes = np.minimum(counts[owners] + 1 - starts, longest)
+            lists = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), ended)
+            doc_ids = batch["doc_id"][part].take(owners)
+            yield pa.record_batch({"doc_id": doc_ids, "token_start": starts, "n_tokens": sizes, "ids": lists})
+
+
+def _place(pieces: DataFrame, costs: dict[int, float], group_pieces: int) -> DataFrame:
+    """Add each piece's bin, capacity and offset. Equally long pieces go in the order of their other columns."""
+    ranked, count = with_row_numbers(pieces, [F.desc("n_tokens"), *pieces.drop("n_tokens").columns], "rank_no")
     groups = ranked.withColumn("group", F.col("rank_no") % max(math.ceil(count / group_pieces), 1)).groupBy("group")
-    return groups.applyInArrow(lambda group: _pack_group(group, costs, group_pieces), _PLACEMENTS)
+    return groups.applyInArrow(lambda group: _pack_group(group, costs, group_pieces), ddl(dict(pieces.dtypes) | _PLACE))
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
@@ -99,4 +155,4 @@ def _pack_group(group: pa.Table, costs: Mapping[int, float], group_pieces: int)
         "capacity": capacities[bins],
         "bin_offset": offsets,
     }
-    return pa.table({name: pieces[name] for name in ("doc_id", "token_start", "n_tokens")} | places)
+    return pa.table({name: pieces[name] for name in pieces.column_names if name not in ("rank_no", "group")} | places)

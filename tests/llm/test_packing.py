@@ -8,10 +8,10 @@ from tokenizers import Tokenizer
 
 from flatgauge.frames import small_frame
 from flatgauge.llm import queries
-from flatgauge.llm.packing import DEFAULT_COSTS, best_fit, pack_documents, pack_lengths
+from flatgauge.llm.packing import DEFAULT_COSTS, best_fit, pack_documents, pack_lengths, training_sequences
 from flatgauge.llm.tokenizing import default_vocabulary
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, texts_by_id, with_clashing_columns
+from tests.llm.corpora import documents, odd_texts, texts_by_id, with_clashing_columns
 
 COSTS = {4: 5, 10: 10, 20: 24}
 
@@ -71,3 +71,24 @@ def test_many_groups_with_ties_and_nulls_give_one_result_in_any_layout(spark):
 def test_null_texts_and_clashing_columns(spark):
     packed = pack_documents(with_clashing_columns(documents(spark, [None, ""])))
     assert_same_rows(packed, [(0, 0, 1, 0, 512, 0), (1, 0, 1, 0, 512, 1)])
+
+
+def test_sequences_hold_every_documents_own_tokens_at_their_places(spark):
+    tokenizer, costs, end_id, pad_id = Tokenizer.from_file(default_vocabulary()), {16: 18, 64: 66}, 49407, -1
+    texts = [*odd_texts(), "a " * 63, "a " * 64, "twin", "twin", "other", "nameless", "too"]
+    doc_ids = [*range(len(texts) - 5), 1, 1, 1, None, None]
+    rows = with_clashing_columns(documents(spark, texts, doc_ids))
+    expected = Counter()
+    for doc_id, text in zip(doc_ids, texts, strict=True):
+        ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id)
+        expected.update((doc_id, start, ids[start : start + 64]) for start in range(0, len(ids), 64))
+
+    found, places = Counter(), []
+    for row in training_sequences(rows, end_id, pad_id, costs=costs).collect():
+        assert len(row.ids) == row.capacity and row.ids[row.n_tokens :] == [pad_id] * (row.capacity - row.n_tokens)
+        for offset, doc_id, start, n_tokens in row.pieces:
+            found[doc_id, start, tuple(row.ids[offset : offset + n_tokens])] += 1
+            places.append((doc_id, start, n_tokens, row.bin_id, row.capacity, offset))
+    assert found == expected
+    assert_same_rows(pack_documents(rows, costs=costs), places)
+    assert training_sequences(documents(spark, []), end_id, pad_id).isEmpty()
