@@ -69,3 +69,13 @@ def assign_shards(rows: DataFrame, shards: int, order: Sequence[str] = ("doc_id"
     placed = numbered.withColumn("slot", shuffled("row_no"))
     slot = F.call_function("div", F.col("slot"), F.lit(shards))
     return placed.withColumns({"shard": (F.col("slot") % shards).cast("int"), "slot": slot})
+
+
+def write_shards(rows: DataFrame, path: str, shards: int, order: Sequence[str] = ("doc_id",), seed: int = 42) -> None:
+    """Write the result of ``assign_shards`` to a new folder as Parquet, in one subfolder ``shard=N`` for each shard.
+
+    In the order of their part numbers, a shard's files give its slots in order. A large shard is written by many
+    tasks, so few shards do not limit the parallelism. An empty shard has no subfolder.
+    """
+    ordered = assign_shards(rows, shards, order, seed).repartitionByRange("shard", "slot")
+    ordered.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")

@@ -2,11 +2,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from flatgauge.llm import queries
-from flatgauge.llm.sharding import Permutation, assign_shards
+from flatgauge.llm.sharding import Permutation, assign_shards, write_shards
 from flatgauge.session import scoped_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, texts_by_id, with_clashing_columns
@@ -49,3 +50,16 @@ def test_ties_nulls_and_clashing_columns_give_one_result_in_any_layout(spark):
     one, other = (assign_shards(layout, 2).select(columns).collect() for layout in (rows, rows.repartition(3)))
     assert_same_rows(one, other)
     assert sorted(row[2:] for row in one) == sorted((at % 2, at // 2, "mine") for at in range(5))
+
+
+def test_written_shards_hold_the_computed_rows_in_slot_order(spark, tmp_path):
+    texts = [None, "", *(f"text {at}" for at in range(500))]
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(with_clashing_columns(documents(spark, texts)), str(tmp_path / "full"), 3)
+    for shard in range(3):
+        files = sorted((tmp_path / "full" / f"shard={shard}").glob("part-*"))
+        stored = [text for file in files for text in pq.ParquetFile(file).read()["text"].to_pylist()]
+        numbers = Permutation(len(texts), 42).backward(np.arange(shard, len(texts), 3))
+        assert len(files) > 1 and stored == [texts[number] for number in numbers]
+    write_shards(documents(spark, []), str(tmp_path / "empty"), 3)
+    assert not list((tmp_path / "empty").glob("shard=*"))
