@@ -3,6 +3,9 @@
 Of the hashes of the short word grams in every window, the lowest is kept as a fingerprint. A document that shares a
 whole window with a benchmark item therefore shares a fingerprint with it, at the same place in the window. Equal
 fingerprints are joined, and each hit is extended word by word, so that hash collisions find nothing.
+
+A stock phrase may be a fingerprint of many items and many documents. Such a fingerprint is split by the windows around
+it, so that a document meets only the items that it shares a window with, and those of many documents are salted.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,14 +30,18 @@ from flatgauge.llm.arrays import (
 )
 from flatgauge.llm.rows import document_key, limit_arrow_batches
 from flatgauge.llm.spans import merged, span, total_length
+from flatgauge.operators.groups import attach_group_facts
 from flatgauge.sources.scratch import stage
 
 WINDOW_WORDS, GRAM_WORDS = 10, 5
 # Documents pass on only the fingerprints that a bitmap of this fixed size, 4 MiB, finds among the benchmark's.
 FILTER_BITS = 1 << 25
+# A fingerprint at more places of the benchmark than this is split. Any value finds the same hits.
+CROWDED_PLACES = 8
 
 # A word is a run of ASCII letters, digits and any other characters than ASCII.
 _WORD_TABLE = word_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()), fold_case=True)
+_JOIN_KEY = ["window", "fingerprint"]
 _FINGERPRINT = "window int, fingerprint long, position int, lead int, context binary"
 _SCANNED = f"key string, doc_id long, n_words long, found array<struct<{_FINGERPRINT}>>"
 
@@ -61,7 +68,7 @@ def find_benchmark_overlap(
     texts = documents.select(document_key().alias("key"), F.col("doc_id").cast("long"), "text")
     scanned = stage(texts.mapInArrow(scan, _SCANNED))
 
-    matches = _extended_hits(scanned.select("key", F.inline("found")), items)
+    matches = _extended(_hits(scanned.select("key", F.inline("found")), items))
     hits = matches.groupBy("key").agg(
         merged(F.collect_set("span")).alias("hit_spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
@@ -148,15 +155,41 @@ def _document_fingerprints(
         yield pa.record_batch({"key": texts["key"], "doc_id": texts["doc_id"], "n_words": words.counts, "found": lists})
 
 
-def _extended_hits(found: DataFrame, items: DataFrame) -> DataFrame:
+def _split_crowded(fingerprints: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Turn each context into ``words``. A crowded fingerprint becomes one for each window in its context."""
+
+    def variant(fingerprint: Column, lead: Column, words: Column) -> Column:
+        return F.struct(fingerprint.alias("fingerprint"), lead.alias("lead"), words.alias("words"))
+
+    def of_window(first: Column) -> Column:
+        lead, words = F.col("lead") - first, F.slice("words", first + 1, F.col("window"))
+        return variant(F.xxhash64("fingerprint", lead, words), lead, words)
+
+    marked = fingerprints.join(crowded, _JOIN_KEY, "left")
+    marked = marked.withColumn("words", F.split(F.col("context").cast("string"), " "))
+    split = F.transform(F.sequence(F.lit(0), F.size("words") - F.col("window")), of_window)
+    whole = F.array(variant(F.col("fingerprint"), F.col("lead"), F.col("words")))
+    others = fingerprints.drop("fingerprint", "lead", "context").columns
+    return marked.select(*others, F.inline(F.when(F.col("n_places").isNull(), whole).otherwise(split)))
+
+
+def _hits(found: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents' fingerprints, once for each place (item_id, item_lead, item) at which the benchmark has them."""
+    counts = items.groupBy(*_JOIN_KEY).agg(F.count("*").alias("n_places"))
+    crowded = stage(counts.where(F.col("n_places") > CROWDED_PLACES))
+    own, theirs = (_split_crowded(side, crowded) for side in (found, items))
+    place = F.struct("item_id", F.col("lead").alias("item_lead"), F.col("words").alias("item"))
+    places = theirs.groupBy(*_JOIN_KEY).agg(F.collect_set(place).alias("places"))
+    shared = own.groupBy(*_JOIN_KEY).agg(F.count("*").alias("key_rows")).join(places, _JOIN_KEY)
+    return attach_group_facts(own, shared, _JOIN_KEY, spread_by="key").select(*own.columns, F.inline("places"))
+
+
+def _extended(hits: DataFrame) -> DataFrame:
     """Rows (key, item_id, span) for the hits that extend to a whole window or more."""
-    words = F.split(F.col("context").cast("string"), " ")
-    theirs = items.select("window", "fingerprint", "item_id", F.col("lead").alias("item_lead"), words.alias("item"))
-    hits = found.join(theirs, ["window", "fingerprint"]).withColumn("own", words)
 
     def equal_run(steps: Column) -> Column:
         def same(step: Column) -> Column:
-            equal = F.get("own", F.col("lead") + step) == F.get("item", F.col("item_lead") + step)
+            equal = F.get("words", F.col("lead") + step) == F.get("item", F.col("item_lead") + step)
             return F.coalesce(equal, F.lit(False))
 
         return (F.array_position(F.transform(steps, same), False) - 1).cast("int")

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from flatgauge.frames import small_frame
 from flatgauge.llm import decontamination, queries, queries_sql
 from flatgauge.llm.decontamination import drop_contaminated, find_benchmark_overlap
@@ -15,13 +17,15 @@ def test_the_query_equals_its_sql(spark, corpus_dir, no_corpus_dir):
         assert_matches_sql(queries.benchmark_overlap(spark, data_dir), data_dir, queries_sql.BENCHMARK_OVERLAP)
 
 
-def test_tied_and_colliding_hashes_a_full_filter_and_a_shuffled_join(spark, sample_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("crowd", [0, decontamination.CROWDED_PLACES, 10**6])
+def test_tied_and_colliding_hashes_a_full_filter_and_a_shuffled_join(spark, sample_dir, tmp_path, monkeypatch, crowd):
     # The two long words have the same length, beginning and end, and so the same hash.
     rng, words = random.Random(1), ["a", "12345678x12345678", "12345678y12345678"]
     texts = [{"doc_id": at, "text": " ".join(rng.choices(words, k=rng.randrange(200)))} for at in range(80)]
     items = [{"item_id": at, "text": " ".join(rng.choices(words, k=at))} for at in range(4, 30)]
     data_dir = write_corpus(sample_dir, tmp_path, documents=texts, benchmark=items)
     monkeypatch.setattr(decontamination, "FILTER_BITS", 64)
+    monkeypatch.setattr(decontamination, "CROWDED_PLACES", crowd)
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(queries.benchmark_overlap(spark, data_dir), data_dir, queries_sql.BENCHMARK_OVERLAP)
 
@@ -41,3 +45,20 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     kept = drop_contaminated(rows, small_frame(spark, [(None, leak)], "item_id long, text string"))
     assert kept.columns == rows.columns
     assert_same_rows(kept.select("doc_id", "text"), [(1, "a"), (1, "a"), (None, None)])
+
+
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkeypatch, small_tasks):
+    phrase, count = "which of the following best describes the role of", 200
+    items = [(at, f"{phrase} topic{at}") for at in range(count)]
+    texts = [f"{phrase} other{at}" for at in range(count)] + [f"so {phrase} topic7 then"] * count
+    extend, n_pairs = decontamination._extended, []
+
+    def counting(hits):
+        n_pairs.append(hits.count())
+        return extend(hits)
+
+    monkeypatch.setattr(decontamination, "_extended", counting)
+    report = find_benchmark_overlap(documents(spark, texts), small_frame(spark, items, "item_id long, text string"))
+    expected = [(at, 0, []) if at < count else (at, 10, [7]) for at in range(len(texts))]
+    assert_same_rows(report.select("doc_id", "n_hit", "item_ids"), expected)
+    assert n_pairs == [count]
