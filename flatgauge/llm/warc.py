@@ -23,7 +23,8 @@ from flatgauge.llm.warc_format import (
     labelled_digest,
     read_archive,
 )
-from flatgauge.operators.groups import attach_facts
+from flatgauge.operators.groups import attach_facts, top_rows
+from flatgauge.sources.scratch import stage
 
 # An archive is closed once its records have this many bytes before compression.
 ARCHIVE_BYTES = 32 << 20
@@ -80,6 +81,22 @@ def read_warc(
     return files.mapInArrow(partial(_read_archives, strict=strict, schema=to_arrow_schema(schema)), schema)
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The rows of ``read_warc``, in which each revisit has the payload of a record with its digest, from any archive.
+
+    A revisit without a digest, or whose original is not among the records, keeps a null payload. All other rows stay
+    as they are, repeated ones too, and columns that ``read_warc`` does not give are dropped.
+    """
+    records = stage(records.select(*StructType.fromDDL(_RECORDS).names))
+    refers = F.col("record_type").eqNullSafe("revisit") & F.col("payload_digest").isNotNull()
+    revisits = records.where(refers).drop("payload").withColumn("place", F.xxhash64("archive", "offset"))
+    wanted = revisits.groupBy("payload_digest").agg(F.count("*").alias("key_rows"))
+    stored = records.dropna(subset=["payload_digest", "payload"])
+    originals = top_rows(stored, ["payload_digest"], ["archive", "offset"], 1).select("payload_digest", "payload")
+    filled = attach_facts(revisits, originals.join(wanted, "payload_digest"), "payload_digest", spread_by="place")
+    return records.where(~refers).unionByName(filled.drop("place"))
+
+
 def page_id_of(record_id: Column | str) -> Column:
     """The page that a record id made by ``write_warc`` stands for, or null."""
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")

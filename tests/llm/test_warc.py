@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 
 from flatgauge.frames import small_frame
 from flatgauge.llm import queries, queries_sql
-from flatgauge.llm.warc import page_id_of, read_warc, write_warc
+from flatgauge.llm.warc import page_id_of, read_warc, resolve_revisits, write_warc
 from flatgauge.llm.warc_format import DICTIONARY_MAGIC, compress_archive, format_record, labelled_digest, read_archive
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import prose, with_clashing_columns
@@ -95,3 +95,14 @@ def test_repeated_rows_nulls_small_payloads_and_clashing_columns(spark, tmp_path
             (4, "u", 0, None),
         ],
     )
+
+
+def test_resolved_revisits_give_back_every_page(spark, tmp_path, small_tasks):
+    pages = [(at, None, html) for at, html in enumerate([None, "", "<p>é</p>", *["<p>hot</p>"] * 100])]
+    write_warc(small_frame(spark, pages, PAGES), str(tmp_path / "archives"))
+    records = read_warc(spark, str(tmp_path / "archives")).selectExpr("*", "1 AS place", "1 AS key_rows", "1 AS _salt")
+    resolved = resolve_revisits(records).select(page_id_of("record_id"), "payload")
+    assert_same_rows(resolved, [(at, (html or "").encode()) for at, _, html in pages])
+    orphans = resolve_revisits(records.where("record_type = 'revisit'"))
+    assert_same_rows(orphans.select("payload"), [(None,)] * 100)
+    assert resolve_revisits(records.limit(0)).isEmpty()
