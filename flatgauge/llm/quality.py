@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.llm.risk import trials_needed, upper_bound
-from flatgauge.llm.rows import free_name, limit_arrow_batches, with_derived
+from flatgauge.llm.rows import free_name, limit_arrow_batches, row_hash, with_derived
 from flatgauge.llm.text_statistics import COUNTS, text_statistics
+from flatgauge.operators.groups import attach_facts
 from flatgauge.sources.scratch import stage
 
 # The base rules, which apply before any calibrated one.
@@ -31,6 +32,8 @@ RULES = {
     "capitals": ("n_capitals", "word_chars"),
     "duplicate_lines": ("n_dup_lines", "n_lines"),
 }
+# The cutoffs of up to this many strata are broadcast. With more they are joined, and the large strata are salted.
+MAX_BROADCAST_STRATA = 50_000
 
 # Rung 0 rejects nothing, this one has the designed cutoffs, and the rest tighten them down to a half.
 _DESIGNED_RUNG, _RUNGS = 10, 16
@@ -80,7 +83,7 @@ def judge_quality(
 def drop_low_quality(
     documents: DataFrame, labels: DataFrame, strata: Sequence[str] = ("lang",), limit: RiskLimit = RiskLimit()
 ) -> DataFrame:
-    """The documents, with all their columns, that ``judge_quality`` keeps. They are read twice and never shuffled."""
+    """The documents, with all their columns, that ``judge_quality`` keeps. Few strata need no shuffle of texts."""
     whole = free_name(documents, "row")
     measured = measure(documents.select(F.struct("*").alias(whole), "text", *strata))
     judged = apply_cutoffs(measured, calibrate(documents, labels, strata, limit), strata)
@@ -101,11 +104,17 @@ def calibrate(
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, strata: Sequence[str] = ("lang",)) -> DataFrame:
     """Add ``failed_rules`` and ``kept``. A share at its cutoff passes. Without cutoffs only the base rules apply."""
-    name = free_name(measured, "limits")
-    limits = cutoffs.select(F.struct("stratum", "cutoffs").alias(name))
-    joined = measured.join(limits, _stratum(strata) == F.col(name)["stratum"], "left")
-    verdicts = [F.when(_percent(rule) > F.col(name)["cutoffs"][at], rule) for at, rule in enumerate(RULES)]
-    judged = joined.withColumn("failed_rules", F.array_compact(F.array(*verdicts))).drop(name)
+    key, name, salt = (free_name(measured, name) for name in ("stratum", "limits", "spread"))
+    rows = measured.withColumn(key, _stratum(strata))
+    limits = cutoffs.select(F.col("stratum").alias(key), F.col("cutoffs").alias(name))
+    if limits.count() <= MAX_BROADCAST_STRATA:
+        joined = rows.join(F.broadcast(limits), key, "left")
+    else:
+        sized = rows.groupBy(key).agg(F.count("*").alias("key_rows")).join(limits, key)
+        packed = rows.select(key, row_hash(measured).alias(salt), F.struct("*").alias("row"))
+        joined = attach_facts(packed, sized, key, spread_by=salt).select("row.*", name)
+    verdicts = [F.when(_percent(rule) > F.col(name)[at], rule) for at, rule in enumerate(RULES)]
+    judged = joined.withColumn("failed_rules", F.array_compact(F.array(*verdicts))).drop(key, name)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 

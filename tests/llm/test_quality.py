@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from flatgauge.frames import small_frame
-from flatgauge.llm import queries
+from flatgauge.llm import quality, queries
 from flatgauge.llm.quality import RULES, RiskLimit, apply_cutoffs, calibrate, drop_low_quality, measure
 from flatgauge.llm.risk import trials_needed, upper_bound
 from tests.compare import assert_same_rows
@@ -84,3 +84,17 @@ def test_without_usable_labels_only_the_base_rules_apply(spark):
 def test_a_limit_of_zero_cannot_be_proven():
     with pytest.raises(ValueError, match="strictly between"):
         RiskLimit(false_rejection=0)
+
+
+@pytest.mark.parametrize("broadcast_strata", [0, quality.MAX_BROADCAST_STRATA])
+def test_broadcast_and_salted_cutoffs_give_the_same_verdicts(spark, monkeypatch, small_tasks, broadcast_strata):
+    monkeypatch.setattr(quality, "MAX_BROADCAST_STRATA", broadcast_strata)
+    # Two of ten words have a symbol: that is at the cutoff of one stratum and above those of two.
+    text, kept = "a# b# c d e f g h i j", {"en": True, "de": False, None: False, "unlabelled": True}
+    symbols = {'{"lang":"en"}': 20, '{"lang":"de"}': 19, "{}": 0}
+    limits = [(stratum, [cutoff] + [100] * (len(RULES) - 1)) for stratum, cutoff in symbols.items()]
+    rows = [(at, text, lang) for at, lang in enumerate([*kept, *["de"] * 100])]
+    corpus = with_clashing_columns(small_frame(spark, rows, "doc_id long, text string, lang string"))
+    judged = apply_cutoffs(measure(corpus), small_frame(spark, limits, "stratum string, cutoffs array<long>"))
+    assert judged.columns[: len(corpus.columns)] == corpus.columns
+    assert_same_rows(judged.select("doc_id", "kept", "row"), [(at, kept[lang], "mine") for at, _, lang in rows])
