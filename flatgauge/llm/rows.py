@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatgauge.functions.text import column_named
-from flatgauge.sources.scratch import stage
+from flatgauge.session import scoped_settings
+from flatgauge.sources.scratch import scratch_path, scratch_scope, stage
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def document_key() -> Column:
@@ -76,6 +78,15 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str)
     return numbered.drop(ticket, shift), ticketed.count()
 
 
+def stage_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``build`` returns, and free the disk of the tables and shuffles that led to them."""
+    path = scratch_path(spark)
+    with scratch_scope(spark), scoped_settings(spark, _RELEASE_SHUFFLES):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -40,12 +40,11 @@ from flatgauge.llm.arrays import (
     sliding,
     text_chunks,
 )
-from flatgauge.llm.rows import document_key, shuffle_partitions, with_findings
+from flatgauge.llm.rows import document_key, shuffle_partitions, stage_only_result, with_findings
 from flatgauge.llm.spans import bind, gaps, merged, span
 from flatgauge.llm.suffix_array import suffix_arrays
 from flatgauge.operators.groups import attach_facts
-from flatgauge.session import scoped_settings
-from flatgauge.sources.scratch import scratch_path, scratch_scope, stage
+from flatgauge.sources.scratch import stage
 
 MIN_WINDOW, MAX_WINDOW = 8, 1024
 # Texts are cut into pieces, which are dealt into blocks. A block reports each anchor once, however hot it is.
@@ -65,7 +64,6 @@ _SIGHTING = np.dtype([("anchor", "<u8"), ("place", "<u2")])
 _ADDRESS = np.dtype([("anchor", "<u8"), ("home", "<i8")])
 _FRAGMENTS = "home long, key string, doc_id long, start int, bytes binary"
 _VERDICTS = "key string, doc_id long, start int, end int, bytes binary"
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def remove_repeated_substrings(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -78,19 +76,17 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 50) -> DataFr
     """
     if not MIN_WINDOW <= window <= MAX_WINDOW:
         raise ValueError(f"A window has {MIN_WINDOW} to {MAX_WINDOW} bytes")
-    spark = documents.sparkSession
-    path = scratch_path(spark)
-    with scratch_scope(spark), scoped_settings(spark, _RELEASE_SHUFFLES):
+
+    def removals() -> DataFrame:
         spans = F.collect_list(span(F.col("start"), F.col("end")))
-        removals = _repeats(_pieces(documents, window), window).groupBy("key").agg(merged(spans).alias("runs"))
-        removals.write.parquet(path)
+        return _repeats(_pieces(documents, window), window).groupBy("key").agg(merged(spans).alias("runs"))
 
     def outputs(found: Column) -> dict[str, Column]:
         data = F.coalesce("text", F.lit("")).cast("binary")
         kept = F.when(found.isNull(), data).otherwise(bind(data, partial(_without, removed=found["runs"])))
         return {"removed": F.coalesce(found["runs"], F.array()), "kept": kept}
 
-    return with_findings(documents, spark.read.schema(removals.schema).parquet(path), outputs)
+    return with_findings(documents, stage_only_result(documents.sparkSession, removals), outputs)
 
 
 def _without(data: Column, removed: Column) -> Column:

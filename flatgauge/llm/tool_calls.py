@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatgauge.llm.json_schema import Schema, violations
-from flatgauge.llm.rows import with_row_numbers
+from flatgauge.llm.rows import stage_only_result, with_row_numbers
 from flatgauge.llm.spans import bind
 from flatgauge.operators.groups import attach_facts
 from flatgauge.sources.scratch import stage
@@ -39,7 +39,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     hash. A null text is empty, a null role is left out, null calls are skipped, and other columns are ignored.
     """
     prepared = _prepared(messages, tools)
-    order = stage(_order(stage(prepared.select(*_MESSAGE, "is_result", "call_id", "calls").distinct())))
+    outline = prepared.select(*_MESSAGE, "is_result", "call_id", "calls").distinct()
+    order = stage_only_result(messages.sparkSession, lambda: _order(stage(outline)))
     linked = prepared.drop("is_result", "call_id", "calls").dropDuplicates(_MESSAGE).join(order, _MESSAGE)
     problems = F.array_sort(F.array_distinct(F.concat("problems", "link_problems"))).alias("problems")
     return linked.select("conv_id", "position", "turn", "role", "call_turn", problems, "message")
