@@ -41,7 +41,10 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     prepared = _prepared(messages, tools)
     outline = prepared.select(*_MESSAGE, "is_result", "call_id", "calls").distinct()
     order = stage_only_result(messages.sparkSession, lambda: _order(stage(outline)))
-    linked = prepared.drop("is_result", "call_id", "calls").dropDuplicates(_MESSAGE).join(order, _MESSAGE)
+    # On one plain key the join reuses the shuffle that drops repeats. On the struct it would move the texts again.
+    key = F.concat_ws(":", "conversation", "place.turn", "place.content").alias("key")
+    texts = prepared.select(key, "conv_id", "turn", "role", "problems", "message").dropDuplicates(["key"])
+    linked = texts.join(order.select(key, "position", "call_turn", "link_problems"), "key")
     problems = F.array_sort(F.array_distinct(F.concat("problems", "link_problems"))).alias("problems")
     return linked.select("conv_id", "position", "turn", "role", "call_turn", problems, "message")
 

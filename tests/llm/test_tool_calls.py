@@ -118,6 +118,13 @@ def test_long_transcripts_go_on_in_parts(linked, chats):
     assert joined == contents(chats[3] + chats[7])
 
 
+def test_texts_and_their_order_are_each_shuffled_once(spark):
+    messages = stage(small_frame(spark, [(1, *message) for message in CONVERSATIONS[1]], MESSAGES))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = link_tool_calls(messages, TOOLS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_log_without_tool_columns(spark):
     assert link_tool_calls(small_frame(spark, [], "conv_id long, turn long, role string, text string"), {}).isEmpty()
 
