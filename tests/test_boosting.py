@@ -90,3 +90,8 @@ def test_a_long_fit_is_checkpointed_and_leaves_nothing_cached(spark, data, both_
         return trees
 
     assert_same_trees(*both_ways(fit), data.rows)
+
+
+def test_packed_folds_give_the_same_error_curve(data, both_ways):
+    expected, found = both_ways(lambda: np.array(error_by_round(data, SHORT).collect()))
+    assert found == pytest.approx(expected, rel=1e-9)
