@@ -95,3 +95,8 @@ def test_a_long_fit_is_checkpointed_and_leaves_nothing_cached(spark, data, both_
 def test_packed_folds_give_the_same_error_curve(data, both_ways):
     expected, found = both_ways(lambda: np.array(error_by_round(data, SHORT).collect()))
     assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_packed_folds_give_the_same_held_out_predictions(data, both_ways):
+    expected, found = both_ways(lambda: np.array(sorted(out_of_fold(data, SHORT).collect())))
+    assert np.allclose(found, expected, rtol=1e-9, atol=0)
