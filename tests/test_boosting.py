@@ -100,3 +100,9 @@ def test_packed_folds_give_the_same_error_curve(data, both_ways):
 def test_packed_folds_give_the_same_held_out_predictions(data, both_ways):
     expected, found = both_ways(lambda: np.array(sorted(out_of_fold(data, SHORT).collect())))
     assert np.allclose(found, expected, rtol=1e-9, atol=0)
+
+
+def test_a_packed_model_is_saved_and_loaded_like_any_other(spark, data, both_ways, tmp_path):
+    expected, found = both_ways(lambda: data.fit(SHORT))
+    found.save(spark, str(tmp_path))
+    assert_same_trees(expected.trees, RentModel.load(spark, str(tmp_path)).trees, data.rows)
