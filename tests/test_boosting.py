@@ -106,3 +106,9 @@ def test_a_packed_model_is_saved_and_loaded_like_any_other(spark, data, both_way
     expected, found = both_ways(lambda: data.fit(SHORT))
     found.save(spark, str(tmp_path))
     assert_same_trees(expected.trees, RentModel.load(spark, str(tmp_path)).trees, data.rows)
+
+
+@pytest.mark.parametrize("kept", [["area", "floor", "place_1", "place_2", "place_3"], ["constant"]])
+def test_packing_takes_the_dense_and_sparse_vectors_of_fewer_features(data, both_ways, kept):
+    fewer = data.without([name for name in data.features if name not in kept])
+    assert_same_trees(*both_ways(lambda: fewer.fit(SHORT).trees), fewer.rows)
