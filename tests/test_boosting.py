@@ -112,3 +112,11 @@ def test_a_packed_model_is_saved_and_loaded_like_any_other(spark, data, both_way
 def test_packing_takes_the_dense_and_sparse_vectors_of_fewer_features(data, both_ways, kept):
     fewer = data.without([name for name in data.features if name not in kept])
     assert_same_trees(*both_ways(lambda: fewer.fit(SHORT).trees), fewer.rows)
+
+
+@pytest.mark.parametrize("family", ["boost_depthwise", "boost_leafwise", "boost_symmetric"])
+def test_every_boosted_family_keeps_its_trees_even_with_nodes_of_one_row(data, monkeypatch, family):
+    settings = Budget(family_rounds=2).families()[family]
+    expected = data.fit(settings).trees
+    monkeypatch.setattr(boosting, "MIN_PACKED_ROWS", 0)
+    assert_same_trees(expected, data.fit(settings).trees, data.rows)
