@@ -5,13 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from flatgauge.models import blocks, boosting, sampling
+from flatgauge.models import trees as growth
 from flatgauge.models.rent_model import MISSING, RentModel
 from flatgauge.models.settings import TUNED, BoostedTrees, Budget
-from flatgauge.models.training import TrainingSet, error_by_round, out_of_fold
+from flatgauge.models.training import TrainingSet, cross_validate, error_by_round, out_of_fold
 from flatgauge.sources.scratch import checkpoint
 
 SHORT = replace(TUNED, rounds=2, tree_depth=3)
@@ -120,3 +121,16 @@ def test_every_boosted_family_keeps_its_trees_even_with_nodes_of_one_row(data, m
     expected = data.fit(settings).trees
     monkeypatch.setattr(boosting, "MIN_PACKED_ROWS", 0)
     assert_same_trees(expected, data.fit(settings).trees, data.rows)
+
+
+def calls_of(monkeypatch, owner, name):
+    """The arguments of each later call of a function."""
+    calls, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *args: calls.append(args) or function(*args))
+    return calls
+
+
+def test_only_one_of_two_siblings_is_summed(data, both_ways, monkeypatch):
+    passes = calls_of(monkeypatch, growth, "left_sums")
+    assert_same_trees(*both_ways(lambda: data.fit(SHORT).trees), data.rows)
+    assert [len(request.nodes) for _, (request,), _ in passes] == [1, 1, 2] * 2
