@@ -134,3 +134,16 @@ def test_only_one_of_two_siblings_is_summed(data, both_ways, monkeypatch):
     passes = calls_of(monkeypatch, growth, "left_sums")
     assert_same_trees(*both_ways(lambda: data.fit(SHORT).trees), data.rows)
     assert [len(request.nodes) for _, (request,), _ in passes] == [1, 1, 2] * 2
+
+
+def fold_scores(candidates):
+    return np.array(cross_validate(candidates).drop("model_name").collect())
+
+
+def test_trials_share_each_folds_packing_and_passes(data, monkeypatch):
+    trials = {"short": (data, BoostedTrees(1, 0.1, 3, 0.6, 0.9, 5)), "long": (data, replace(SHORT, tree_depth=2))}
+    expected = fold_scores(trials)
+    monkeypatch.setattr(growth, "LARGE_ROWS", 0)
+    packings, passes = calls_of(monkeypatch, boosting, "packed"), calls_of(monkeypatch, growth, "left_sums")
+    assert fold_scores(trials) == pytest.approx(expected, rel=1e-9)
+    assert (len(packings), len(passes)) == (5, 5 * (3 + 2))
