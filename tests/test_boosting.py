@@ -147,3 +147,12 @@ def test_trials_share_each_folds_packing_and_passes(data, monkeypatch):
     packings, passes = calls_of(monkeypatch, boosting, "packed"), calls_of(monkeypatch, growth, "left_sums")
     assert fold_scores(trials) == pytest.approx(expected, rel=1e-9)
     assert (len(packings), len(passes)) == (5, 5 * (3 + 2))
+
+
+def test_sets_of_fewer_features_share_each_folds_packing(data, monkeypatch):
+    sets = {str(names): (data.without(names), replace(SHORT, rounds=1)) for names in ([], ["area", "place_4"])}
+    expected = fold_scores(sets)
+    monkeypatch.setattr(growth, "LARGE_ROWS", 0)
+    packings = calls_of(monkeypatch, boosting, "packed")
+    assert fold_scores(sets) == pytest.approx(expected, rel=1e-9)
+    assert len(packings) == 5
