@@ -156,3 +156,10 @@ def test_sets_of_fewer_features_share_each_folds_packing(data, monkeypatch):
     packings = calls_of(monkeypatch, boosting, "packed")
     assert fold_scores(sets) == pytest.approx(expected, rel=1e-9)
     assert len(packings) == 5
+
+
+def test_the_curve_of_packed_fits_scores_only_the_held_out_rows(data, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_PACKED_ROWS", 0)
+    scored = calls_of(monkeypatch, GBTRegressionModel, "evaluateEachIteration")
+    error_by_round(data, replace(SHORT, rounds=1, tree_depth=1))
+    assert sum(rows.count() for _, rows, _ in scored) == data.n_rows
