@@ -163,3 +163,13 @@ def test_the_curve_of_packed_fits_scores_only_the_held_out_rows(data, monkeypatc
     scored = calls_of(monkeypatch, GBTRegressionModel, "evaluateEachIteration")
     error_by_round(data, replace(SHORT, rounds=1, tree_depth=1))
     assert sum(rows.count() for _, rows, _ in scored) == data.n_rows
+
+
+def test_a_large_fit_does_not_start_again_at_a_node_of_one_row(spark, monkeypatch):
+    few, settings = flats(spark, 40), BoostedTrees(rounds=1, feature_share=0.8)
+    monkeypatch.setattr(boosting, "MIN_PACKED_ROWS", 0)
+    restarts = calls_of(monkeypatch, GBTRegressor, "_fit")
+    few.fit(settings)
+    assert len(restarts) == 1
+    monkeypatch.setattr(growth, "LARGE_ROWS", 0)
+    assert few.fit(settings).trees.trees[0].depth == settings.tree_depth and len(restarts) == 1

@@ -37,3 +37,14 @@ def test_a_packed_forest_has_mllibs_bootstrap_and_trees(spark, data, monkeypatch
 def test_trees_too_deep_for_one_pass_keep_their_depth(data, monkeypatch):
     monkeypatch.setattr(RandomForestRegressor, "_fit", lambda learner, _: learner.getMaxDepth())
     assert data.fit(Forest(trees=2)).trees == 30
+
+
+def test_packed_extra_trees_see_every_row_differ_and_repeat_themselves(data, monkeypatch):
+    monkeypatch.setattr(RandomForestRegressor, "_fit", lambda *_: pytest.fail("The rows were not packed"))
+    settings = Forest(trees=4, max_depth=3, resample_rows=False, feature_share=0.3)
+    models = [data.fit(settings).trees for _ in range(2)]
+    first, second = ([tree.toDebugString.partition("\n")[2] for tree in model.trees] for model in models)
+    assert first == second and len(set(first)) == 4
+    scored = models[0].transform(data.rows).select("label", "prediction").toPandas()
+    assert scored.prediction.mean() == pytest.approx(scored.label.mean(), rel=1e-12)
+    assert (scored.prediction - scored.label).var() < 0.9 * scored.label.var()
